@@ -61,3 +61,19 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/cartwright/{job}/{uuid.uuid4().hex}"
+
+
+def ts_lit(as_of):
+    """A timestamp literal column for ``as_of`` (aware datetime, or UTC text)."""
+    from pyspark.sql import functions as F
+
+    return F.to_timestamp(F.lit(as_of_literal(as_of)))
+
+
+def epoch_ms(as_of) -> int:
+    """``as_of`` in whole epoch milliseconds."""
+    if isinstance(as_of, str):
+        as_of = _dt.datetime.fromisoformat(as_of)
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
+    return int(as_of.timestamp() * 1000)

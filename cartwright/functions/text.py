@@ -137,7 +137,7 @@ def minor_factor(exponent: Column) -> Column:
 
 def to_minor_units(amount: Column, exponent: Column) -> Column:
     """Round ``amount * 10**exponent`` half away from zero, exactly, to a long."""
-    return F.round(amount * minor_factor(exponent), 0).cast("bigint")
+    return F.round(amount * minor_factor(exponent), 0).try_cast("bigint")
 
 
 # --- URLs and hashing ------------------------------------------------------------
