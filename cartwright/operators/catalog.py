@@ -234,8 +234,12 @@ def variant_rollup(product: DataFrame, ctx: DataFrame, names: DataFrame) -> Data
 def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers: DataFrame,
                       links: DataFrame, category_names: DataFrame, specials: DataFrame,
                       shop_lang: DataFrame, ctx: DataFrame, base_urls: DataFrame,
-                      as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One upsert document per product row, variants included."""
+                      as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
+    """One upsert document per product row, variants included.
+
+    ``keys`` (shop_id, product_id) limits the documents built; variants are
+    still gathered from the whole product table.
+    """
     desc = descriptions_in_shop_language(descriptions, shop_lang) \
         .select("shop_id", "product_id", F.col("name").alias("_name"),
                 F.col("description").alias("_desc"))
@@ -246,7 +250,8 @@ def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers
                                                         F.col("_name").alias("name")))
     shop = (ctx.select("shop_id", "currency", "language_code")
             .join(base_urls, "shop_id", "full_outer"))
-    doc = (product.join(shop, "shop_id", "left")
+    rows = product if keys is None else product.join(keys, ["shop_id", "product_id"], "left_semi")
+    doc = (rows.join(shop, "shop_id", "left")
            .join(desc, ["shop_id", "product_id"], "left")
            .join(brands, ["shop_id", "manufacturer_id"], "left")
            .join(cats, ["shop_id", "product_id"], "left")

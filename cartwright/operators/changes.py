@@ -125,41 +125,55 @@ def oldest_pending_changes(compacted: DataFrame, n: int = OLDEST_CHANGES) -> Dat
             .filter(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int")))
 
 
-def change_hydration(compacted: DataFrame, product: DataFrame, documents: DataFrame) -> DataFrame:
-    """Replace each pending change by the current document or a tombstone.
+def change_targets(compacted: DataFrame, product: DataFrame) -> DataFrame:
+    """The item each pending change asks for: (id, op) with the change's version.
 
     Deletes and upserts of missing products give tombstones.  A variant's
     upsert becomes an upsert of its existing parent (else a tombstone of the
-    variant).  Upserts carry the greater of document and change versions.
-    Each target appears once, with the greatest version among the changes
-    that reach it and the lowest queue position among them (``queue_pos``).
+    variant).  One row per pending change, keeping the change key.
     """
-    keys = product.select("shop_id", F.col("product_id").alias("object_id"), "master_id").distinct()
-    parents = product.select("shop_id", F.col("product_id").alias("_parent")).distinct() \
+    keys = product.select("shop_id", F.col("product_id").alias("object_id"), "master_id").distinct() \
+        .withColumn("_exists", F.lit(True))
+    parents = product.select("shop_id", F.col("product_id").alias("master_id")).distinct() \
         .withColumn("_parent_exists", F.lit(True))
-    c = (compacted.join(keys.withColumn("_exists", F.lit(True)), ["shop_id", "object_id"], "left")
-         .join(parents.withColumnRenamed("_parent", "master_id"), ["shop_id", "master_id"], "left"))
+    c = (compacted.join(keys, ["shop_id", "object_id"], "left")
+         .join(parents, ["shop_id", "master_id"], "left"))
     is_variant = F.coalesce(F.col("master_id"), F.lit(0)) != 0
-    target_id = F.when((F.col("op") == "upsert") & F.col("_exists").isNotNull() & is_variant
-                       & F.col("_parent_exists").isNotNull(), F.col("master_id")) \
-        .otherwise(F.col("object_id"))
-    target_op = F.when(F.col("op") == "delete", "delete") \
-        .when(F.col("_exists").isNull(), "delete") \
-        .when(is_variant & F.col("_parent_exists").isNull(), "delete") \
-        .otherwise("upsert")
-    targets = (c.select("shop_id", target_id.alias("id"), target_op.alias("op"), "version", "queue_pos")
-               .groupBy("shop_id", "id")
-               .agg(F.max_by("op", F.struct("version", F.col("op") == "delete")).alias("op"),
-                    F.max("version").alias("version"), F.min("queue_pos").alias("queue_pos")))
-    ups = targets.filter(F.col("op") == "upsert")
+    to_parent = ((F.col("op") == "upsert") & F.col("_exists").isNotNull() & is_variant
+                 & F.col("_parent_exists").isNotNull())
+    target_op = (F.when(F.col("op") == "delete", "delete")
+                 .when(F.col("_exists").isNull(), "delete")
+                 .when(is_variant & F.col("_parent_exists").isNull(), "delete")
+                 .otherwise("upsert"))
+    return c.select("shop_id", "object_type", "object_id", "last_seq",
+                    F.when(to_parent, F.col("master_id")).otherwise(F.col("object_id")).alias("id"),
+                    target_op.alias("op"), "version", "queue_pos")
+
+
+def hydrate_targets(targets: DataFrame, documents: DataFrame) -> DataFrame:
+    """One item per target: the current document (upserts) or a tombstone.
+
+    A target reached by several changes takes the greatest of their versions
+    and the lowest queue position; upserts carry the greater of document and
+    change versions.
+    """
+    t = (targets.groupBy("shop_id", "id")
+         .agg(F.max_by("op", F.struct("version", F.col("op") == "delete")).alias("op"),
+              F.max("version").alias("version"), F.min("queue_pos").alias("queue_pos")))
+    ups = t.filter(F.col("op") == "upsert")
     docs = (documents.join(ups.select("shop_id", "id", F.col("version").alias("_cv"), "queue_pos"),
                            ["shop_id", "id"])
             .withColumn("version", F.greatest("version", "_cv")).drop("_cv"))
-    tombs = tombstone_fields(targets.filter(F.col("op") == "delete")) \
-        .join(targets.select("shop_id", "id", "queue_pos"), ["shop_id", "id"])
+    tombs = tombstone_fields(t.filter(F.col("op") == "delete")) \
+        .join(t.select("shop_id", "id", "queue_pos"), ["shop_id", "id"])
     return docs.select(*DOCUMENT_FIELDS, "queue_pos").unionByName(tombs.select(*DOCUMENT_FIELDS, "queue_pos"))
 
 
+def change_hydration(compacted: DataFrame, product: DataFrame, documents: DataFrame) -> DataFrame:
+    """Replace each pending change by the current document or a tombstone (with queue_pos)."""
+    return hydrate_targets(change_targets(compacted, product), documents)
+
+
 def unacknowledged(compacted: DataFrame, acks: DataFrame) -> DataFrame:
     """Pending changes not settled by acknowledgements.
 
@@ -238,3 +252,22 @@ def write_ingest_bodies(batches: DataFrame, path: str) -> None:
     (batches.select("shop_id", "batch_id", "body")
      .repartition("shop_id", "batch_id")
      .write.mode("overwrite").partitionBy("shop_id", "batch_id").text(path))
+
+
+# --- applying items to the document table ----------------------------------------------
+
+def versioned_index_apply(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge items into the document table by version.
+
+    Per (shop_id, id) the row with the greatest version wins; at equal
+    versions the stored row stays, and equal incoming items are told apart by
+    a hash of their content, so applying the same items twice, or in any
+    order, gives the same table.  Tombstones stay as rows with op 'delete'.
+    """
+    body = [c for c in DOCUMENT_FIELDS if c not in ("shop_id", "id")]
+    s = stored.select(*DOCUMENT_FIELDS).withColumn("_stored", F.lit(1))
+    i = incoming.select(*DOCUMENT_FIELDS).withColumn("_stored", F.lit(0))
+    tie = F.xxhash64(F.to_json(F.struct(*body)))
+    best = (s.unionByName(i).groupBy("shop_id", "id")
+            .agg(F.max_by(F.struct(*body), F.struct("version", "_stored", tie)).alias("_d")))
+    return best.select("shop_id", "id", *[F.col(f"_d.{c}").alias(c) for c in body])

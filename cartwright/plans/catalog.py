@@ -37,12 +37,11 @@ class Catalog:
     def base_urls(self) -> DataFrame:
         return shops.shop_base_urls(self.setting)
 
-    def documents(self, as_of=DEFAULT_AS_OF, product: DataFrame | None = None) -> DataFrame:
+    def documents(self, as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
         return cat.product_documents(
-            self.t("product") if product is None else product,
-            self.t("product_description"), self.t("manufacturer"),
+            self.t("product"), self.t("product_description"), self.t("manufacturer"),
             self.t("product_to_category"), self.t("category_description"),
-            self.t("product_special"), self.shop_lang, self.ctx, self.base_urls, as_of)
+            self.t("product_special"), self.shop_lang, self.ctx, self.base_urls, as_of, keys)
 
 
 # --- shops -------------------------------------------------------------------------------
