@@ -77,3 +77,19 @@ def epoch_ms(as_of) -> int:
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=_dt.timezone.utc)
     return int(as_of.timestamp() * 1000)
+
+
+def materialize(df):
+    """Write ``df`` once to the session's checkpoint dir and read it back.
+
+    Used where one parsed input feeds many branches of a plan: it is
+    computed once instead of once per branch, and its lineage is cut.  The
+    checkpoint dir is the cluster's shared folder, so lost executors do not
+    lose it.  Without a checkpoint dir the frame is returned unchanged.
+    """
+    spark = df.sparkSession
+    try:
+        has_dir = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        has_dir = False
+    return df.checkpoint(eager=True) if has_dir else df

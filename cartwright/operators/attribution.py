@@ -68,6 +68,11 @@ def search_cart_adds(hooks: DataFrame) -> DataFrame:
     product id reads as an integer above 0 and the call has a session.
     ``t`` is the call time in whole epoch seconds.
     """
+    return adds_with_time(hooks).drop("_ts")
+
+
+def adds_with_time(hooks: DataFrame) -> DataFrame:
+    """Search adds plus their exact call time (``_ts``), for ordering against writes."""
     v = parse_json("args")
     flag = variant_at(v, "$.ns_search")
     flag_ok = (variant_type(flag) != "BOOLEAN") & (json_scalar_text(flag) == "1")
@@ -77,6 +82,7 @@ def search_cart_adds(hooks: DataFrame) -> DataFrame:
         F.unix_seconds("ts").alias("t"),
         pid.alias("product_id"),
         clean_search_term(_posted_term(v)).alias("q"),
+        F.col("ts").alias("_ts"),
         flag_ok.alias("_flag"))
     return (adds.filter(F.col("_flag") & (F.col("product_id") > 0)
                         & F.col("session_id").isNotNull() & (F.col("session_id") != ""))
@@ -281,12 +287,6 @@ def attributed_line_values(adds_with_ts: DataFrame, events: DataFrame, lines: Da
     return both.filter(F.col("touch_t") >= F.unix_seconds("ts") - F.lit(window_s))
 
 
-def adds_with_time(hooks: DataFrame) -> DataFrame:
-    """Search adds plus their exact call time (``_ts``), for ordering against writes."""
-    adds = search_cart_adds(hooks)
-    return adds.join(hooks.select("seq", F.col("ts").alias("_ts")), "seq")
-
-
 def attributed_lines(values: DataFrame) -> DataFrame:
     return values.select("shop_id", "order_id", "revision", "event_seq", "order_product_id",
                          "product_id", "q", "touch_t")
@@ -312,29 +312,27 @@ def order_attribution(values: DataFrame, orders: DataFrame,
     ``value_cents`` sums ``max(0, total + tax * quantity)`` over the lines,
     times the rate and ``10 ** exponent``, rounded half up once, exactly.
     ``item_ids`` are the first ``max_ids`` distinct products in line order;
-    ``q`` the first non-empty term in line order.
+    ``q`` the first non-empty term in line order.  One aggregation per write:
+    its group is the attributed lines of one order write.
     """
     key = ["shop_id", "order_id", "event_seq", "revision"]
     line_value = F.greatest(F.col("total") + F.col("tax") * F.col("quantity"), F.lit(0))
     sums = values.groupBy(*key).agg(
         F.sum(line_value).alias("_sum"),
         F.min_by(F.when(F.col("q") != "", F.col("q")),
-                 F.when(F.col("q") != "", F.col("order_product_id"))).alias("_q"))
-    first_line = values.groupBy(*key, "product_id").agg(F.min("order_product_id").alias("_first"))
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy("_first"))
-    ids = (first_line.withColumn("_rank", rank).filter(F.col("_rank") <= max_ids)
-           .groupBy(*key)
-           .agg(F.array_sort(F.collect_list(F.struct("_rank", "product_id"))).alias("_ids")))
+                 F.when(F.col("q") != "", F.col("order_product_id"))).alias("_q"),
+        F.array_sort(F.collect_list(F.struct("order_product_id", "product_id"))).alias("_lines"))
     cur = order_currency_check(orders).filter("valid")
     exponent = F.when(F.col("currency").isin("JPY", "KRW"), 0) \
         .when(F.col("currency").isin("KWD", "BHD"), 3).otherwise(2)
     # decimal(17,4) x decimal(20,8) stays exact at decimal(38,12).
     scaled = F.col("_sum").cast("decimal(17,4)") * (F.col("rate") * minor_factor(exponent))
-    return (sums.join(ids, key).join(cur, ["shop_id", "order_id"])
+    ids = F.slice(F.array_distinct(F.transform("_lines", lambda s: s["product_id"])), 1, max_ids)
+    return (sums.join(cur, ["shop_id", "order_id"])
             .select("shop_id", "order_id", "event_seq", "revision",
                     F.round(scaled, 0).cast("bigint").alias("value_cents"),
                     "currency",
-                    F.transform("_ids", lambda s: s["product_id"].cast("string")).alias("item_ids"),
+                    F.transform(ids, lambda p: p.cast("string")).alias("item_ids"),
                     F.coalesce("_q", F.lit("")).alias("q")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP
+from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, materialize
 from cartwright.operators import attribution as attr
 from cartwright.sources import hook_calls, read_table
 
@@ -36,9 +36,10 @@ def order_currency_check(spark: SparkSession, root: str) -> DataFrame:
 
 def _line_values(spark: SparkSession, root: str, window_s: int, cap: int) -> DataFrame:
     hooks = hook_calls(spark, root)
-    return attr.attributed_line_values(
-        attr.adds_with_time(hooks), attr.order_event_feed(hooks),
-        read_table(spark, root, "order_product"), window_s, cap)
+    adds = materialize(attr.adds_with_time(hooks))
+    events = materialize(attr.order_event_feed(hooks))
+    return attr.attributed_line_values(adds, events, read_table(spark, root, "order_product"),
+                                       window_s, cap)
 
 
 def attributed_lines(spark: SparkSession, root: str, window_s: int = ATTRIBUTION_WINDOW_S,

@@ -11,6 +11,7 @@ from cartwright.config import (
     MARKER_CAP,
     OLDEST_REPORTS,
     REPORT_VALUE_CAP,
+    materialize,
     ts_lit,
 )
 from cartwright.operators import attribution as attr
@@ -41,10 +42,10 @@ class ReportChain:
         adds = attr.adds_with_time(hooks)
         if capture_consent:
             adds = adds.join(self.gate.filter("capture_allowed").select("shop_id"), "shop_id", "left_semi")
-        self.adds = adds
-        self.events = attr.order_event_feed(hooks)
-        self.values = attr.attributed_line_values(adds, self.events, self.lines, window_s, cap)
-        self.attribution = attr.order_attribution(self.values, self.orders)
+        self.adds = materialize(adds)
+        self.events = materialize(attr.order_event_feed(hooks))
+        self.values = attr.attributed_line_values(self.adds, self.events, self.lines, window_s, cap)
+        self.attribution = materialize(attr.order_attribution(self.values, self.orders))
         self.capped = attr.report_value_cap(self.attribution, value_cap)
 
     @property
@@ -120,5 +121,5 @@ def term_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def session_search_funnel(spark: SparkSession, root: str) -> DataFrame:
     chain = ReportChain(spark, root)
-    return rep.session_search_funnel(attr.search_cart_adds(chain.hooks), chain.attribution,
+    return rep.session_search_funnel(chain.adds.drop("_ts"), chain.attribution,
                                      chain.events, chain.promoted)
