@@ -71,22 +71,24 @@ def search_cart_adds(hooks: DataFrame) -> DataFrame:
     return adds_with_time(hooks).drop("_ts")
 
 
-def adds_with_time(hooks: DataFrame) -> DataFrame:
-    """Search adds plus their exact call time (``_ts``), for ordering against writes."""
+def add_columns() -> dict:
+    """Row-local expressions of a search cart add: whether it counts, product id, term."""
     v = parse_json("args")
     flag = variant_at(v, "$.ns_search")
     flag_ok = (variant_type(flag) != "BOOLEAN") & (json_scalar_text(flag) == "1")
     pid = php_intval(json_scalar_text(variant_at(v, "$.product_id")))
-    adds = cart_add_calls(hooks).select(
-        "shop_id", "seq", "session_id",
-        F.unix_seconds("ts").alias("t"),
-        pid.alias("product_id"),
-        clean_search_term(_posted_term(v)).alias("q"),
-        F.col("ts").alias("_ts"),
-        flag_ok.alias("_flag"))
-    return (adds.filter(F.col("_flag") & (F.col("product_id") > 0)
-                        & F.col("session_id").isNotNull() & (F.col("session_id") != ""))
-            .drop("_flag"))
+    has_session = F.col("session_id").isNotNull() & (F.col("session_id") != "")
+    is_cart_add = route_path("route").endswith("checkout/cart") & (route_method("route") == "add")
+    return {"keep": F.coalesce(is_cart_add & flag_ok & (pid > 0) & has_session, F.lit(False)),
+            "product_id": pid, "q": clean_search_term(_posted_term(v))}
+
+
+def adds_with_time(hooks: DataFrame) -> DataFrame:
+    """Search adds plus their exact call time (``_ts``), for ordering against writes."""
+    c = add_columns()
+    return (hooks.filter(c["keep"])
+            .select("shop_id", "seq", "session_id", F.unix_seconds("ts").alias("t"),
+                    c["product_id"].alias("product_id"), c["q"].alias("q"), F.col("ts").alias("_ts")))
 
 
 def last_search_touch(adds: DataFrame) -> DataFrame:
@@ -102,6 +104,21 @@ _FOLD_SCHEMA = ("shop_id long, session_id string, seq long, "
                 "product_id array<long>, q array<string>, t array<long>")
 
 
+def apply_add(marker: list[list], product_id, q, t, window_s: int, cap: int) -> list[list]:
+    """One search add applied to a marker (a list of [product_id, q, t] in insertion order)."""
+    cutoff = t - window_s
+    marker = [e for e in marker if e[2] >= cutoff]
+    for e in marker:
+        if e[0] == product_id:
+            e[1], e[2] = q, t
+            break
+    else:
+        marker.append([product_id, q, t])
+    if len(marker) > cap:
+        del marker[: len(marker) - cap]
+    return marker
+
+
 def _marker_fold(window_s: int, cap: int):
     """Per-partition replay of sorted adds; state is one session's marker."""
 
@@ -114,16 +131,7 @@ def _marker_fold(window_s: int, cap: int):
                                                   pdf["t"], pdf["product_id"], pdf["q"]):
                 if (shop, sess) != key:
                     key, marker = (shop, sess), []
-                cutoff = t - window_s
-                marker = [e for e in marker if e[2] >= cutoff]
-                for e in marker:
-                    if e[0] == pid:
-                        e[1], e[2] = q, t
-                        break
-                else:
-                    marker.append([pid, q, t])
-                if len(marker) > cap:
-                    del marker[: len(marker) - cap]
+                marker = apply_add(marker, pid, q, t, window_s, cap)
                 out_shop.append(shop)
                 out_sess.append(sess)
                 out_seq.append(seq)
@@ -157,26 +165,41 @@ def capped_session_markers(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S
 
 # --- order events -------------------------------------------------------------------
 
-def order_event_feed(hooks: DataFrame) -> DataFrame:
-    """Order hook calls as created / edited / status events.
+def order_columns() -> dict:
+    """Row-local expressions of an order hook call: kind, order id, status argument.
 
     The order id is the call's positive integer output, else its scalar
-    integer first argument.  ``revision`` numbers the order's writes in
-    (ts, seq) order; ``stored_status`` is the status a status call stores, and
-    for writes the status stored by the latest earlier status call (else 0).
+    integer first argument; the status argument is the second argument read
+    as an integer.
     """
     method = route_method("route")
-    kind = (F.when(method == "addorder", "created").when(method == "editorder", "edited")
-            .when(method.isin("addorderhistory", "addhistory"), "status"))
+    is_order = route_path("route").endswith("checkout/order")
+    kind = (F.when(is_order & (method == "addorder"), "created")
+            .when(is_order & (method == "editorder"), "edited")
+            .when(is_order & method.isin("addorderhistory", "addhistory"), "status"))
     args = parse_json("args")
     out_id = json_integer(parse_json("output"))
     arg_id = json_integer(variant_at(args, "$[0]"))
-    order_id = F.when(out_id > 0, out_id).when(arg_id > 0, arg_id)
-    status_arg = php_intval(json_scalar_text(variant_at(args, "$[1]"))).cast("int")
-    ev = (hooks.filter(route_path("route").endswith("checkout/order"))
-          .select("shop_id", "seq", "ts", "session_id", order_id.alias("order_id"),
-                  kind.alias("kind"), status_arg.alias("_status_arg"))
-          .filter(F.col("kind").isNotNull() & F.col("order_id").isNotNull()))
+    return {"kind": kind, "order_id": F.when(out_id > 0, out_id).when(arg_id > 0, arg_id),
+            "status_arg": php_intval(json_scalar_text(variant_at(args, "$[1]"))).cast("int")}
+
+
+def order_calls(hooks: DataFrame) -> DataFrame:
+    """Order hook calls with kind and order id, before any per-order ordering (row-local)."""
+    c = order_columns()
+    return (hooks.select("shop_id", "seq", "ts", "session_id", c["order_id"].alias("order_id"),
+                         c["kind"].alias("kind"), c["status_arg"].alias("_status_arg"))
+            .filter(F.col("kind").isNotNull() & F.col("order_id").isNotNull()))
+
+
+def order_event_feed(hooks: DataFrame) -> DataFrame:
+    """Order hook calls as created / edited / status events.
+
+    ``revision`` numbers the order's writes in (ts, seq) order;
+    ``stored_status`` is the status a status call stores, and for writes the
+    status stored by the latest earlier status call (else 0).
+    """
+    ev = order_calls(hooks)
     w = Window.partitionBy("shop_id", "order_id").orderBy("ts", "seq")
     is_write = F.col("kind").isin("created", "edited")
     revision = F.sum(is_write.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))

@@ -1,5 +1,6 @@
 """Streaming queries over a folder of shop tables: ``fn(spark, root, **params)``."""
 
 from cartwright.streaming.catalog_sync import stream_catalog_sync
+from cartwright.streaming.session_attribution import stream_session_attribution
 
-__all__ = ["stream_catalog_sync"]
+__all__ = ["stream_catalog_sync", "stream_session_attribution"]
