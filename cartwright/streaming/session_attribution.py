@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, new_run_dir
+from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, new_run_dir
 from cartwright.operators import attribution as attr
+from cartwright.operators import shops
 from cartwright.sources import SCHEMAS, read_table, table_path
 from cartwright.sources.store import read_or_empty
 from cartwright.streaming.catalog_sync import stream_path
@@ -116,8 +117,13 @@ def _stateful(window_s: int, cap: int):
     return step
 
 
-def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame, batch_id: int) -> None:
-    """Sink of one micro-batch: store its writes, number them per order, value them."""
+def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame, batch_id: int,
+                 value_cap: int = REPORT_VALUE_CAP) -> None:
+    """Sink of one micro-batch: store its writes, number them per order, value them.
+
+    Also writes each write's effect on the pending report (``revisions``),
+    the input of the report lifecycle stream.
+    """
     writes.write.mode("overwrite").parquet(f"{store}/writes/batch={batch_id}")
     schema = spark.createDataFrame([], WRITE_SCHEMA).schema.add("batch", "long")
     all_writes = read_or_empty(spark, f"{store}/writes", schema).filter(F.col("batch") <= batch_id)
@@ -135,8 +141,19 @@ def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame,
                     ["shop_id", "order_id", "revision", "product_id"]))
     result = attr.order_attribution(values, read_table(spark, root, "shop_order"))
     result.write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
-    numbered.select("shop_id", "order_id", F.col("seq").alias("event_seq"), "ts", "revision") \
-        .write.mode("overwrite").parquet(f"{store}/numbered/batch={batch_id}")
+    # Every write of a shop that allows reports sets or discards the order's pending report.
+    setting = read_table(spark, root, "shop_setting")
+    allowed = shops.consent_gate(setting).filter("report_allowed").select("shop_id")
+    ok = (spark.read.parquet(f"{store}/results/batch={batch_id}")
+          .filter(F.col("value_cents") <= value_cap)
+          .select("shop_id", "event_seq", "value_cents", "currency", "item_ids", "q"))
+    revisions = (numbered.select("shop_id", "order_id", F.col("seq").alias("event_seq"), "ts")
+                 .join(allowed, "shop_id", "left_semi")
+                 .join(ok, ["shop_id", "event_seq"], "left")
+                 .select("shop_id", "order_id", "event_seq", "ts",
+                         F.when(F.col("value_cents").isNotNull(), "set").otherwise("discard").alias("action"),
+                         "value_cents", "currency", "item_ids", "q"))
+    revisions.write.mode("overwrite").parquet(f"{store}/revisions/batch={batch_id}")
 
 
 def start(spark: SparkSession, source: str, store: str, root: str, max_delay: str = DEFAULT_MAX_DELAY,
