@@ -159,3 +159,19 @@ def settings_snapshot(setting: DataFrame, defaults=None) -> DataFrame:
     out = (per_shop_defaults.join(stored, ["shop_id", "key"], "full_outer")
            .select("shop_id", "key", F.coalesce("value", "default").alias("value")))
     return out.filter(~F.col("key").isin(*SECRET_KEYS))
+
+
+def shop_table_scan(setting: DataFrame) -> DataFrame:
+    """Each shop's layout and optional sources.
+
+    A shop whose main-store settings hold ``config_language_catalog`` uses the
+    layout with variants, discount rows carrying a ``special`` flag and view
+    counts in a side source; any other shop uses the plain layout.
+    """
+    v4_shops = (setting.filter((F.col("store_id") == 0) & (F.col("key") == "config_language_catalog"))
+                .select("shop_id").distinct().withColumn("_v4", F.lit(True)))
+    s = shops(setting).join(v4_shops, "shop_id", "left")
+    v4 = F.coalesce(F.col("_v4"), F.lit(False))
+    return s.select("shop_id", F.when(v4, "v4").otherwise("v3").alias("layout"), v4.alias("has_variants"),
+                    F.when(v4, "product_discount").otherwise("product_special").alias("specials_source"),
+                    F.when(v4, "table").otherwise("column").alias("views_source"))

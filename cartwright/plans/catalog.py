@@ -62,6 +62,19 @@ def shop_language(spark: SparkSession, root: str) -> DataFrame:
     return Catalog(spark, root).shop_lang
 
 
+def shop_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every shop's layout; all shop tables are read with their declared schemas first.
+
+    Reading a table whose columns or types differ from the declared schema
+    raises ``SchemaMismatch`` before any job runs.
+    """
+    c = Catalog(spark, root)
+    for name in ("product", "product_description", "manufacturer", "product_to_category",
+                 "category_description", "product_special", "languages", "shop_order", "order_product"):
+        c.t(name)
+    return shops.shop_table_scan(c.setting)
+
+
 def settings_snapshot(spark: SparkSession, root: str, defaults=None) -> DataFrame:
     return shops.settings_snapshot(Catalog(spark, root).setting, defaults)
 

@@ -109,3 +109,16 @@ def test_settings_snapshot_hides_secrets(spark, sf01):
     keys = {r.key for r in snap.select("key").distinct().collect()}
     assert "SYNC_SECRET" not in keys and "SHARE_SEARCH_DATA" in keys
     assert snap.groupBy("shop_id", "key").count().filter("count > 1").count() == 0
+
+
+def test_strict_reads_reject_mismatched_files(spark, scratch):
+    import pytest
+
+    from cartwright.sources import SchemaMismatch, read_table
+
+    spark.createDataFrame([(1, "x")], "product_id string, shop_id string").write.parquet(f"{scratch}/product.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "product")
+    spark.createDataFrame([(1, 2, "a")], "MANUFACTURER_ID long, Shop_Id long, name string") \
+        .write.parquet(f"{scratch}/manufacturer.parquet")
+    assert read_table(spark, scratch, "manufacturer").columns == ["manufacturer_id", "shop_id", "name"]
