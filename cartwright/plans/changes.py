@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.config import BACKFILL_STEP, DEFAULT_AS_OF, OLDEST_CHANGES
+from cartwright.config import BACKFILL_STEP, DEFAULT_AS_OF, OLDEST_CHANGES, new_run_dir
 from cartwright.operators import changes as ch
 from cartwright.operators import shops
 from cartwright.operators import attribution as attr
@@ -56,8 +56,18 @@ def connected_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return hydrated_items(spark, root, as_of).join(gate, "shop_id", "left_semi")
 
 
-def ingest_batch_export(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ch.ingest_batch_export(hydrated_items(spark, root, as_of))
+def ingest_batch_export(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Pack the pending items into request bodies; write each body as its own text file.
+
+    Bodies go under ``store/bodies``; the batch table is written under
+    ``store/batches`` and returned from there.
+    """
+    store = store or new_run_dir(spark, "ingest_batch_export")
+    batches = ch.ingest_batch_export(hydrated_items(spark, root, as_of))
+    batches.write.mode("overwrite").parquet(f"{store}/batches")
+    out = spark.read.parquet(f"{store}/batches")
+    ch.write_ingest_bodies(out, f"{store}/bodies")
+    return out
 
 
 def catalog_backfill(spark: SparkSession, root: str, step: int = BACKFILL_STEP) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS
+from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, new_run_dir
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
 from cartwright.operators import shops
@@ -23,8 +23,15 @@ def delivery_error_extraction(spark: SparkSession, root: str) -> DataFrame:
     return dl.delivery_error_extraction(delivery_rows(spark, root))
 
 
-def report_retry_ledger(spark: SparkSession, root: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    return dl.report_retry_ledger(delivery_rows(spark, root), max_attempts)
+def report_retry_ledger(spark: SparkSession, root: str, max_attempts: int = MAX_ATTEMPTS,
+                        store: str | None = None) -> DataFrame:
+    """Each report's delivery state; retrying and abandoned reports also go to their own tables."""
+    store = store or new_run_dir(spark, "report_retry_ledger")
+    ledger = dl.report_retry_ledger(delivery_rows(spark, root), max_attempts)
+    ledger.write.mode("overwrite").parquet(f"{store}/ledger")
+    out = spark.read.parquet(f"{store}/ledger")
+    write_retry_tables(out, store)
+    return out
 
 
 def write_retry_tables(ledger: DataFrame, path: str) -> None:
@@ -44,8 +51,28 @@ def sync_backlog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
     return dl.sync_backlog(shops.shops(setting), compacted, alive, delivery_rows(spark, root))
 
 
-def resync_request_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return dl.resync_request_dedup(delivery_rows(spark, root), read_table(spark, root, "shop_setting"))
+def resync_request_dedup(spark: SparkSession, root: str, store: str | None = None,
+                         run_backfills: bool = True) -> DataFrame:
+    """Decide which resync requests start a backfill, then act on them.
+
+    The last handled token per shop is written under ``store/last_token``;
+    shops with a ``start_backfill`` decision get a catalogue backfill
+    (``catalog_full_sync`` restricted to them) under ``store/backfill``.
+    """
+    from cartwright.plans.jobs import catalog_full_sync
+
+    store = store or new_run_dir(spark, "resync_request_dedup")
+    decisions = dl.resync_request_dedup(delivery_rows(spark, root), read_table(spark, root, "shop_setting"))
+    decisions.write.mode("overwrite").parquet(f"{store}/decisions")
+    out = spark.read.parquet(f"{store}/decisions")
+    last = (out.join(delivery_rows(spark, root).select("shop_id", "seq", "ts"), ["shop_id", "seq"])
+            .filter(F.col("action") != "acknowledge")
+            .groupBy("shop_id").agg(F.max_by("token", F.struct("ts", "seq")).alias("last_token")))
+    last.write.mode("overwrite").parquet(f"{store}/last_token")
+    if run_backfills:
+        chosen = out.filter(F.col("action") == "start_backfill").select("shop_id").distinct()
+        catalog_full_sync(spark, root, store=f"{store}/backfill", shops=chosen)
+    return out
 
 
 def unacknowledged_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +91,16 @@ def credentials(setting: DataFrame) -> DataFrame:
 
 
 def signed_batch_delivery(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                          transport=dl.accept_all, max_tries: int = 1) -> DataFrame:
+                          transport=dl.accept_all, max_tries: int = 1, store: str | None = None) -> DataFrame:
     from cartwright.plans.changes import hydrated_items
 
+    store = store or new_run_dir(spark, "signed_batch_delivery")
     batches = ch.ingest_batch_export(hydrated_items(spark, root, as_of))
     sent = dl.signed_batch_delivery(batches, credentials(read_table(spark, root, "shop_setting")),
                                     transport, max_tries)
+    # One delivery-log row per attempt, written once so a re-read never re-sends.
+    sent.write.mode("overwrite").parquet(f"{store}/delivery_log")
+    sent = spark.read.parquet(f"{store}/delivery_log")
     return sent.select("shop_id", "batch_id", "ts_sec", "nonce", "key_id", "method", "path",
                        "body_sha256", "signature")
 

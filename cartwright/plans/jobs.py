@@ -59,7 +59,7 @@ def full_sync_documents(c: Catalog, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None,
                       steps_per_wave: int = 1_000_000, max_waves: int | None = None,
-                      step: int = 500) -> DataFrame:
+                      step: int = 500, shops: DataFrame | None = None) -> DataFrame:
     """Backfill every connected shop's document table, resumable after a stop.
 
     The walk visits top-level products in ascending id, ``step`` per step.
@@ -67,11 +67,15 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     writes its documents and quarantined products, then stores each shop's
     cursor; a run that stops between waves resumes from the stored cursors.
     At the end the shop's document table is replaced, partition by partition.
+    ``shops`` (a frame of shop_id) limits the walk to those shops.
     """
     store = store or new_run_dir(spark, "catalog_full_sync")
     c = Catalog(spark, root)
     product = c.t("product")
-    walk = ch.catalog_backfill(product.join(connected_shops(c.setting), "shop_id", "left_semi"), step)
+    walking = connected_shops(c.setting)
+    if shops is not None:
+        walking = walking.join(shops.select("shop_id"), "shop_id", "left_semi")
+    walk = ch.catalog_backfill(product.join(walking, "shop_id", "left_semi"), step)
     waves_done = versions(spark, f"{store}/cursor", "wave=")
     wave = (waves_done[-1] + 1) if waves_done else 1
     ran = 0
@@ -107,7 +111,7 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shop_id").parquet(f"{store}/shop_documents"))
     out = spark.read.schema(document_schema(spark)).parquet(f"{store}/shop_documents")
-    return out.select(*cat.DOCUMENT_FIELDS).join(connected_shops(c.setting), "shop_id", "left_semi")
+    return out.select(*cat.DOCUMENT_FIELDS).join(walking, "shop_id", "left_semi")
 
 
 # --- incremental sync ----------------------------------------------------------------------
