@@ -42,8 +42,8 @@ REVISION_SCHEMA = ("shop_id long, order_id long, event_seq long, ts timestamp, a
 CHANGE_SCHEMA = ("shop_id long, order_id long, event_ts timestamp, event_seq long, status string, "
                  "value_cents long, currency string, item_ids array<string>, q string, "
                  "created_at timestamp, occurred_at string")
-_EVENT_COLS = ["shop_id", "order_id", "seq", "ts", "kind", "action", "value_cents", "currency",
-               "item_ids", "q"]
+EVENT_SCHEMA = ("shop_id long, order_id long, seq long, ts timestamp, kind string, action string, "
+                "value_cents long, currency string, item_ids array<string>, q string")
 
 
 def _us(ts) -> int:
@@ -135,10 +135,15 @@ def start(spark: SparkSession, source: str, attribution_store: str, store: str,
             .withWatermark("ts", max_delay)
             .select("shop_id", "order_id", F.col("event_seq").alias("seq"), "ts", F.lit("rev").alias("kind"),
                     "action", "value_cents", "currency", "item_ids", "q"))
-    hooks = (spark.readStream.schema(SCHEMAS["hook_events"]).parquet(stream_path(source))
-             .unionByName(spark.readStream.schema(SCHEMAS["hook_events"]).parquet(f"{attribution_store}/control"))
-             .withWatermark("ts", max_delay))
-    events = revs.unionByName(confirmation_events(hooks, setting))
+    hooks = spark.readStream.schema(SCHEMAS["hook_events"]).parquet(stream_path(source))
+    # The watermark is set after the confirmation filter, so the flush row of
+    # the control folder (a confirmation of shop 0) moves it like any other.
+    control = f"{store}/control"
+    spark.createDataFrame([], EVENT_SCHEMA).write.mode("append").parquet(control)
+    confirmations = (confirmation_events(hooks, setting)
+                     .unionByName(spark.readStream.schema(EVENT_SCHEMA).parquet(control))
+                     .withWatermark("ts", max_delay))
+    events = revs.unionByName(confirmations)
     changes = events.groupBy("shop_id", "order_id").applyInPandasWithState(
         _lifecycle(lifetime_s), CHANGE_SCHEMA, "blob string", "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -166,6 +171,15 @@ def alive_reports(spark: SparkSession, store: str, as_of, lifetime_s: int = REPO
                                        "q", "created_at", "occurred_at")
 
 
+def flush(spark: SparkSession, attribution_store: str, store: str) -> None:
+    """Move both inputs' watermarks past the end: a revision and a confirmation of shop 0."""
+    rev = [(0, 0, 0, x2.FLUSH_TS, "discard", None, None, None, None)]
+    spark.createDataFrame(rev, REVISION_SCHEMA).write.mode("append") \
+        .parquet(f"{attribution_store}/revisions/batch=-1")
+    conf = [(0, 0, 0, x2.FLUSH_TS, "confirm", None, None, None, None, None)]
+    spark.createDataFrame(conf, EVENT_SCHEMA).write.mode("append").parquet(f"{store}/control")
+
+
 def _run(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -182,10 +196,9 @@ def stream_report_lifecycle(spark: SparkSession, root: str, store: str | None =
     source = table_path(root, "hook_events")
     x2_store = f"{store}/attribution"
     x2.run_to_end(spark, source, x2_store, root, max_delay)
-    # The revisions table needs its own watermark moved past the end as well.
-    flush = [(0, 0, 0, x2.FLUSH_TS, "discard", None, None, None, None)]
-    spark.createDataFrame(flush, REVISION_SCHEMA).write.mode("append").parquet(f"{x2_store}/revisions/batch=-1")
-    _run(start(spark, source, x2_store, f"{store}/lifecycle", root, max_delay))
-    _run(start(spark, source, x2_store, f"{store}/lifecycle", root, max_delay))
+    lifecycle = f"{store}/lifecycle"
+    _run(start(spark, source, x2_store, lifecycle, root, max_delay))
+    flush(spark, x2_store, lifecycle)
+    _run(start(spark, source, x2_store, lifecycle, root, max_delay))
     last = read_table(spark, root, "hook_events").agg(F.max("ts")).first()[0]
     return alive_reports(spark, f"{store}/lifecycle", last)
