@@ -213,3 +213,44 @@ def strip_tags(c) -> Column:
 def clean_description(c) -> Column:
     """Stored HTML description to plain text; '' and null give null."""
     return blank_to_null(clean_text(strip_tags(c)))
+
+
+# --- hook calls parsed once --------------------------------------------------------
+
+# JSON values a hook call carries: posted form fields of cart adds and the
+# first two positional arguments of admin / order calls.
+CALL_FIELDS = {"q": "$.ns_q", "flag": "$.ns_search", "pid": "$.product_id", "a0": "$[0]", "a1": "$[1]"}
+
+
+def parse_calls(hooks):
+    """Add the parsed pieces of each hook call as columns, each computed once per row.
+
+    ``_path`` / ``_method`` split the route; for each field of ``CALL_FIELDS``
+    and the return value (``o``) there is a variant type name ``_t<k>`` and a
+    text form ``_s<k>``.  Later expressions read these columns instead of
+    re-parsing the JSON in every branch.
+    """
+    h = hooks.select("*", route_path("route").alias("_path"), route_method("route").alias("_method"),
+                     F.try_parse_json(F.col("args")).alias("_v"), F.try_parse_json(F.col("output")).alias("_jo"))
+    h = h.select("*", *[F.try_variant_get(F.col("_v"), path, "variant").alias(f"_j{k}")
+                        for k, path in CALL_FIELDS.items()])
+    typed = []
+    for k in [*CALL_FIELDS, "o"]:
+        src = F.col(f"_j{k}")
+        typed += [F.schema_of_variant(src).alias(f"_t{k}"), F.try_variant_get(src, "$", "string").alias(f"_s{k}")]
+    return h.select("*", *typed)
+
+
+def call_text(k: str) -> Column:
+    """The shop's text reading of parsed field ``k`` (see ``json_scalar_text``)."""
+    t, s = F.col(f"_t{k}"), F.col(f"_s{k}")
+    return (F.when(t == "BOOLEAN", F.when(s == "true", F.lit("1")).otherwise(F.lit("")))
+            .when(t.startswith("ARRAY") | t.startswith("OBJECT") | (t == "VOID"), F.lit(None).cast("string"))
+            .otherwise(s))
+
+
+def call_integer(k: str) -> Column:
+    """Parsed field ``k`` as a JSON integer or a string of decimal digits (see ``json_integer``)."""
+    t, s = F.col(f"_t{k}"), F.col(f"_s{k}")
+    return (F.when(t == "BIGINT", s.try_cast("bigint"))
+            .when((t == "STRING") & s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint")))

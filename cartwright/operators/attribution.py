@@ -26,39 +26,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_ITEM_IDS, REPORT_VALUE_CAP
-from cartwright.functions import (
-    btrim_ws,
-    clean_search_term,
-    json_integer,
-    json_scalar_text,
-    minor_factor,
-    parse_json,
-    php_intval,
-    route_method,
-    route_path,
-    variant_at,
-    variant_type,
-)
+from cartwright.functions import btrim_ws, clean_search_term, minor_factor, php_intval
+from cartwright.functions.text import call_integer, call_text, parse_calls
 
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 # --- cart adds ---------------------------------------------------------------------
 
-def cart_add_calls(hooks: DataFrame) -> DataFrame:
-    """Cart-add calls (path ending 'checkout/cart', method 'add'), one per seq."""
-    return hooks.filter(route_path("route").endswith("checkout/cart")
-                        & (route_method("route") == "add"))
+def _is_cart_add() -> Column:
+    return F.col("_path").endswith("checkout/cart") & (F.col("_method") == "add")
 
 
-def _posted_term(v: Column) -> Column:
-    return F.coalesce(json_scalar_text(variant_at(v, "$.ns_q")), F.lit(""))
+def _posted_term() -> Column:
+    return F.coalesce(call_text("q"), F.lit(""))
 
 
 def search_term_cleaning(hooks: DataFrame) -> DataFrame:
     """The cleaned search term of every cart-add call."""
-    v = parse_json("args")
-    return cart_add_calls(hooks).select("shop_id", "seq", clean_search_term(_posted_term(v)).alias("q"))
+    return parse_calls(hooks).filter(_is_cart_add()) \
+        .select("shop_id", "seq", clean_search_term(_posted_term()).alias("q"))
 
 
 def search_cart_adds(hooks: DataFrame) -> DataFrame:
@@ -72,21 +59,18 @@ def search_cart_adds(hooks: DataFrame) -> DataFrame:
 
 
 def add_columns() -> dict:
-    """Row-local expressions of a search cart add: whether it counts, product id, term."""
-    v = parse_json("args")
-    flag = variant_at(v, "$.ns_search")
-    flag_ok = (variant_type(flag) != "BOOLEAN") & (json_scalar_text(flag) == "1")
-    pid = php_intval(json_scalar_text(variant_at(v, "$.product_id")))
+    """Expressions of a search cart add over ``parse_calls`` columns: keep, product id, term."""
+    flag_ok = (F.col("_tflag") != "BOOLEAN") & (call_text("flag") == "1")
+    pid = php_intval(call_text("pid"))
     has_session = F.col("session_id").isNotNull() & (F.col("session_id") != "")
-    is_cart_add = route_path("route").endswith("checkout/cart") & (route_method("route") == "add")
-    return {"keep": F.coalesce(is_cart_add & flag_ok & (pid > 0) & has_session, F.lit(False)),
-            "product_id": pid, "q": clean_search_term(_posted_term(v))}
+    return {"keep": F.coalesce(_is_cart_add() & flag_ok & (pid > 0) & has_session, F.lit(False)),
+            "product_id": pid, "q": clean_search_term(_posted_term())}
 
 
 def adds_with_time(hooks: DataFrame) -> DataFrame:
     """Search adds plus their exact call time (``_ts``), for ordering against writes."""
     c = add_columns()
-    return (hooks.filter(c["keep"])
+    return (parse_calls(hooks).filter(c["keep"])
             .select("shop_id", "seq", "session_id", F.unix_seconds("ts").alias("t"),
                     c["product_id"].alias("product_id"), c["q"].alias("q"), F.col("ts").alias("_ts")))
 
@@ -166,29 +150,28 @@ def capped_session_markers(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S
 # --- order events -------------------------------------------------------------------
 
 def order_columns() -> dict:
-    """Row-local expressions of an order hook call: kind, order id, status argument.
+    """Expressions of an order hook call over ``parse_calls`` columns: kind, order id, status.
 
     The order id is the call's positive integer output, else its scalar
     integer first argument; the status argument is the second argument read
     as an integer.
     """
-    method = route_method("route")
-    is_order = route_path("route").endswith("checkout/order")
+    method = F.col("_method")
+    is_order = F.col("_path").endswith("checkout/order")
     kind = (F.when(is_order & (method == "addorder"), "created")
             .when(is_order & (method == "editorder"), "edited")
             .when(is_order & method.isin("addorderhistory", "addhistory"), "status"))
-    args = parse_json("args")
-    out_id = json_integer(parse_json("output"))
-    arg_id = json_integer(variant_at(args, "$[0]"))
+    out_id, arg_id = call_integer("o"), call_integer("a0")
     return {"kind": kind, "order_id": F.when(out_id > 0, out_id).when(arg_id > 0, arg_id),
-            "status_arg": php_intval(json_scalar_text(variant_at(args, "$[1]"))).cast("int")}
+            "status_arg": php_intval(call_text("a1")).cast("int")}
 
 
 def order_calls(hooks: DataFrame) -> DataFrame:
     """Order hook calls with kind and order id, before any per-order ordering (row-local)."""
     c = order_columns()
-    return (hooks.select("shop_id", "seq", "ts", "session_id", c["order_id"].alias("order_id"),
-                         c["kind"].alias("kind"), c["status_arg"].alias("_status_arg"))
+    return (parse_calls(hooks).filter(F.col("_path").endswith("checkout/order"))
+            .select("shop_id", "seq", "ts", "session_id", c["order_id"].alias("order_id"),
+                    c["kind"].alias("kind"), c["status_arg"].alias("_status_arg"))
             .filter(F.col("kind").isNotNull() & F.col("order_id").isNotNull()))
 
 

@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.config import BACKFILL_STEP, INGEST_BATCH_ITEMS, OLDEST_CHANGES
-from cartwright.functions import json_integer, parse_json, route_method, route_path, variant_at
+from cartwright.functions.text import call_integer, parse_calls
 from cartwright.operators.catalog import DOCUMENT_FIELDS, tombstone_fields
 
 PRODUCT_METHODS = ("addproduct", "copyproduct", "editproduct", "deleteproduct")
 
 
 def _product_calls(hooks: DataFrame) -> DataFrame:
-    method = route_method("route")
-    return (hooks.filter(route_path("route").endswith("catalog/product") & method.isin(*PRODUCT_METHODS))
-            .withColumn("method", method))
+    return (parse_calls(hooks)
+            .filter(F.col("_path").endswith("catalog/product") & F.col("_method").isin(*PRODUCT_METHODS))
+            .withColumn("method", F.col("_method")))
 
 
 def _copy_without_id() -> Column:
@@ -43,8 +43,7 @@ def product_change_feed(hooks: DataFrame) -> DataFrame:
     """
     calls = _product_calls(hooks).filter(~_copy_without_id())
     from_output = F.col("method").isin("addproduct", "copyproduct")
-    obj = F.when(from_output, json_integer(parse_json("output"))) \
-        .otherwise(json_integer(variant_at(parse_json("args"), "$[0]")))
+    obj = F.when(from_output, call_integer("o")).otherwise(call_integer("a0"))
     return (calls.select("shop_id", "seq", "ts", obj.alias("object_id"),
                          F.when(F.col("method") == "deleteproduct", "delete").otherwise("upsert").alias("op"),
                          "method")

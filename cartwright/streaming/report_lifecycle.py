@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartwright.config import REPORT_LIFETIME_S, new_run_dir, ts_lit
+from cartwright.functions.text import parse_calls
 from cartwright.operators import attribution as attr
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
@@ -116,7 +117,7 @@ def _lifecycle(lifetime_s: int):
 def confirmation_events(hooks: DataFrame, setting: DataFrame) -> DataFrame:
     """Status calls of a (streaming) hook log whose stored status counts as confirmed."""
     o = attr.order_columns()
-    calls = hooks.select("shop_id", o["order_id"].alias("order_id"), "seq", "ts",
+    calls = parse_calls(hooks).select("shop_id", o["order_id"].alias("order_id"), "seq", "ts",
                          o["kind"].alias("_kind"), o["status_arg"].alias("status_id")) \
         .filter((F.col("_kind") == "status") & F.col("order_id").isNotNull() & (F.col("status_id") > 0))
     statuses = rep.confirmed_status_set(setting)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, new_run_dir
+from cartwright.functions.text import parse_calls
 from cartwright.operators import attribution as attr
 from cartwright.operators import shops
 from cartwright.sources import SCHEMAS, read_table, table_path
@@ -53,7 +54,7 @@ def session_events(hooks: DataFrame) -> DataFrame:
     kind = F.when(a["keep"], "add").when(is_write, "write")
     key = (F.when(a["keep"] | has_session, F.col("session_id"))
            .otherwise(F.concat(F.lit("#order:"), o["order_id"].cast("string"))))
-    return (hooks.select("shop_id", key.alias("key"), "seq", "ts", F.unix_seconds("ts").alias("t"),
+    return (parse_calls(hooks).select("shop_id", key.alias("key"), "seq", "ts", F.unix_seconds("ts").alias("t"),
                          kind.alias("kind"),
                          F.when(a["keep"], a["product_id"]).alias("product_id"),
                          F.when(a["keep"], a["q"]).alias("q"),
