@@ -80,16 +80,26 @@ def epoch_ms(as_of) -> int:
 
 
 def materialize(df):
-    """Write ``df`` once to the session's checkpoint dir and read it back.
+    """Write ``df`` once as parquet under the session's checkpoint dir and read it back.
 
-    Used where one parsed input feeds many branches of a plan: it is
-    computed once instead of once per branch, and its lineage is cut.  The
-    checkpoint dir is the cluster's shared folder, so lost executors do not
-    lose it.  Without a checkpoint dir the frame is returned unchanged.
+    Used where one parsed input feeds many branches of a plan: it is computed
+    once instead of once per branch, and its lineage is cut.  (An eager
+    ``checkpoint()`` would compute it twice: once to count, once to save.)
+    The checkpoint dir is the cluster's shared folder, so lost executors do
+    not lose it.  Without a checkpoint dir the frame is returned unchanged.
     """
     spark = df.sparkSession
     try:
-        has_dir = bool(spark.sparkContext.getCheckpointDir())
+        root = spark.sparkContext.getCheckpointDir()
     except Exception:
-        has_dir = False
-    return df.checkpoint(eager=True) if has_dir else df
+        root = None
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/cartwright-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+# Route families of the hook log, by the end of their path.
+ATTRIBUTION_ROUTES = ("checkout/cart", "checkout/order")
+PRODUCT_ROUTES = ("catalog/product",)

@@ -4,30 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, materialize
+from cartwright.config import (ATTRIBUTION_ROUTES, ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP,
+                               materialize)
 from cartwright.operators import attribution as attr
 from cartwright.sources import hook_calls, read_table
 
 
 def search_term_cleaning(spark: SparkSession, root: str) -> DataFrame:
-    return attr.search_term_cleaning(hook_calls(spark, root))
+    return attr.search_term_cleaning(hook_calls(spark, root, *ATTRIBUTION_ROUTES))
 
 
 def search_cart_adds(spark: SparkSession, root: str) -> DataFrame:
-    return attr.search_cart_adds(hook_calls(spark, root))
+    return attr.search_cart_adds(hook_calls(spark, root, *ATTRIBUTION_ROUTES))
 
 
 def last_search_touch(spark: SparkSession, root: str) -> DataFrame:
-    return attr.last_search_touch(attr.search_cart_adds(hook_calls(spark, root)))
+    return attr.last_search_touch(attr.search_cart_adds(hook_calls(spark, root, *ATTRIBUTION_ROUTES)))
 
 
 def capped_session_markers(spark: SparkSession, root: str, window_s: int = ATTRIBUTION_WINDOW_S,
                            cap: int = MARKER_CAP) -> DataFrame:
-    return attr.capped_session_markers(attr.search_cart_adds(hook_calls(spark, root)), window_s, cap)
+    return attr.capped_session_markers(attr.search_cart_adds(hook_calls(spark, root, *ATTRIBUTION_ROUTES)), window_s, cap)
 
 
 def order_event_feed(spark: SparkSession, root: str) -> DataFrame:
-    return attr.order_event_feed(hook_calls(spark, root))
+    return attr.order_event_feed(hook_calls(spark, root, *ATTRIBUTION_ROUTES))
 
 
 def order_currency_check(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +36,7 @@ def order_currency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _line_values(spark: SparkSession, root: str, window_s: int, cap: int) -> DataFrame:
-    hooks = hook_calls(spark, root)
+    hooks = hook_calls(spark, root, *ATTRIBUTION_ROUTES)
     adds = materialize(attr.adds_with_time(hooks))
     events = materialize(attr.order_event_feed(hooks))
     return attr.attributed_line_values(adds, events, read_table(spark, root, "order_product"),

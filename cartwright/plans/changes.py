@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.config import BACKFILL_STEP, DEFAULT_AS_OF, OLDEST_CHANGES, new_run_dir
+from cartwright.config import BACKFILL_STEP, DEFAULT_AS_OF, OLDEST_CHANGES, PRODUCT_ROUTES, new_run_dir
 from cartwright.operators import changes as ch
 from cartwright.operators import shops
 from cartwright.operators import attribution as attr
@@ -14,15 +14,15 @@ from cartwright.sources import hook_calls, read_table
 
 
 def _compacted(spark: SparkSession, root: str) -> DataFrame:
-    return ch.change_compaction(ch.all_changes(hook_calls(spark, root), read_table(spark, root, "product")))
+    return ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product")))
 
 
 def product_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    return ch.product_change_feed(hook_calls(spark, root))
+    return ch.product_change_feed(hook_calls(spark, root, *PRODUCT_ROUTES))
 
 
 def copied_product_resolution(spark: SparkSession, root: str) -> DataFrame:
-    return ch.copied_product_resolution(hook_calls(spark, root), read_table(spark, root, "product"))
+    return ch.copied_product_resolution(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product"))
 
 
 def change_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, new_run_dir
+from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, PRODUCT_ROUTES, new_run_dir
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
 from cartwright.operators import shops
@@ -46,7 +46,7 @@ def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_backlog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     setting = read_table(spark, root, "shop_setting")
-    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root), read_table(spark, root, "product")))
+    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product")))
     alive = ReportChain(spark, root, until=as_of).alive(as_of)
     return dl.sync_backlog(shops.shops(setting), compacted, alive, delivery_rows(spark, root))
 
@@ -76,7 +76,7 @@ def resync_request_dedup(spark: SparkSession, root: str, store: str | None = Non
 
 
 def unacknowledged_changes(spark: SparkSession, root: str) -> DataFrame:
-    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root), read_table(spark, root, "product")))
+    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product")))
     return ch.compaction_columns(dl.unacknowledged_from_log(compacted, delivery_rows(spark, root)))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.config import DEFAULT_AS_OF, REPORT_VALUE_CAP, new_run_dir
+from cartwright.config import DEFAULT_AS_OF, PRODUCT_ROUTES, REPORT_VALUE_CAP, new_run_dir
 from cartwright.operators import catalog as cat
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
@@ -131,7 +131,7 @@ def versioned_index_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     table = _documents_table(spark, store)
     if table.latest_version() is None:
         table.write(catalog_full_sync(spark, root, as_of, store=f"{store}/backfill"))
-    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root), c.t("product")))
+    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
     _, items = _items(spark, c, compacted, as_of)
     return table.write(ch.versioned_index_apply(table.read(), items))
 
@@ -149,7 +149,7 @@ def catalog_change_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sto
     """
     store = store or new_run_dir(spark, "catalog_change_sync")
     c = Catalog(spark, root)
-    log = hook_calls(spark, root) if hooks is None else hooks.dropDuplicates(["seq"])
+    log = hook_calls(spark, root, *PRODUCT_ROUTES) if hooks is None else hooks.dropDuplicates(["seq"])
     run = (versions(spark, f"{store}/items", "run=") or [0])[-1] + 1
     compacted = ch.change_compaction(ch.all_changes(log, c.t("product")))
     acks = read_or_empty(spark, f"{store}/acks", ACK_SCHEMA).groupBy(
@@ -192,7 +192,7 @@ def snapshot_drift(spark: SparkSession, root: str,
     compared null-safely (nested ones through their JSON text).
     """
     c = Catalog(spark, root)
-    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root), c.t("product")))
+    compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
     _, items = _items(spark, c, compacted, as_of)
     published = ch.versioned_index_apply(full_sync_documents(c, published_as_of), items)
     fresh = full_sync_documents(c, as_of)

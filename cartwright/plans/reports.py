@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.config import (
+    ATTRIBUTION_ROUTES,
     ATTRIBUTION_WINDOW_S,
     DEFAULT_AS_OF,
     MARKER_CAP,
@@ -31,7 +32,7 @@ class ReportChain:
                  window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP,
                  value_cap: int = REPORT_VALUE_CAP):
         self.spark, self.root = spark, root
-        hooks = hook_calls(spark, root)
+        hooks = hook_calls(spark, root, *ATTRIBUTION_ROUTES)
         if until is not None:
             hooks = hooks.filter(F.col("ts") <= ts_lit(until))
         self.hooks = hooks
@@ -72,7 +73,7 @@ def confirmed_status_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confirmed_orders(spark: SparkSession, root: str) -> DataFrame:
-    return rep.confirmed_orders(attr.order_event_feed(hook_calls(spark, root)),
+    return rep.confirmed_orders(attr.order_event_feed(hook_calls(spark, root, *ATTRIBUTION_ROUTES)),
                                 rep.confirmed_status_set(read_table(spark, root, "shop_setting")))
 
 
@@ -116,7 +117,7 @@ def top_converting_terms(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 
 def term_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return rep.term_reach_estimate(attr.search_cart_adds(hook_calls(spark, root)))
+    return rep.term_reach_estimate(attr.search_cart_adds(hook_calls(spark, root, *ATTRIBUTION_ROUTES)))
 
 
 def session_search_funnel(spark: SparkSession, root: str) -> DataFrame:

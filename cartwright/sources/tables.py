@@ -103,13 +103,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
-def hook_calls(spark: SparkSession, root: str) -> DataFrame:
+def hook_calls(spark: SparkSession, root: str, *path_suffixes: str) -> DataFrame:
     """The hook log with redelivered rows dropped: one row per ``seq``.
 
     Rows sharing a seq are identical copies of one call, so keeping any one is
-    exact.  The de-duplication is a hash aggregate with map-side combine.
+    exact.  ``path_suffixes`` keeps only calls whose route path ends with one
+    of them (e.g. ``'checkout/cart'``), before the de-duplication, so only
+    those calls are shuffled.  The de-duplication is a hash aggregate with
+    map-side combine.
     """
-    return read_table(spark, root, "hook_events").dropDuplicates(["seq"])
+    log = read_table(spark, root, "hook_events")
+    if path_suffixes:
+        from cartwright.functions.text import route_path
+
+        path = route_path("route")
+        keep = path.endswith(path_suffixes[0])
+        for suffix in path_suffixes[1:]:
+            keep = keep | path.endswith(suffix)
+        log = log.filter(keep)
+    return log.dropDuplicates(["seq"])
 
 
 def delivery_rows(spark: SparkSession, root: str) -> DataFrame:
