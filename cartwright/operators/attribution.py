@@ -204,24 +204,32 @@ def order_writes(events: DataFrame) -> DataFrame:
 def _anchor_adds(adds: DataFrame, writes: DataFrame) -> DataFrame:
     """For each write with a session, the last search add before it in (ts, seq).
 
-    The marker a write sees is the one left by that add.  Computed with a
-    running ``last`` over the session's adds and writes.
+    The marker a write sees is the one left by that add.  Computed per
+    (session, UTC day): a running ``last`` inside the day, and for writes with
+    no earlier add that day, the last add of the latest earlier day (a window
+    over one row per session and day).  A busy session is thereby spread
+    over its days instead of one task.
     """
-    a = adds.select("shop_id", "session_id", F.col("_ts").alias("ts"), "seq",
-                    F.lit(True).alias("_is_add"), "t",
-                    F.lit(None).cast("long").alias("order_id"),
-                    F.lit(None).cast("int").alias("revision"))
-    wr = writes.select("shop_id", "session_id", "ts", "seq", F.lit(False).alias("_is_add"),
+    key = ["shop_id", "session_id"]
+    a = adds.select(*key, F.col("_ts").alias("ts"), "seq", F.lit(True).alias("_is_add"), "t",
+                    F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("int").alias("revision"))
+    wr = writes.select(*key, "ts", "seq", F.lit(False).alias("_is_add"),
                        F.lit(None).cast("long").alias("t"), "order_id", "revision")
-    w = (Window.partitionBy("shop_id", "session_id").orderBy("ts", "seq")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    anchor = F.last(F.when(F.col("_is_add"), F.struct(F.col("t").alias("t"), F.col("seq").alias("seq"))),
-                    ignorenulls=True).over(w)
-    both = a.unionByName(wr).withColumn("_anchor", anchor)
-    return (both.filter(~F.col("_is_add") & F.col("_anchor").isNotNull())
-            .select("shop_id", "session_id", "order_id", "revision",
-                    F.col("seq").alias("event_seq"), "ts",
-                    F.col("_anchor.t").alias("anchor_t"), F.col("_anchor.seq").alias("anchor_seq")))
+    rows = a.unionByName(wr).withColumn("_day", F.to_date("ts"))
+    add_key = F.when(F.col("_is_add"), F.struct(F.col("t").alias("t"), F.col("seq").alias("seq")))
+    in_day = (Window.partitionBy(*key, "_day").orderBy("ts", "seq")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_same_day", F.last(add_key, ignorenulls=True).over(in_day))
+    day_last = (rows.groupBy(*key, "_day")
+                .agg(F.max_by(add_key, F.when(F.col("_is_add"), F.struct("ts", "seq"))).alias("_last")))
+    earlier = (Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    carry = day_last.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)) \
+        .select(*key, "_day", "_carry")
+    anchored = (rows.filter(~F.col("_is_add")).join(carry, [*key, "_day"], "left")
+                .withColumn("_anchor", F.coalesce("_same_day", "_carry"))
+                .filter(F.col("_anchor").isNotNull()))
+    return anchored.select(*key, "order_id", "revision", F.col("seq").alias("event_seq"), "ts",
+                           F.col("_anchor.t").alias("anchor_t"), F.col("_anchor.seq").alias("anchor_seq"))
 
 
 def _write_lines(anchored: DataFrame, lines: DataFrame) -> DataFrame:
