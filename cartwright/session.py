@@ -16,9 +16,37 @@ SESSION_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs need to an existing session."""
-    for k, v in SESSION_CONF.items():
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+               max_split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of shop tables and logs.
+
+    The initial shuffle width gives each reduce task about
+    ``target_partition_bytes`` of input (adaptive execution then coalesces
+    small partitions and splits skewed ones, e.g. the hook log of the largest
+    shop or a bot session), and scan splits stay near ``max_split_bytes`` so a
+    task's input fits executor memory.  At 100 TB this is about 400,000
+    shuffle partitions before coalescing.
+    """
+    partitions = max(8, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+    }
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the runtime settings the jobs need to an existing session.
+
+    With ``input_bytes`` the shuffle and scan partitioning is sized for that
+    much input as well (see ``scale_conf``).
+    """
+    conf = dict(SESSION_CONF)
+    if input_bytes is not None:
+        conf.update(scale_conf(input_bytes))
+    for k, v in conf.items():
         spark.conf.set(k, v)
     return spark
 
