@@ -32,9 +32,7 @@ class ReportChain:
                  window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP,
                  value_cap: int = REPORT_VALUE_CAP):
         self.spark, self.root = spark, root
-        hooks = hook_calls(spark, root, *ATTRIBUTION_ROUTES)
-        if until is not None:
-            hooks = hooks.filter(F.col("ts") <= ts_lit(until))
+        hooks = hook_calls(spark, root, *ATTRIBUTION_ROUTES, until=until)
         self.hooks = hooks
         self.setting = read_table(spark, root, "shop_setting")
         self.orders = read_table(spark, root, "shop_order")

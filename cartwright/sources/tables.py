@@ -103,16 +103,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
-def hook_calls(spark: SparkSession, root: str, *path_suffixes: str) -> DataFrame:
+def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None) -> DataFrame:
     """The hook log with redelivered rows dropped: one row per ``seq``.
 
     Rows sharing a seq are identical copies of one call, so keeping any one is
     exact.  ``path_suffixes`` keeps only calls whose route path ends with one
     of them (e.g. ``'checkout/cart'``), before the de-duplication, so only
-    those calls are shuffled.  The de-duplication is a hash aggregate with
-    map-side combine.
+    those calls are shuffled.  ``until`` keeps calls at or before an instant;
+    applied before the de-duplication, it reaches the parquet scan.  The
+    de-duplication is a hash aggregate with map-side combine.
     """
     log = read_table(spark, root, "hook_events")
+    if until is not None:
+        from cartwright.config import ts_lit
+
+        log = log.filter(F.col("ts") <= ts_lit(until))
     if path_suffixes:
         from cartwright.functions.text import route_path
 
