@@ -38,11 +38,11 @@ def as_of_literal(as_of) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for tables the jobs write: the session's checkpoint dir.
+    """Shared folder for tables the jobs write.
 
-    On a cluster this is the shared (HDFS / object store) location the
-    deployment names in ``spark.checkpoint.dir``; it must not be a
-    machine-local folder.
+    The session's checkpoint dir (``spark.checkpoint.dir``), which a cluster
+    deployment points at shared storage; when the session has none, a folder
+    under the session's warehouse dir, which is shared storage as well.
     """
     root = None
     try:
@@ -52,9 +52,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the sync jobs keep their tables there"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cartwright_work"
     return root.rstrip("/")
 
 
@@ -80,22 +78,15 @@ def epoch_ms(as_of) -> int:
 
 
 def materialize(df):
-    """Write ``df`` once as parquet under the session's checkpoint dir and read it back.
+    """Write ``df`` once as parquet under the work root and read it back.
 
     Used where one parsed input feeds many branches of a plan: it is computed
     once instead of once per branch, and its lineage is cut.  (An eager
     ``checkpoint()`` would compute it twice: once to count, once to save.)
-    The checkpoint dir is the cluster's shared folder, so lost executors do
-    not lose it.  Without a checkpoint dir the frame is returned unchanged.
+    The work root is shared storage, so lost executors do not lose it.
     """
     spark = df.sparkSession
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/cartwright-tables/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/cartwright-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
