@@ -79,3 +79,31 @@ def translation_novelty(names: DataFrame, languages: DataFrame, shop_lang: DataF
     # A source row may be absent (differs) or present with another text.
     return (j.groupBy("shop_id", "language_id").agg(F.bool_or(differs).alias("_d"))
             .filter("_d").select("shop_id", "language_id"))
+
+
+def translation_bundles(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Nest a long translation table into one map of plural forms per (locale, key).
+
+    ``texts`` is (locale, key, form_index, text); ``forms`` is (locale,
+    category, form_index): the form each plural category (one, few, many,
+    other) uses in that locale.  Blank texts are dropped; a category whose form
+    is missing takes the key's last form; when every category ends with the
+    same text the entry collapses to ``{'other': text}``.  Output rows are per
+    (locale, key), so no locale is gathered into one row.
+    """
+    t = texts.filter(btrim_ws(F.coalesce("text", F.lit(""))) != "")
+    last = t.groupBy("locale", "key").agg(F.max_by("text", "form_index").alias("_last"))
+    cats = forms.select("locale", "category", "form_index")
+    # Keys x the locale's few plural categories.
+    j = (last.join(cats, "locale")
+         .join(t.select("locale", "key", "form_index", "text"), ["locale", "key", "form_index"], "left")
+         .withColumn("text", F.coalesce("text", "_last")))
+    per_key = j.groupBy("locale", "key").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", "text")))).alias("_forms"),
+        F.countDistinct("text").alias("_distinct"), F.first("_last").alias("_last"))
+    plain = last.join(cats.select("locale").distinct(), "locale", "left_anti") \
+        .select("locale", "key", F.create_map(F.lit("other"), F.col("_last")).alias("forms"))
+    nested = per_key.select("locale", "key",
+                            F.when(F.col("_distinct") == 1, F.create_map(F.lit("other"), F.col("_last")))
+                            .otherwise(F.col("_forms")).alias("forms"))
+    return nested.unionByName(plain)

@@ -99,3 +99,19 @@ def test_locale_vectors(spark):
     out = [r.catalogue for r in tr.locale_fallback_join(langs).orderBy("language_id").collect()]
     assert out == ["de_DE", "pt_BR", "pt_PT", "zh_CN", "en_GB", None, None, None, None, "de_DE", "fr_FR",
                    "ja", "uk", None, None, None, None, None, None]
+
+
+def test_translation_bundles(spark):
+    # Made-up texts: three plural forms with few equal to many, a single form, a blank.
+    texts = spark.createDataFrame(
+        [("ro", "items", 0, "un produs"), ("ro", "items", 1, "produse"), ("ro", "items", 2, "de produse"),
+         ("ro", "title", 0, "Căutare"), ("ro", "empty", 0, "  "), ("xx", "hello", 0, "hi")],
+        "locale string, key string, form_index int, text string")
+    forms = spark.createDataFrame(
+        [("ro", "one", 0), ("ro", "few", 1), ("ro", "many", 1), ("ro", "other", 2)],
+        "locale string, category string, form_index int")
+    out = {(r.locale, r.key): r.forms for r in tr.translation_bundles(texts, forms).collect()}
+    assert out[("ro", "items")] == {"one": "un produs", "few": "produse", "many": "produse", "other": "de produse"}
+    assert out[("ro", "title")] == {"other": "Căutare"}
+    assert ("ro", "empty") not in out
+    assert out[("xx", "hello")] == {"other": "hi"}
