@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Instant at which catalogue state (sales, versions, report ages) is judged
+# Instant at which catalogue state (sales, versions, report ages) is evaluated
 # when a caller gives none.
 DEFAULT_AS_OF = _dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 

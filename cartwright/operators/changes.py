@@ -96,7 +96,7 @@ def change_compaction(changes: DataFrame) -> DataFrame:
     """One pending change per product: the last arrival's op and time, the first queue slot.
 
     ``last_seq`` (the seq that set op and version) is kept for settling
-    acknowledgements; the contract columns come first.
+    acknowledgements; the query columns come first.
     """
     last = F.max_by(F.struct("op", "ts"), "seq")
     return (changes.groupBy("shop_id", "object_id")
