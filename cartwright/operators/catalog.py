@@ -237,9 +237,21 @@ def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers
                       as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
     """One upsert document per product row, variants included.
 
-    ``keys`` (shop_id, product_id) limits the documents built; variants are
-    still gathered from the whole product table.
+    ``keys`` (shop_id, product_id) limits the documents built: every child
+    table is first cut to those products and their direct variants.
     """
+    rows = product
+    if keys is not None:
+        # Late materialisation: every child table is cut to the requested
+        # products (and their direct variants) before it is aggregated.
+        k = keys.select("shop_id", "product_id").distinct()
+        rows = product.join(k, ["shop_id", "product_id"], "left_semi")
+        kids = product.join(k.withColumnRenamed("product_id", "master_id"), ["shop_id", "master_id"], "left_semi")
+        product = rows.unionByName(kids).distinct()
+        wanted = product.select("shop_id", "product_id")
+        descriptions = descriptions.join(wanted, ["shop_id", "product_id"], "left_semi")
+        links = links.join(k, ["shop_id", "product_id"], "left_semi")
+        specials = specials.join(k, ["shop_id", "product_id"], "left_semi")
     desc = descriptions_in_shop_language(descriptions, shop_lang) \
         .select("shop_id", "product_id", F.col("name").alias("_name"),
                 F.col("description").alias("_desc"))
@@ -250,7 +262,6 @@ def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers
                                                         F.col("_name").alias("name")))
     shop = (ctx.select("shop_id", "currency", "language_code")
             .join(base_urls, "shop_id", "full_outer"))
-    rows = product if keys is None else product.join(keys, ["shop_id", "product_id"], "left_semi")
     doc = (rows.join(shop, "shop_id", "left")
            .join(desc, ["shop_id", "product_id"], "left")
            .join(brands, ["shop_id", "manufacturer_id"], "left")

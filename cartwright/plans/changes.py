@@ -42,7 +42,9 @@ def hydrated_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """change_hydration rows plus their queue position."""
     c = Catalog(spark, root)
     comp = _compacted(spark, root) if compacted is None else compacted
-    return ch.change_hydration(comp, c.t("product"), c.documents(as_of))
+    targets = ch.change_targets(comp, c.t("product"))
+    ups = targets.filter(F.col("op") == "upsert").select("shop_id", F.col("id").alias("product_id"))
+    return ch.hydrate_targets(targets, c.documents(as_of, keys=ups))
 
 
 def change_hydration(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -117,8 +117,13 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
 # --- incremental sync ----------------------------------------------------------------------
 
 def _items(spark: SparkSession, c: Catalog, pending: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Targets of the pending changes, and their items for connected shops.
+
+    Documents are built only for the upsert targets (late materialisation).
+    """
     targets = ch.change_targets(pending, c.t("product"))
-    items = ch.hydrate_targets(targets, c.documents(as_of)) \
+    ups = targets.filter(F.col("op") == "upsert").select("shop_id", F.col("id").alias("product_id"))
+    items = ch.hydrate_targets(targets, c.documents(as_of, keys=ups)) \
         .join(connected_shops(c.setting), "shop_id", "left_semi")
     return targets, items
 

@@ -79,7 +79,8 @@ def sync_batch(spark: SparkSession, root: str, store: str, as_of, batch: DataFra
     targets = ch.change_targets(
         _compacted_view(state.join(related, ["shop_id", "object_id"], "left_semi")), product)
     gate = shops.consent_gate(c.setting).filter("catalog_allowed").select("shop_id")
-    items = (ch.hydrate_targets(targets, c.documents(as_of))
+    ups = targets.filter(F.col("op") == "upsert").select("shop_id", F.col("id").alias("product_id"))
+    items = (ch.hydrate_targets(targets, c.documents(as_of, keys=ups))
              .join(touched_targets, ["shop_id", "id"], "left_semi")
              .join(gate, "shop_id", "left_semi"))
     items.select(*cat.DOCUMENT_FIELDS).write.mode("overwrite").parquet(f"{store}/items/batch={batch_id}")
