@@ -31,6 +31,12 @@ def _php_element(tok: Column) -> Column:
             .when(tok.startswith("s:") & inner.rlike(r"^[0-9]+\z"), inner.try_cast("bigint")))
 
 
+def _json_status(e: Column) -> Column:
+    """A JSON number, or a string of decimal digits only (no sign), as long."""
+    unsigned = F.try_variant_get(e, "$", "string").rlike(r"^[0-9]+\z")
+    return F.when((variant_type(e) != "STRING") | unsigned, json_integer(e))
+
+
 def _json_elements(v: Column) -> Column:
     t = variant_type(v)
     return (F.when(t.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
@@ -47,7 +53,7 @@ def confirmed_status_set(setting: DataFrame) -> DataFrame:
     rows = setting.filter(F.col("key").isin("config_processing_status", "config_complete_status")) \
         .select("shop_id", "value")
     v = parse_json("value")
-    json_ids = F.transform(_json_elements(v), lambda e: json_integer(e))
+    json_ids = F.transform(_json_elements(v), _json_status)
     php_ids = F.transform(F.regexp_extract_all(F.col("value"), F.lit(_PHP_VALUE), 1), _php_element)
     plain = F.when(F.col("value").rlike(r"^-?[0-9]+\z"), F.array(F.col("value").try_cast("bigint")))
     ids = (F.when(_json_elements(v).isNotNull(), json_ids)

@@ -22,4 +22,4 @@ first_close AS (
 last_row AS (SELECT shop_id, order_id, retries, seq FROM c WHERE from_end = 1)
 SELECT l.shop_id, l.order_id, coalesce(f.state, 'retrying') AS state,
        CAST(coalesce(f.attempts, l.retries) AS INTEGER) AS attempts, coalesce(f.last_seq, l.seq) AS last_seq
-FROM last_row l LEFT JOIN first_close f ON f.shop_id = l.shop_id AND f.order_id = l.order_id
+FROM last_row l LEFT JOIN first_close f ON f.shop_id = l.shop_id AND f.order_id IS NOT DISTINCT FROM l.order_id
