@@ -11,7 +11,10 @@ Each micro-batch (``foreachBatch``):
 4. appends the items of connected shops for the batch.
 
 Every write goes to a folder named after the batch id and overwrites it, so
-replaying a batch after a restart changes nothing.  Because each batch's item
+replaying a batch after a restart changes nothing.  Every ``snapshot_every``
+batches the merged change state is also written whole, so a batch reads the
+last snapshot and the state rows of at most ``snapshot_every`` later batches
+instead of every batch since the stream began.  Because each batch's item
 for a key is built from the whole merged state, the document table is the
 latest item per key, whatever the micro-batch split.
 """
@@ -37,9 +40,28 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _state_upto(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
-    """Merged change state from the state rows of batches up to ``batch_id``."""
+# Batches between two whole writes of the merged change state.
+SNAPSHOT_EVERY = 16
+
+
+def _snapshot_before(batch_id: int, every: int) -> int | None:
+    """Id of the last batch before ``batch_id`` that wrote a state snapshot."""
+    last = (batch_id // every) * every - 1
+    return last if last >= 0 else None
+
+
+def _state_upto(spark: SparkSession, store: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Merged change state of batches up to ``batch_id``: last snapshot plus later state rows.
+
+    Snapshot ``upto=<n>`` is written by batch ``n`` itself after its state
+    rows, and the stream commits a batch only after it returns, so the
+    snapshot a batch reads is always complete.
+    """
+    base = _snapshot_before(batch_id, every)
     rows = read_or_empty(spark, f"{store}/change_state", STATE_SCHEMA).filter(F.col("batch") <= batch_id)
+    if base is not None:
+        snap = spark.read.schema(STATE_SCHEMA).parquet(f"{store}/change_snapshot/upto={base}")
+        rows = rows.filter(F.col("batch") > base).unionByName(snap)
     return (rows.groupBy("shop_id", "object_id")
             .agg(F.max_by(F.struct("op", "ts"), "last_seq").alias("_l"),
                  F.max("last_seq").alias("last_seq"), F.min("queue_pos").alias("queue_pos"))
@@ -52,7 +74,8 @@ def _compacted_view(state: DataFrame) -> DataFrame:
                         F.unix_millis("ts").alias("version"), "queue_pos", "last_seq")
 
 
-def sync_batch(spark: SparkSession, root: str, store: str, as_of, batch: DataFrame, batch_id: int) -> None:
+def sync_batch(spark: SparkSession, root: str, store: str, as_of, batch: DataFrame, batch_id: int,
+               snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Process one micro-batch of hook calls (idempotent per ``batch_id``)."""
     from cartwright.plans.catalog import Catalog
 
@@ -67,7 +90,12 @@ def sync_batch(spark: SparkSession, root: str, store: str, as_of, batch: DataFra
                          "last_seq", "queue_pos", F.lit(batch_id).cast("long").alias("batch")))
     new_state.drop("batch").write.mode("overwrite").parquet(f"{store}/change_state/batch={batch_id}")
 
-    state = _state_upto(spark, store, batch_id)
+    state = _state_upto(spark, store, batch_id, snapshot_every)
+    if (batch_id + 1) % snapshot_every == 0:
+        (state.withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{store}/change_snapshot/upto={batch_id}"))
+        state = spark.read.schema(STATE_SCHEMA).parquet(f"{store}/change_snapshot/upto={batch_id}") \
+            .drop("batch")
     touched = spark.read.parquet(f"{store}/change_state/batch={batch_id}").select("shop_id", "object_id")
     touched_targets = ch.change_targets(
         _compacted_view(state.join(touched, ["shop_id", "object_id"], "left_semi")), product) \
@@ -105,7 +133,8 @@ def stream_path(source: str) -> str:
 
 
 def start(spark: SparkSession, source: str, store: str, root: str, as_of=DEFAULT_AS_OF,
-          max_files_per_trigger: int | None = None, available_now: bool = True):
+          max_files_per_trigger: int | None = None, available_now: bool = True,
+          snapshot_every: int = SNAPSHOT_EVERY):
     """Start the stream over the hook log at ``source`` (a parquet file or folder)."""
     reader = spark.readStream.schema(SCHEMAS["hook_events"])
     if max_files_per_trigger:
@@ -113,7 +142,7 @@ def start(spark: SparkSession, source: str, store: str, root: str, as_of=DEFAULT
     stream = reader.parquet(stream_path(source))
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        sync_batch(spark, root, store, as_of, batch_df, batch_id)
+        sync_batch(spark, root, store, as_of, batch_df, batch_id, snapshot_every)
 
     w = (stream.writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{store}/checkpoint"))
@@ -122,9 +151,9 @@ def start(spark: SparkSession, source: str, store: str, root: str, as_of=DEFAULT
 
 
 def run_to_end(spark: SparkSession, source: str, store: str, root: str, as_of=DEFAULT_AS_OF,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Consume everything available at ``source`` and return the document table."""
-    q = start(spark, source, store, root, as_of, max_files_per_trigger)
+    q = start(spark, source, store, root, as_of, max_files_per_trigger, snapshot_every=snapshot_every)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

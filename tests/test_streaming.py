@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cartwright.plans import attribution, jobs, reports
@@ -36,9 +38,13 @@ def test_catalog_stream_split_and_restart(spark, sf001, scratch):
     parts = _split_log(spark, sf001, f"{scratch}/parts", 4)
     landing, store = f"{scratch}/landing", f"{scratch}/store"
     _stage(spark, parts, landing, 2)
-    catalog_sync.run_to_end(spark, f"{landing}/*", store, sf001, max_files_per_trigger=1)
+    catalog_sync.run_to_end(spark, f"{landing}/*", store, sf001, max_files_per_trigger=1,
+                            snapshot_every=2)
     _stage(spark, parts, landing, 4)
-    streamed = catalog_sync.run_to_end(spark, f"{landing}/*", store, sf001, max_files_per_trigger=1)
+    streamed = catalog_sync.run_to_end(spark, f"{landing}/*", store, sf001, max_files_per_trigger=1,
+                                       snapshot_every=2)
+    # Batches 1 and 3 wrote whole state snapshots; batches 2 and 3 read the first one.
+    assert os.path.isfile(f"{store}/change_snapshot/upto=3/_SUCCESS")
     batch = jobs.catalog_change_sync(spark, sf001, store=f"{scratch}/batch")
     assert streamed.count() > 0
     assert _same(streamed, batch)
