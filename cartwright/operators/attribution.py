@@ -17,6 +17,11 @@ Scale notes
 * The fold streams each session's adds in sorted order through a bounded
   state of ``cap`` entries (``mapInPandas`` over hash-partitioned, sorted
   data): a session is never materialised as one array or one pandas frame.
+* When two consecutive adds of a session are more than the window apart,
+  every entry has expired and the marker is empty again, so a session is cut
+  into independent segments there and each segment is folded on its own.  The
+  cuts are found per (session, UTC day) with windows, plus one row per
+  session and day, so a long-lived session spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -111,10 +116,10 @@ def _marker_fold(window_s: int, cap: int):
         marker: list[list] = []  # [product_id, q, t] in insertion order
         for pdf in batches:
             out_shop, out_sess, out_seq, out_p, out_q, out_t = [], [], [], [], [], []
-            for shop, sess, seq, t, pid, q in zip(pdf["shop_id"], pdf["session_id"], pdf["seq"],
-                                                  pdf["t"], pdf["product_id"], pdf["q"]):
-                if (shop, sess) != key:
-                    key, marker = (shop, sess), []
+            for shop, sess, seg, seq, t, pid, q in zip(pdf["shop_id"], pdf["session_id"], pdf["_seg"],
+                                                       pdf["seq"], pdf["t"], pdf["product_id"], pdf["q"]):
+                if (shop, sess, seg) != key:
+                    key, marker = (shop, sess, seg), []
                 marker = apply_add(marker, pid, q, t, window_s, cap)
                 out_shop.append(shop)
                 out_sess.append(sess)
@@ -128,19 +133,52 @@ def _marker_fold(window_s: int, cap: int):
     return replay
 
 
+def marker_segments(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S) -> DataFrame:
+    """Each add with ``_seg``, the seq of the first add of its session segment.
+
+    A segment starts at a session's first add and at every add coming more
+    than ``window_s`` seconds after the previous one (in (t, seq) order): the
+    marker is empty there, whatever came before.  The previous add is found
+    inside the add's UTC day, else as the last add of the session's latest
+    earlier day; the segment start likewise.
+    """
+    key = ["shop_id", "session_id"]
+    a = adds.withColumn("_day", F.floor(F.col("t") / 86400))
+    in_day = Window.partitionBy(*key, "_day").orderBy("t", "seq")
+    by_day = Window.partitionBy(*key).orderBy("_day")
+    a = a.withColumn("_prev_t", F.lag("t").over(in_day))
+    days = (a.groupBy(*key, "_day").agg(F.max("t").alias("_last_t"))
+            .withColumn("_prev_day_t", F.lag("_last_t").over(by_day))
+            .select(*key, "_day", "_prev_day_t"))
+    a = a.join(days, [*key, "_day"])
+    prev = F.coalesce(F.col("_prev_t"), F.col("_prev_day_t"))
+    a = a.withColumn("_start", prev.isNull() | (F.col("t") - prev > window_s))
+    start_seq = F.when(F.col("_start"), F.col("seq"))
+    a = a.withColumn("_seg_in_day", F.last(start_seq, ignorenulls=True)
+                     .over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    carry = (a.groupBy(*key, "_day")
+             .agg(F.max_by(start_seq, F.when(F.col("_start"), F.struct("t", "seq"))).alias("_day_seg"))
+             .withColumn("_carry", F.last("_day_seg", ignorenulls=True)
+                         .over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+             .select(*key, "_day", "_carry"))
+    return (a.join(carry, [*key, "_day"])
+            .select(*adds.columns, F.coalesce("_seg_in_day", "_carry").alias("_seg")))
+
+
 def capped_session_markers(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S,
                            cap: int = MARKER_CAP, partitions: int | None = None) -> DataFrame:
     """The marker after every search add, replayed per session in (t, seq) order.
 
     On each add: entries touched more than ``window_s`` seconds earlier expire;
     a present product gets the new term and time in place, a new one goes to
-    the end; then the oldest insertions are evicted down to ``cap``.
+    the end; then the oldest insertions are evicted down to ``cap``.  Each
+    session segment (``marker_segments``) is replayed on its own.
     """
     spark = adds.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folded = (adds.select("shop_id", "session_id", "seq", "t", "product_id", "q")
-              .repartition(n, "shop_id", "session_id")
-              .sortWithinPartitions("shop_id", "session_id", "t", "seq")
+    segs = marker_segments(adds.select("shop_id", "session_id", "seq", "t", "product_id", "q"), window_s)
+    folded = (segs.repartition(n, "shop_id", "session_id", "_seg")
+              .sortWithinPartitions("shop_id", "session_id", "_seg", "t", "seq")
               .mapInPandas(_marker_fold(window_s, cap), _FOLD_SCHEMA))
     return folded.select(
         "shop_id", "session_id", "seq",
