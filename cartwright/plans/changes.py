@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.config import BACKFILL_STEP, DEFAULT_AS_OF, OLDEST_CHANGES, PRODUCT_ROUTES, new_run_dir
+from cartwright.config import (BACKFILL_STEP, DEFAULT_AS_OF, OLDEST_CHANGES, PRODUCT_ROUTES, materialize,
+                               new_run_dir)
 from cartwright.operators import changes as ch
 from cartwright.operators import shops
 from cartwright.operators import attribution as attr
@@ -39,10 +40,15 @@ def oldest_pending_changes(spark: SparkSession, root: str, n: int = OLDEST_CHANG
 
 def hydrated_items(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                    compacted: DataFrame | None = None) -> DataFrame:
-    """change_hydration rows plus their queue position."""
+    """change_hydration rows plus their queue position.
+
+    The targets feed several branches of the document build (one per catalogue
+    table filtered to the upsert keys), so they are written once and read back
+    rather than recomputed from the hook log per branch.
+    """
     c = Catalog(spark, root)
     comp = _compacted(spark, root) if compacted is None else compacted
-    targets = ch.change_targets(comp, c.t("product"))
+    targets = materialize(ch.change_targets(comp, c.t("product")))
     ups = targets.filter(F.col("op") == "upsert").select("shop_id", F.col("id").alias("product_id"))
     return ch.hydrate_targets(targets, c.documents(as_of, keys=ups))
 

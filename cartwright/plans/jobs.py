@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.config import DEFAULT_AS_OF, PRODUCT_ROUTES, REPORT_VALUE_CAP, new_run_dir
+from cartwright.config import DEFAULT_AS_OF, PRODUCT_ROUTES, REPORT_VALUE_CAP, materialize, new_run_dir
 from cartwright.operators import catalog as cat
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
@@ -116,16 +116,16 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
 
 # --- incremental sync ----------------------------------------------------------------------
 
-def _items(spark: SparkSession, c: Catalog, pending: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """Targets of the pending changes, and their items for connected shops.
+def _items(c: Catalog, targets: DataFrame, as_of) -> DataFrame:
+    """Items of change targets for connected shops.
 
     Documents are built only for the upsert targets (late materialisation).
+    ``targets`` should be a written table: it feeds one branch per catalogue
+    table of the document build.
     """
-    targets = ch.change_targets(pending, c.t("product"))
     ups = targets.filter(F.col("op") == "upsert").select("shop_id", F.col("id").alias("product_id"))
-    items = ch.hydrate_targets(targets, c.documents(as_of, keys=ups)) \
+    return ch.hydrate_targets(targets, c.documents(as_of, keys=ups)) \
         .join(connected_shops(c.setting), "shop_id", "left_semi")
-    return targets, items
 
 
 def versioned_index_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -137,7 +137,7 @@ def versioned_index_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     if table.latest_version() is None:
         table.write(catalog_full_sync(spark, root, as_of, store=f"{store}/backfill"))
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
-    _, items = _items(spark, c, compacted, as_of)
+    items = _items(c, materialize(ch.change_targets(compacted, c.t("product"))), as_of)
     return table.write(ch.versioned_index_apply(table.read(), items))
 
 
@@ -160,10 +160,9 @@ def catalog_change_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sto
     acks = read_or_empty(spark, f"{store}/acks", ACK_SCHEMA).groupBy(
         "shop_id", "object_type", "object_id").agg(F.max("acked_seq").alias("acked_seq"))
     pending = ch.unacknowledged(compacted, acks)
-    targets, items = _items(spark, c, pending, as_of)
-    targets.write.mode("overwrite").parquet(f"{store}/targets/run={run}")
-    items.write.mode("overwrite").parquet(f"{store}/items/run={run}")
+    ch.change_targets(pending, c.t("product")).write.mode("overwrite").parquet(f"{store}/targets/run={run}")
     targets = spark.read.parquet(f"{store}/targets/run={run}")
+    _items(c, targets, as_of).write.mode("overwrite").parquet(f"{store}/items/run={run}")
     items = spark.read.parquet(f"{store}/items/run={run}")
 
     batches = ch.ingest_batch_export(items)
@@ -198,7 +197,7 @@ def snapshot_drift(spark: SparkSession, root: str,
     """
     c = Catalog(spark, root)
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
-    _, items = _items(spark, c, compacted, as_of)
+    items = _items(c, materialize(ch.change_targets(compacted, c.t("product"))), as_of)
     published = ch.versioned_index_apply(full_sync_documents(c, published_as_of), items)
     fresh = full_sync_documents(c, as_of)
     return drift(published, fresh)

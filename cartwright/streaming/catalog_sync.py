@@ -104,8 +104,10 @@ def sync_batch(spark: SparkSession, root: str, store: str, as_of, batch: DataFra
                              "left_semi")
                 .select("shop_id", F.col("product_id").alias("object_id")))
     related = touched_targets.select("shop_id", F.col("id").alias("object_id")).unionByName(children)
-    targets = ch.change_targets(
-        _compacted_view(state.join(related, ["shop_id", "object_id"], "left_semi")), product)
+    # The targets feed one branch per catalogue table of the document build: write them once.
+    ch.change_targets(_compacted_view(state.join(related, ["shop_id", "object_id"], "left_semi")), product) \
+        .write.mode("overwrite").parquet(f"{store}/targets/batch={batch_id}")
+    targets = spark.read.parquet(f"{store}/targets/batch={batch_id}")
     gate = shops.consent_gate(c.setting).filter("catalog_allowed").select("shop_id")
     ups = targets.filter(F.col("op") == "upsert").select("shop_id", F.col("id").alias("product_id"))
     items = (ch.hydrate_targets(targets, c.documents(as_of, keys=ups))
