@@ -82,11 +82,17 @@ def catalog_backfill(spark: SparkSession, root: str, step: int = BACKFILL_STEP)
     return ch.catalog_backfill(read_table(spark, root, "product"), step)
 
 
-def hook_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Hook calls no feed can use, with the first reason that applies."""
+def hook_event_quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Hook calls no feed can use, with the first reason that applies.
+
+    The de-duplicated log feeds four feeds and the anti-join, so it is written
+    once and read back.  The quarantined calls are written to their own table
+    (``store/quarantine``) and returned from there.
+    """
     from cartwright.functions import parse_json, route_method, route_path
 
-    hooks = hook_calls(spark, root)
+    store = store or new_run_dir(spark, "hook_event_quarantine")
+    hooks = materialize(hook_calls(spark, root))
     product = read_table(spark, root, "product")
     used = (ch.product_change_feed(hooks).select("shop_id", "seq")
             .unionByName(ch.copied_product_resolution(hooks, product).select("shop_id", "seq"))
@@ -100,4 +106,6 @@ def hook_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
                 & method.isin("addorder", "editorder", "addorderhistory", "addhistory")))
     reason = (F.when(parse_json("args").isNull(), "bad_json")
               .when(~F.coalesce(known, F.lit(False)), "unknown_route").otherwise("bad_id"))
-    return rest.select("shop_id", "seq", "route", reason.alias("reason"))
+    rest.select("shop_id", "seq", "route", reason.alias("reason")) \
+        .write.mode("overwrite").parquet(f"{store}/quarantine")
+    return spark.read.parquet(f"{store}/quarantine")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from builders import Hooks, frame
@@ -117,13 +119,21 @@ def test_bucketed_rank_matches_row_number(spark):
         assert [rk for _, rk in lst] == list(range(1, len(lst) + 1))
 
 
-def test_hook_quarantine_partitions_the_log(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hook_quarantine_partitions_the_log(spark, data_dir, scratch, folder):
+    from cartwright.plans import attribution as aplan
     from cartwright.sources import hook_calls
 
-    q = plan.hook_event_quarantine(spark, sf01)
+    root = f"{data_dir}/{folder}"
+    q = plan.hook_event_quarantine(spark, root, store=scratch)
     assert q.select("seq").distinct().count() == q.count()
-    hooks = hook_calls(spark, sf01)
-    used = (plan.product_change_feed(spark, sf01).select("seq")
-            .unionByName(plan.copied_product_resolution(spark, sf01).select("seq")))
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == q.count()
+    used = (plan.product_change_feed(spark, root).select("seq")
+            .unionByName(plan.copied_product_resolution(spark, root).select("seq"))
+            .unionByName(aplan.search_term_cleaning(spark, root).select("seq"))
+            .unionByName(aplan.order_event_feed(spark, root).select("seq"))).distinct()
+    # Every distinct seq is used by a feed or quarantined, never both.
     assert q.join(used, "seq", "left_semi").count() == 0
-    assert q.count() < hooks.count()
+    everything = hook_calls(spark, root).select("seq")
+    assert used.count() + q.count() == everything.count()
+    assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"bad_json", "unknown_route", "bad_id"}
\ No newline at end of file
