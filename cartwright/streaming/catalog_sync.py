@@ -58,10 +58,13 @@ def _state_upto(spark: SparkSession, store: str, batch_id: int, every: int = SNA
     snapshot a batch reads is always complete.
     """
     base = _snapshot_before(batch_id, every)
-    rows = read_or_empty(spark, f"{store}/change_state", STATE_SCHEMA).filter(F.col("batch") <= batch_id)
+    first = 0 if base is None else base + 1
+    # Batch folders are named, not listed: the cost does not grow with the stream's age.
+    rows = (spark.read.schema(STATE_SCHEMA).option("basePath", f"{store}/change_state")
+            .parquet(*[f"{store}/change_state/batch={b}" for b in range(first, batch_id + 1)]))
     if base is not None:
-        snap = spark.read.schema(STATE_SCHEMA).parquet(f"{store}/change_snapshot/upto={base}")
-        rows = rows.filter(F.col("batch") > base).unionByName(snap)
+        rows = rows.unionByName(
+            spark.read.schema(STATE_SCHEMA).parquet(f"{store}/change_snapshot/upto={base}"))
     return (rows.groupBy("shop_id", "object_id")
             .agg(F.max_by(F.struct("op", "ts"), "last_seq").alias("_l"),
                  F.max("last_seq").alias("last_seq"), F.min("queue_pos").alias("queue_pos"))
