@@ -30,7 +30,7 @@ from cartwright.operators import catalog as cat
 from cartwright.operators import changes as ch
 from cartwright.operators import shops
 from cartwright.sources import SCHEMAS, table_path
-from cartwright.sources.store import read_or_empty
+from cartwright.sources.store import versions
 
 STATE_SCHEMA = T.StructType([
     T.StructField("shop_id", T.LongType()), T.StructField("object_id", T.LongType()),
@@ -117,19 +117,48 @@ def sync_batch(spark: SparkSession, root: str, store: str, as_of, batch: DataFra
              .join(touched_targets, ["shop_id", "id"], "left_semi")
              .join(gate, "shop_id", "left_semi"))
     items.select(*cat.DOCUMENT_FIELDS).write.mode("overwrite").parquet(f"{store}/items/batch={batch_id}")
+    if (batch_id + 1) % snapshot_every == 0:
+        base = _snapshot_before(batch_id, snapshot_every)
+        first = 0 if base is None else base + 1
+        _latest_items(_items_since(spark, store, range(first, batch_id + 1), base)) \
+            .write.mode("overwrite").parquet(f"{store}/items_snapshot/upto={batch_id}")
 
 
-def document_table(spark: SparkSession, store: str) -> DataFrame:
-    """The document table: per key, the item of the latest batch that touched it."""
+def _item_schema(spark: SparkSession) -> T.StructType:
     from cartwright.plans.jobs import document_schema
 
-    schema = document_schema(spark).add("batch", T.LongType())
-    items = read_or_empty(spark, f"{store}/items", schema)
-    body = [x for x in cat.DOCUMENT_FIELDS if x not in ("shop_id", "id")]
+    return document_schema(spark).add("batch", T.LongType())
+
+
+def _items_since(spark: SparkSession, store: str, batches, snapshot: int | None) -> DataFrame:
+    """Items of the named batches plus, when given, the item snapshot ``upto=<snapshot>``."""
+    schema = _item_schema(spark)
+    paths = [f"{store}/items/batch={b}" for b in batches]
+    rows = (spark.read.schema(schema).option("basePath", f"{store}/items").parquet(*paths) if paths
+            else spark.createDataFrame([], schema))
+    if snapshot is not None:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{store}/items_snapshot/upto={snapshot}"))
+    return rows
+
+
+def _latest_items(items: DataFrame) -> DataFrame:
+    """Per key, the item of the latest batch that touched it, with that batch."""
+    body = [x for x in cat.DOCUMENT_FIELDS if x not in ("shop_id", "id")] + ["batch"]
     latest = items.groupBy("shop_id", "id").agg(F.max_by(F.struct(*body), "batch").alias("_d"))
     return latest.select("shop_id", "id", *[F.col(f"_d.{x}").alias(x) for x in body])
 
 
+def document_table(spark: SparkSession, store: str) -> DataFrame:
+    """The document table: per key, the item of the latest batch that touched it.
+
+    Reads the last item snapshot and only the batches after it.
+    """
+    snaps = versions(spark, f"{store}/items_snapshot", "upto=")
+    base = snaps[-1] if snaps else None
+    batches = [b for b in versions(spark, f"{store}/items", "batch=") if base is None or b > base]
+    return _latest_items(_items_since(spark, store, batches, base)).drop("batch")
+
+
 def stream_path(source: str) -> str:
     """A path a file stream can list: a single file becomes a glob matching only it."""
     if source.endswith(".parquet"):

@@ -45,6 +45,7 @@ def test_catalog_stream_split_and_restart(spark, sf001, scratch):
                                        snapshot_every=2)
     # Batches 1 and 3 wrote whole state snapshots; batches 2 and 3 read the first one.
     assert os.path.isfile(f"{store}/change_snapshot/upto=3/_SUCCESS")
+    assert os.path.isfile(f"{store}/items_snapshot/upto=3/_SUCCESS")
     batch = jobs.catalog_change_sync(spark, sf001, store=f"{scratch}/batch")
     assert streamed.count() > 0
     assert _same(streamed, batch)
