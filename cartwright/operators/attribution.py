@@ -145,24 +145,23 @@ def marker_segments(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S) -> Da
     key = ["shop_id", "session_id"]
     a = adds.withColumn("_day", F.floor(F.col("t") / 86400))
     in_day = Window.partitionBy(*key, "_day").orderBy("t", "seq")
-    by_day = Window.partitionBy(*key).orderBy("_day")
-    a = a.withColumn("_prev_t", F.lag("t").over(in_day))
-    days = (a.groupBy(*key, "_day").agg(F.max("t").alias("_last_t"))
-            .withColumn("_prev_day_t", F.lag("_last_t").over(by_day))
-            .select(*key, "_day", "_prev_day_t"))
-    a = a.join(days, [*key, "_day"])
-    prev = F.coalesce(F.col("_prev_t"), F.col("_prev_day_t"))
-    a = a.withColumn("_start", prev.isNull() | (F.col("t") - prev > window_s))
-    start_seq = F.when(F.col("_start"), F.col("seq"))
-    a = a.withColumn("_seg_in_day", F.last(start_seq, ignorenulls=True)
+    # Starts found inside a day (the day's first add is decided below), and the latest so far.
+    a = a.withColumn("_in_start", F.when(F.col("t") - F.lag("t").over(in_day) > window_s, F.col("seq")))
+    a = a.withColumn("_run_start", F.last("_in_start", ignorenulls=True)
                      .over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    carry = (a.groupBy(*key, "_day")
-             .agg(F.max_by(start_seq, F.when(F.col("_start"), F.struct("t", "seq"))).alias("_day_seg"))
-             .withColumn("_carry", F.last("_day_seg", ignorenulls=True)
-                         .over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-             .select(*key, "_day", "_carry"))
-    return (a.join(carry, [*key, "_day"])
-            .select(*adds.columns, F.coalesce("_seg_in_day", "_carry").alias("_seg")))
+    order = F.struct("t", "seq")
+    by_day = Window.partitionBy(*key).orderBy("_day")
+    days = a.groupBy(*key, "_day").agg(
+        F.min_by("seq", order).alias("_first_seq"), F.min("t").alias("_first_t"), F.max("t").alias("_last_t"),
+        F.max_by("_in_start", F.when(F.col("_in_start").isNotNull(), order)).alias("_last_in_start"))
+    prev_last = F.lag("_last_t").over(by_day)
+    days = days.withColumn("_first_start", F.when(prev_last.isNull() | (F.col("_first_t") - prev_last > window_s),
+                                                  F.col("_first_seq")))
+    days = days.withColumn("_carry", F.last(F.coalesce("_last_in_start", "_first_start"), ignorenulls=True)
+                           .over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    days = days.select(*key, "_day", F.coalesce("_first_start", "_carry").alias("_day_base"))
+    return (a.join(days, [*key, "_day"])
+            .select(*adds.columns, F.coalesce("_run_start", "_day_base").alias("_seg")))
 
 
 def capped_session_markers(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S,

@@ -8,6 +8,7 @@ import math
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import Hooks, frame
@@ -52,25 +53,28 @@ def test_capped_marker_keeps_first_insertion_order(spark):
     assert [[e.product_id for e in r.marker] for r in rows] == [[1], [1, 2], [1, 2], [2, 3]]
 
 
-def test_segmented_replay_matches_whole_session_replay(spark):
+@pytest.mark.parametrize("window", [WEEK, 100])
+def test_segmented_replay_matches_whole_session_replay(spark, window):
     day = 86_400
     h = Hooks()
     # Session s1: a gap of exactly the window (no cut), gaps just above it (cuts),
     # ties in time, adds spread over many days; s2 interleaves on the same days.
     for pid, ts in [(1, 0), (2, 10), (3, 20), (4, 20 + WEEK), (1, 21 + 2 * WEEK), (2, 21 + 2 * WEEK),
-                    (3, 21 + 2 * WEEK + 3 * day), (5, 21 + 2 * WEEK + 8 * day), (1, 22 + 3 * WEEK + 8 * day),
+                    (3, 21 + 2 * WEEK + 3 * day), (4, 521 + 2 * WEEK + 3 * day), (5, 1021 + 2 * WEEK + 3 * day),
+                    (5, 21 + 2 * WEEK + 8 * day), (1, 22 + 3 * WEEK + 8 * day),
                     (6, 30 + 4 * WEEK + 8 * day), (7, 30 + 4 * WEEK + 8 * day + 1)]:
         h.add(pid, q=f"t{pid}", ts=ts)
         h.add(pid + 10, q="other", ts=ts + 5, session="s2")
     adds = attr.search_cart_adds(h.df(spark))
-    segments = attr.marker_segments(adds).filter(F.col("session_id") == "s1")
-    assert segments.select("_seg").distinct().count() == 4
+    segments = attr.marker_segments(adds, window).filter(F.col("session_id") == "s1")
+    # A one-week window cuts s1 three times across days; 100 s also cuts inside days.
+    assert segments.select("_seg").distinct().count() == (4 if window == WEEK else 9)
 
     got = {r.seq: [(e.product_id, e.q, e.t) for e in r.marker]
-           for r in attr.capped_session_markers(adds, cap=2).collect()}
+           for r in attr.capped_session_markers(adds, window, cap=2).collect()}
     want, markers = {}, {}
     for r in sorted(adds.collect(), key=lambda r: (r.session_id, r.t, r.seq)):
-        m = attr.apply_add(markers.get(r.session_id, []), r.product_id, r.q, r.t, WEEK, 2)
+        m = attr.apply_add(markers.get(r.session_id, []), r.product_id, r.q, r.t, window, 2)
         markers[r.session_id] = m
         want[r.seq] = [tuple(e) for e in m]
     assert got == want
