@@ -7,8 +7,10 @@ bucket; a bucket that is too large is split by the next level's shingles.
 Small buckets are compared by brute force, and independent runs repeat until
 a similar pair meets in one with the wanted recall.
 
-A pair that meets in several buckets counts in the first only, so links are
-counted without listing pairs.  Equal sets take part once.
+Sizes and short sketches tell which sets of a bucket may be similar; only
+those are compared in full.  A pair that meets in several buckets counts in
+the first only, so links are counted without listing pairs.  Equal sets take
+part once.
 """
 
 from __future__ import annotations
@@ -48,25 +50,44 @@ def _factors(how: Join) -> np.ndarray:
 
 
 def sampled_sets(texts: pa.Array, how: Join) -> pa.StructArray:
-    """Each text's shingle set, its digest, and the shingles sampled per run and level."""
-    nodes, sets, sizes, picks, counts = [], [], [], [], []
+    """Digest, size and sketch of each text's shingle set, and the shingles sampled per run and level.
+
+    The sketch has one byte of the smallest shingle hash per function; two
+    sets agree in about as many bytes as their similarity says.
+    """
+    nodes, sizes, sketches, picks, counts = [], [], [], [], []
     factors = _factors(how)
     for _, some in text_slices(texts):
         shingles, first = words_of(some).shingles(how.words)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
             own = np.unique(shingles[a:b])
-            below = np.uint64(min(2**64 - 1, int(2**64 / (how.similarity * max(1, len(own))))))
-            run, at = np.nonzero(own[None, :] * factors[:, None] < below)
+            sizes.append(len(own))
             nodes.append(int(mix(np.array([np.bitwise_xor.reduce(mix(own)) + np.uint64(len(own))], np.uint64)).view(np.int64)[0]))
-            sets.append(np.unique((own >> np.uint64(32)).astype(np.uint32)).tobytes())
+            if not len(own):
+                sketches.append(b"")
+                counts.append(np.zeros(len(factors), np.int64))
+                continue
+            below = np.uint64(min(2**64 - 1, int(2**64 / (how.similarity * len(own)))))
+            hashes = own[None, :] * factors[:, None]
+            run, at = np.nonzero(hashes < below)
+            sketches.append(mix(hashes.min(axis=1)).astype(np.uint8).tobytes())
             counts.append(np.bincount(run, minlength=len(factors)))
             picks.append(own[at].view(np.int64))
-            sizes.append(len(own))
     ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1)
     inner = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(picks) if picks else [], pa.int64()))
     outer = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1) * len(factors), pa.int32()), inner)
-    return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), outer],
-                                      ["node", "size", "set", "picks"])
+    return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), outer],
+                                      ["node", "size", "sketch", "picks"])
+
+
+def shingle_sets(texts: pa.Array, how: Join) -> pa.Array:
+    """Each text's distinct shingles, as 32-bit hashes in ascending order."""
+    out = []
+    for _, some in text_slices(texts):
+        shingles, first = words_of(some).shingles(how.words)
+        short = (shingles >> np.uint64(32)).astype(np.uint32)
+        out += [np.unique(short[a:b]).tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+    return pa.array(out, pa.binary())
 
 
 def buckets(nodes: DataFrame, how: Join) -> DataFrame:
@@ -76,19 +97,19 @@ def buckets(nodes: DataFrame, how: Join) -> DataFrame:
     are dealt into parts, and every two parts meet in a bucket.  Of buckets
     with the same nodes one is kept.
     """
-    runs = F.array(*[F.lit(r) for r in range(how.runs)])
-    level = nodes.select("node", F.explode(runs).alias("run"), "picks").select(
-        "node", "run", F.slice("picks", F.col("run") * how.levels + 1, how.levels).alias("picks"))
-    level = level.select("node", "picks", F.explode(F.get("picks", F.lit(0))).alias("pick"), "run")
-    open_paths = materialize(level.select("node", "picks", F.xxhash64("run", "pick").alias("path")))
-    done = []
+    def sampled(rows: DataFrame, depth: int, *path: str) -> DataFrame:
+        """Extend each path by the shingles that its node samples at this level."""
+        pick = F.explode(F.get("picks", F.col("run") * how.levels + depth)).alias("pick")
+        return materialize(rows.select("node", "run", *path, pick).select("node", "run", F.xxhash64(*(path or ["run"]), "pick").alias("path")))
+
+    runs = F.explode(F.array(*[F.lit(r) for r in range(how.runs)])).alias("run")
+    open_paths, done = sampled(nodes.select("node", "picks", runs), 0), []
     for depth in range(1, how.levels + 1):
         sizes = materialize(open_paths.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
         done.append(open_paths.join(sizes.where(F.col("n") <= how.bucket), "path").select("path", "node"))
         large = open_paths.join(sizes.where(F.col("n") > how.bucket), "path")
         if depth < how.levels:
-            open_paths = materialize(large.select("node", "picks", "path", F.explode(F.get("picks", F.lit(depth))).alias("pick"))
-                                     .select("node", "picks", F.xxhash64("path", "pick").alias("path")))
+            open_paths = sampled(large.join(nodes.select("node", "picks"), "node"), depth, "path")
     parts = F.ceil(F.col("n") * 2 / how.bucket).cast("int")
     tiled = large.select("path", "node", parts.alias("parts"), F.pmod(F.xxhash64("node", "path"), parts).cast("int").alias("part"))
     tiled = tiled.select("path", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
@@ -98,40 +119,58 @@ def buckets(nodes: DataFrame, how: Join) -> DataFrame:
         placed = placed.unionByName(more)
     placed = materialize(placed)
     same = placed.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-    return placed.join(same.groupBy("n", "nodes").agg(F.min("path").alias("path")).select("path"), "path")
+    return placed.join(materialize(same.groupBy("n", "nodes").agg(F.min("path").alias("path")).select("path")), "path")
+
+
+def _first_meeting(group: dict, pairs: np.ndarray) -> np.ndarray:
+    """Leave out pairs that an earlier bucket holds too."""
+    np.fill_diagonal(pairs, False)
+    if pairs.any():
+        earlier: dict[int, list[int]] = {}
+        for i, paths in enumerate(group["paths"]):
+            for path in paths:
+                if path < group["path"]:
+                    earlier.setdefault(path, []).append(i)
+        for members in earlier.values():
+            if len(members) > 1:
+                pairs[np.ix_(members, members)] = False
+    return pairs
+
+
+def _promising(group: dict, how: Join) -> list[tuple[int, int]]:
+    """(path, node) of the sets that may be similar to another one, by size and sketch.
+
+    A similar pair agrees in fewer bytes than asked for once in a billion times.
+    """
+    sketch = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group["node"]), -1)
+    size, n = np.array(group["size"], np.float64), sketch.shape[1]
+    least = n * how.similarity - 6 * math.sqrt(n * how.similarity * (1 - how.similarity))
+    agree = np.zeros((len(size), len(size)), np.uint8)
+    for byte in sketch.T:
+        agree += byte[:, None] == byte[None, :]
+    near = (agree >= least) & (np.minimum.outer(size, size) >= how.similarity * np.maximum.outer(size, size) - 1e-9)
+    some = np.flatnonzero(_first_meeting(group, near).any(axis=1))
+    return [(group["path"], group["node"][i]) for i in some.tolist()]
 
 
 def _linked(group: dict, how: Join) -> np.ndarray:
-    """Which sets of a bucket are similar, without pairs that an earlier bucket holds too."""
-    sets, n = group["set"], len(group["set"])
+    """Which sets of a bucket are similar, by counting the shingles that they share."""
+    sets, n = [np.frombuffer(s, np.uint32) for s in group["set"]], len(group["set"])
     sizes = np.array([len(s) for s in sets], np.float32)
     shingle, at = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(n), sizes.astype(np.int64))
     often = np.bincount(at, minlength=len(shingle)) > 1
-    column = np.cumsum(often) - 1
     keep = often[at]
-    owner, at = owner[keep], column[at[keep]]
-    both = np.zeros((n, n), np.float32)
+    owner, at = owner[keep], (np.cumsum(often) - 1)[at[keep]]
     order = np.argsort(at, kind="stable")
     owner, at = owner[order], at[order]
-    wide = max(64, 4_000_000 // n)
-    for low in range(0, int(at[-1]) + 1 if len(at) else 0, wide):
+    both, columns, wide = np.zeros((n, n), np.float32), int(often.sum()), max(64, 4_000_000 // n)
+    for low in range(0, columns, wide):
         a, b = np.searchsorted(at, [low, low + wide])
-        block = np.zeros((n, min(wide, int(at[-1]) + 1 - low)), np.float32)
+        block = np.zeros((n, min(wide, columns - low)), np.float32)
         block[owner[a:b], at[a:b] - low] = 1
         both += block @ block.T
-    similar = both >= how.similarity * (sizes[:, None] + sizes[None, :] - both) - 1e-3
-    np.fill_diagonal(similar, False)
-    if similar.any():
-        earlier: dict[int, list[int]] = {}
-        for i, paths in enumerate(group["paths"]):
-            for path in paths:
-                if path < group["path"]:
-                    earlier.setdefault(path, []).append(i)
-        for members in earlier.values():
-            if len(members) > 1:
-                similar[np.ix_(members, members)] = False
-    return similar
+    return _first_meeting(group, both >= how.similarity * (sizes[:, None] + sizes[None, :] - both) - 1e-3)
 
 
 def _compared(group: dict, how: Join) -> list[tuple[int, int, int, int]]:
@@ -151,25 +190,28 @@ def _compared(group: dict, how: Join) -> list[tuple[int, int, int, int]]:
     return list(zip(nodes.tolist(), root.tolist(), (similar @ weights).tolist(), similar.sum(axis=1).tolist()))
 
 
-def compare(batches: Iterator[pa.RecordBatch], how: Join) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each bucket; the rows of a bucket follow each other."""
+def per_bucket(batches: Iterator[pa.RecordBatch], work, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Apply ``work`` to each bucket of two or more nodes; the rows come sorted by path and node."""
     def result(rows):
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * 4], ["node", "root", "documents", "sets"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * len(names)], names)
 
-    group: dict = {"path": None}
+    group: dict = {"path": None, "node": []}
     for batch in batches:
-        rows = []
-        for row in zip(*[batch.column(c).to_pylist() for c in ("path", "node", "documents", "paths", "set")]):
-            if row[0] != group["path"]:
-                if group["path"] is not None and len(group["node"]) > 1:
-                    rows += _compared(group, how)
-                group = {"path": row[0], "node": [], "documents": [], "paths": [], "set": []}
-            for name, value in zip(("node", "documents", "paths"), row[1:4]):
-                group[name].append(value)
-            group["set"].append(np.frombuffer(row[4], np.uint32))
+        rows, columns = [], batch.schema.names
+        for row in zip(*[column.to_pylist() for column in batch.columns]):
+            row = dict(zip(columns, row))
+            if row["path"] != group["path"]:
+                if len(group["node"]) > 1:
+                    rows += work(group)
+                group = {name: [] for name in columns} | {"path": row["path"]}
+            elif row["node"] == group["node"][-1]:
+                continue
+            for name in columns:
+                if name != "path":
+                    group[name].append(row[name])
         yield result(rows)
-    if group["path"] is not None and len(group["node"]) > 1:
-        yield result(_compared(group, how))
+    if len(group["node"]) > 1:
+        yield result(work(group))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -209,18 +251,29 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", how: Jo
     fewer words is a single shingle; texts without words, null ones too, are
     equal.  Rows with null or repeated ids are documents like others.
     """
-    sampled = F.arrow_udf(lambda t: sampled_sets(t, how), "struct<node:bigint,size:bigint,set:binary,picks:array<array<bigint>>>")
-    rows = materialize(docs.select(F.col(id).alias("id"), sampled(F.col(text)).alias("s")).select("id", "s.*")
-                       .withColumn("row", F.monotonically_increasing_id()))
-    nodes = materialize(rows.groupBy("node").agg(F.min("row").alias("row"), F.min("id").alias("first"), F.count("*").alias("documents")))
-    firsts = rows.where("size > 0").join(nodes.select("row"), "row")
+    sampled = F.arrow_udf(lambda t: sampled_sets(t, how), "struct<node:bigint,size:bigint,sketch:binary,picks:array<array<bigint>>>")
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("key"))
+    rows = materialize(texts.select("id", "key", sampled("text").alias("s")).select("id", "key", "s.*"))
+    nodes = materialize(rows.groupBy("node").agg(F.min("key").alias("key"), F.min("id").alias("first"), F.count("*").alias("documents")))
+    firsts = materialize(rows.where("size > 0").join(nodes.select("node", "key"), ["node", "key"]).select("node", "size", "sketch", "picks"))
     placed = materialize(buckets(firsts.select("node", "picks"), how))
-    paths = placed.groupBy("node").agg(F.collect_set("path").alias("paths")).join(nodes, "node").select("row", "documents", "paths")
-    members = rows.select("row", "node", "set").join(paths, "row")
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = materialize(members.select(F.explode("paths").alias("path"), "node", "documents", "paths", "set")
-                           .repartition(spread, "path").sortWithinPartitions("path")
-                           .mapInArrow(lambda b: compare(b, how), "node long, root long, documents long, sets long"))
+    paths = materialize(placed.groupBy("node").agg(F.collect_set("path").alias("paths")))
+
+    def each_bucket(members: DataFrame, work, schema: str) -> DataFrame:
+        spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        names = [column.split()[0] for column in schema.split(", ")]
+        return materialize(members.repartition(spread, "path").sortWithinPartitions("path", "node")
+                           .mapInArrow(lambda batches: per_bucket(batches, lambda group: work(group, how), names), schema))
+
+    sketched = firsts.select("node", "size", "sketch").join(paths, "node")
+    promising = each_bucket(sketched.select(F.explode("paths").alias("path"), "*"), _promising, "path long, node long")
+    wanted = promising.groupBy("node").agg(F.collect_set("path").alias("compared"))
+    wanted = materialize(wanted.join(paths, "node").join(nodes.select("node", "key", "documents"), "node"))
+    # Promising texts grow with the corpus, so they are merged by key at any size rather than broadcast.
+    sets = F.arrow_udf(lambda t: shingle_sets(t, how), "binary")
+    members = texts.select("key", "text").join(wanted.hint("merge"), "key").select("compared", "node", "documents", "paths", sets("text").alias("set"))
+    compared = each_bucket(members.select(F.explode("compared").alias("path"), "node", "documents", "paths", "set"), _compared,
+                           "node long, root long, documents long, sets long")
     links = compared.groupBy("node").agg(F.sum("documents").alias("linked"), F.sum("sets").alias("n_texts"))
     grouped = nodes.join(components(compared.select("node", "root")), "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = grouped.groupBy("root").agg(F.min("first").alias("class_id"))
