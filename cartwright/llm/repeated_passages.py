@@ -119,12 +119,12 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", h
 
     firsts = copies.select("digest", F.col("first").alias("order"))
     suffix = rows.join(firsts, ["digest", "order"]).select("digest", "order", F.inline("suffixes"))
-    shared = suffix.groupBy("head").count().where("count > 1").select("head")
+    shared = materialize(suffix.groupBy("head").count().where("count > 1").select("head"))
     places = materialize(suffix.join(shared, "head").groupBy("digest", "order").agg(F.collect_set("at").alias("places")))
 
     passages = F.arrow_udf(lambda t, p: around(t, p, how), "array<struct<start:int,hash:bigint,again:boolean>>")
     windows = materialize(keyed.join(places, ["digest", "order"]).select("id", "order", F.inline(passages("text", "places"))))
-    twice = windows.groupBy("hash").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
+    twice = materialize(windows.groupBy("hash").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1"))
     marked = windows.join(twice, "hash").select("id", "order", "start", (F.col("again") | (F.col("order") > F.col("first"))).alias("duplicate"))
 
     by_place = W.partitionBy("order", "duplicate").orderBy("start")
