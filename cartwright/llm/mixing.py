@@ -86,15 +86,16 @@ def with_mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: st
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id), F.col(text)), 1)
     sized = docs.withColumns({"_key": key, "size": word_count(F.col(text))})
     rows = materialize(sized.select(F.col(source).alias("source"), F.col("_key").alias("key"), "size"))
-    ends = cuts(rows, **how).withColumnRenamed("source", "_source")
-    inside = F.when(F.col("_key") < F.col("cut"), F.col("size")).when(
-        F.col("_key") == F.col("cut"), F.floor(F.col("size") * F.col("part") / F.col("of"))).otherwise(F.lit(0))
-    again = (F.col("_key") < F.col("cut")) | (F.col("_key") == F.col("cut")) & (F.col("part") > 0)
+    ends = cuts(rows, **how)
+    ends = ends.select(*[F.col(c).alias(c if c in ("source_size", "target") else f"_{c}") for c in ends.columns])
+    first, last = F.col("_key") < F.col("_cut"), F.col("_key") == F.col("_cut")
+    inside = F.when(first, F.col("size")).when(last, F.floor(F.col("size") * F.col("_part") / F.col("_of"))).otherwise(F.lit(0))
+    again = F.coalesce(first | last & (F.col("_part") > 0), F.lit(False))
     return (sized.drop("source_size", "target", "taken", "copies")
             .join(ends, F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("taken", (F.col("epochs") * F.col("size") + inside).cast("long"))
-            .withColumn("copies", (F.col("epochs") + F.coalesce(again, F.lit(False)).cast("int")).cast("int"))
-            .drop("_source", "_key", "epochs", "cut", "part", "of"))
+            .withColumn("taken", (F.col("_epochs") * F.col("size") + inside).cast("long"))
+            .withColumn("copies", (F.col("_epochs") + again.cast("int")).cast("int"))
+            .drop("_source", "_key", "_epochs", "_cut", "_part", "_of"))
 
 
 def mixed(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **how) -> DataFrame:

@@ -46,15 +46,16 @@ def best_cuts(read_ranges, total: int, shards: int, detail: int = DETAIL) -> lis
     """The cuts of the smallest feasible capacity.
 
     ``read_ranges(windows, step)`` returns (lowest, highest, count) of the
-    groups' end positions in every range of ``step`` within the windows.
+    groups' end positions in every range of ``step`` within the windows; the
+    steps shrink until single groups are told apart.
     ``low`` is always infeasible, ``high`` always feasible: capacities are
     checked once as if hidden ends never helped and once as if they always did.
     """
     if total == 0:
         return []
-    windows, low, high = [(0, total)], (total - 1) // shards, total
+    windows, low, high, step = [(0, total)], (total - 1) // shards, total, 4 * total
     while True:
-        step = max(1, -(-sum(b - a + 1 for a, b in windows) // detail))
+        step = max(1, min(step // 4, -(-sum(b - a + 1 for a, b in windows) // detail)))
         known, hidden = [0], [False]
         for lowest, highest, count in sorted(read_ranges(windows, step)):
             known.append(lowest)
