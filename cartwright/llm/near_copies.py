@@ -30,13 +30,14 @@ from cartwright.llm.words import mix, text_slices, words_of
 
 @dataclass(frozen=True)
 class Join:
-    """``bucket`` is the largest number of sets compared with each other at once."""
+    """Buckets of more than ``bucket`` sets are split; what no level splits is compared in tiles of ``tile`` sets."""
 
     words: int = 5
     similarity: float = 0.8
     recall: float = 0.99999
     levels: int = 3
     bucket: int = 400
+    tile: int = 1000
 
     @property
     def runs(self) -> int:
@@ -91,7 +92,7 @@ def shingle_sets(texts: pa.Array, how: Join) -> pa.Array:
 
 
 def buckets(nodes: DataFrame, how: Join) -> DataFrame:
-    """Place every ``node`` in buckets of at most ``how.bucket`` nodes.
+    """Place every ``node`` in buckets that are small enough to compare.
 
     A bucket that is still too large after the last level is tiled: its nodes
     are dealt into parts, and every two parts meet in a bucket.  Of buckets
@@ -110,7 +111,7 @@ def buckets(nodes: DataFrame, how: Join) -> DataFrame:
         large = open_paths.join(sizes.where(F.col("n") > how.bucket), "path")
         if depth < how.levels:
             open_paths = sampled(large.join(nodes.select("node", "picks"), "node"), depth, "path")
-    parts = F.ceil(F.col("n") * 2 / how.bucket).cast("int")
+    parts = F.ceil(F.col("n") * 2 / how.tile).cast("int")
     tiled = large.select("path", "node", parts.alias("parts"), F.pmod(F.xxhash64("node", "path"), parts).cast("int").alias("part"))
     tiled = tiled.select("path", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     done.append(tiled.select(F.xxhash64("path", F.least("part", "other"), F.greatest("part", "other")).alias("path"), "node"))
@@ -143,12 +144,12 @@ def _promising(group: dict, how: Join) -> list[tuple[int, int]]:
     A similar pair agrees in fewer bytes than asked for once in a billion times.
     """
     sketch = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group["node"]), -1)
-    size, n = np.array(group["size"], np.float64), sketch.shape[1]
+    size, n = np.array(group["size"], np.float32), sketch.shape[1]
     least = n * how.similarity - 6 * math.sqrt(n * how.similarity * (1 - how.similarity))
     agree = np.zeros((len(size), len(size)), np.uint8)
     for byte in sketch.T:
         agree += byte[:, None] == byte[None, :]
-    near = (agree >= least) & (np.minimum.outer(size, size) >= how.similarity * np.maximum.outer(size, size) - 1e-9)
+    near = (agree >= least) & (np.minimum.outer(size, size) >= how.similarity * np.maximum.outer(size, size) - 1e-2)
     some = np.flatnonzero(_first_meeting(group, near).any(axis=1))
     return [(group["path"], group["node"][i]) for i in some.tolist()]
 
@@ -196,7 +197,7 @@ def per_bucket(batches: Iterator[pa.RecordBatch], work, names: list[str]) -> Ite
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * len(names)], names)
 
     group: dict = {"path": None, "node": []}
-    for batch in batches:
+    for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
         rows, columns = [], batch.schema.names
         for row in zip(*[column.to_pylist() for column in batch.columns]):
             row = dict(zip(columns, row))

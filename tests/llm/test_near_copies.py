@@ -47,7 +47,7 @@ def rows():
 @pytest.mark.parametrize("bucket", [400, 8])
 def test_groups_and_links_equal_all_pairs(spark, rows, bucket):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = near_copies(docs, how=Join(bucket=bucket)).collect()
+    found = near_copies(docs, how=Join(bucket=bucket, tile=3 * bucket)).collect()
     assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found) == expected(rows)
 
 
