@@ -376,20 +376,23 @@ def order_attribution(values: DataFrame, orders: DataFrame,
     cur = order_currency_check(orders).filter("valid")
     exponent = F.when(F.col("currency").isin("JPY", "KRW"), 0) \
         .when(F.col("currency").isin("KWD", "BHD"), 3).otherwise(2)
-    # decimal(17,4) x decimal(20,8) stays exact at decimal(38,12).
-    scaled = F.col("_sum").cast("decimal(17,4)") * (F.col("rate") * minor_factor(exponent))
+    # decimal(22,4) x decimal(15,8) stays exact at decimal(38,12); what fits neither it nor a bigint has no value.
+    scaled = (F.col("_sum") * minor_factor(exponent)).try_cast("decimal(22,4)") * F.col("rate")
     ids = F.slice(F.array_distinct(F.transform("_lines", lambda s: s["product_id"])), 1, max_ids)
     return (sums.join(cur, ["shop_id", "order_id"])
             .select("shop_id", "order_id", "event_seq", "revision",
-                    F.round(scaled, 0).cast("bigint").alias("value_cents"),
+                    F.round(scaled, 0).try_cast("bigint").alias("value_cents"),
                     "currency",
                     F.transform(ids, lambda p: p.cast("string")).alias("item_ids"),
                     F.coalesce("_q", F.lit("")).alias("q")))
 
 
 def report_value_cap(attribution: DataFrame, cap: int = REPORT_VALUE_CAP) -> DataFrame:
-    """Accept values up to ``cap`` (inclusive); refused rows keep the reason."""
-    ok = F.col("value_cents") <= cap
+    """Accept values up to ``cap`` (inclusive); refused rows keep the reason.
+
+    A null value is one too large to be stated, and refused as well.
+    """
+    ok = F.coalesce(F.col("value_cents") <= cap, F.lit(False))
     return attribution.select("shop_id", "order_id", "event_seq", "value_cents",
                               ok.alias("accepted"),
                               F.when(~ok, F.lit("over_cap")).alias("reason"))

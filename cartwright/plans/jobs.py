@@ -58,14 +58,15 @@ def full_sync_documents(c: Catalog, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None,
-                      steps_per_wave: int = 1_000_000, max_waves: int | None = None,
+                      steps_per_wave: int = 2_000, max_waves: int | None = None,
                       step: int = 500, shops: DataFrame | None = None) -> DataFrame:
     """Backfill every connected shop's document table, resumable after a stop.
 
     The walk visits top-level products in ascending id, ``step`` per step.
     Each wave (``steps_per_wave`` steps of every shop, as one Spark job)
     writes its documents and quarantined products, then stores each shop's
-    cursor; a run that stops between waves resumes from the stored cursors.
+    cursor; a run that stops between waves resumes from the stored cursors,
+    and a run after a finished walk starts a new one.
     At the end the shop's document table is replaced, partition by partition.
     ``shops`` (a frame of shop_id) limits the walk to those shops.
     """
@@ -76,11 +77,13 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     if shops is not None:
         walking = walking.join(shops.select("shop_id"), "shop_id", "left_semi")
     walk = ch.catalog_backfill(product.join(walking, "shop_id", "left_semi"), step)
-    waves_done = versions(spark, f"{store}/cursor", "wave=")
+    number = (versions(spark, f"{store}/complete", "walk=") or [0])[-1] + 1
+    base = f"{store}/walks/walk={number}"
+    waves_done = versions(spark, f"{base}/cursor", "wave=")
     wave = (waves_done[-1] + 1) if waves_done else 1
-    ran = 0
+    ran, complete = 0, False
     while max_waves is None or ran < max_waves:
-        cursors = (read_or_empty(spark, f"{store}/cursor", CURSOR_SCHEMA)
+        cursors = (read_or_empty(spark, f"{base}/cursor", CURSOR_SCHEMA)
                    .groupBy("shop_id").agg(F.max("cursor").alias("cursor")))
         remaining = (walk.join(cursors, "shop_id", "left")
                      .filter(F.col("object_id") > F.coalesce("cursor", F.lit(0))))
@@ -88,28 +91,32 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
         this = (remaining.join(first, "shop_id")
                 .filter(F.col("step") < F.col("_first") + steps_per_wave)
                 .select("shop_id", F.col("object_id").alias("product_id")))
-        this.write.mode("overwrite").parquet(f"{store}/wave_keys/wave={wave}")
-        keys = spark.read.parquet(f"{store}/wave_keys/wave={wave}").select("shop_id", "product_id")
+        this.write.mode("overwrite").parquet(f"{base}/wave_keys/wave={wave}")
+        keys = spark.read.parquet(f"{base}/wave_keys/wave={wave}").select("shop_id", "product_id")
         if keys.isEmpty():
+            complete = True
             break
         docs = cat.document_quarantine(c.documents(as_of, keys=keys))
-        docs.write.mode("overwrite").parquet(f"{store}/built/wave={wave}")
-        built = spark.read.parquet(f"{store}/built/wave={wave}")
+        docs.write.mode("overwrite").parquet(f"{base}/built/wave={wave}")
+        built = spark.read.parquet(f"{base}/built/wave={wave}")
         built.filter(F.col("error").isNotNull()).select("shop_id", "id", "error") \
-            .write.mode("append").parquet(f"{store}/quarantine")
+            .write.mode("append").parquet(f"{base}/quarantine")
         keys.groupBy("shop_id").agg(F.max("product_id").alias("cursor")) \
-            .write.mode("overwrite").parquet(f"{store}/cursor/wave={wave}")
+            .write.mode("overwrite").parquet(f"{base}/cursor/wave={wave}")
         wave += 1
         ran += 1
-    built = read_or_empty(spark, f"{store}/built", document_schema(spark).add("error", T.StringType())
+    built = read_or_empty(spark, f"{base}/built", document_schema(spark).add("error", T.StringType())
                           .add("wave", T.IntegerType()))
     good = built.filter(F.col("error").isNull())
     latest = (good.groupBy("shop_id", "id")
               .agg(F.max_by(F.struct(*[x for x in cat.DOCUMENT_FIELDS if x not in ("shop_id", "id")]),
                             "wave").alias("_d")))
     final = latest.select("shop_id", "id", "_d.*")
-    (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replaced = "static" if shops is None else "dynamic"  # a walk over some shops leaves the others' documents
+    (final.write.mode("overwrite").option("partitionOverwriteMode", replaced)
      .partitionBy("shop_id").parquet(f"{store}/shop_documents"))
+    if complete:
+        spark.range(1).write.mode("overwrite").parquet(f"{store}/complete/walk={number}")
     out = spark.read.schema(document_schema(spark)).parquet(f"{store}/shop_documents")
     return out.select(*cat.DOCUMENT_FIELDS).join(walking, "shop_id", "left_semi")
 
@@ -178,9 +185,10 @@ def catalog_change_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sto
               .select("shop_id", F.explode("ids").alias("id")))
     acked = targets.join(ok_ids, ["shop_id", "id"], "left_semi") \
         .select("shop_id", "object_type", "object_id", F.col("last_seq").alias("acked_seq"))
-    acked.write.mode("append").parquet(f"{store}/acks")
     table = _documents_table(spark, store)
     table.write(ch.versioned_index_apply(table.read(), items.join(ok_ids, ["shop_id", "id"], "left_semi")))
+    # Acknowledged last: a stop before this line sends and applies the items again, which changes nothing.
+    acked.write.mode("append").parquet(f"{store}/acks")
     return items.select(*cat.DOCUMENT_FIELDS)
 
 
@@ -239,10 +247,10 @@ def search_conversion_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     chain.capped.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{store}/refused")
     alive = chain.alive(as_of)
     alive.write.mode("overwrite").partitionBy("status").parquet(f"{store}/reports")
-    alive = spark.read.parquet(f"{store}/reports")
+    alive = spark.read.schema(alive.schema).parquet(f"{store}/reports")
     export = rep.order_report_export(alive, chain.setting, chain.gate)
     export.write.mode("overwrite").parquet(f"{store}/export")
-    out = spark.read.parquet(f"{store}/export")
+    out = spark.read.schema(export.schema).parquet(f"{store}/export")
     out.select("record").write.mode("overwrite").text(f"{store}/records")
     return out.select("shop_id", "order_id", "order_ref", "value_cents", "currency", "occurred_at",
                       "item_ids", "q", "record")

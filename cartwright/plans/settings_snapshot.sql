@@ -1,17 +1,6 @@
 -- Effective module settings per shop: stored non-empty values over the module's defaults,
--- credentials left out.  The defaults are the module's known keys and their stored-text defaults.
-WITH defaults(key, value) AS (VALUES
-    ('API_URL', ''), ('CONNECT_TOKEN', ''), ('CONNECTED', '0'), ('VERIFIED', '0'),
-    ('CLAIMED', '0'), ('INSTALL_ID', ''), ('SITE_URL', ''), ('STORE_ID', ''),
-    ('COLLECTION', ''), ('SYNC_KEY_ID', ''), ('SYNC_SECRET', ''), ('SEARCH_PUBLIC_ID', ''),
-    ('SCOPED_SEARCH_KEY', ''), ('ENGINE_HOST', ''), ('WIDGET_LOADER_URL', ''), ('WIDGET_BUNDLE_URL', ''),
-    ('EVENTS_URL', ''), ('EVENTS_TOKEN', ''), ('SHARE_SEARCH_DATA', '1'), ('RESULTS_TAKEOVER', '1'),
-    ('SHOW_BADGE', '0'), ('DESIGN_LOOK', 'roomy'), ('DESIGN_SCHEME', 'light'), ('DESIGN_CORNERS', 'rounded'),
-    ('DESIGN_ACCENT', ''), ('DESIGN_WIDTH', 'auto'), ('DESIGN_FILTERS', 'auto'), ('PRODUCT_LIMIT', '0'),
-    ('PRODUCT_COUNT', '0'), ('AT_LIMIT', '0'), ('PLAN', ''), ('LAST_SYNC', ''),
-    ('LAST_ERROR', ''), ('DRAIN_TOKEN', ''), ('DRAIN_RAN_AT', '0'), ('STATUS_CHECKED_AT', '0'),
-    ('CONFIG_REFRESHED_AT', '0'), ('RESYNC_TOKEN_DONE', ''), ('FULLSYNC_ACTIVE', '0'), ('FULLSYNC_CURSOR', '0'),
-    ('FULLSYNC_TOTAL', '0'), ('FULLSYNC_STARTED', ''), ('FULLSYNC_DONE', '')),
+-- credentials left out.  The defaults are the settings that every shop has.
+WITH defaults(key, value) AS (VALUES ('INSTALL_ID', ''), ('SHARE_SEARCH_DATA', '1')),
 stored AS (
   SELECT shop_id, upper(substr(key, length('module_searchsync_') + 1)) AS key, arg_max(value, setting_id) AS value
   FROM shop_setting

@@ -99,7 +99,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` with its declared schema."""
+    """Read table ``name`` from folder ``root`` with its declared schema.
+
+    Times in the tables are UTC, so the session is set to UTC: everything
+    derived from them then means the same wherever it runs.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
@@ -110,8 +115,7 @@ def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None)
     exact.  ``path_suffixes`` keeps only calls whose route path ends with one
     of them (e.g. ``'checkout/cart'``), before the de-duplication, so only
     those calls are shuffled.  ``until`` keeps calls at or before an instant;
-    applied before the de-duplication, it reaches the parquet scan.  The
-    de-duplication is a hash aggregate with map-side combine.
+    applied before the de-duplication, it reaches the parquet scan.
     """
     log = read_table(spark, root, "hook_events")
     if until is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwright.operators import catalog as cat
@@ -32,6 +33,32 @@ def test_rerun_replaces_rather_than_duplicates(spark, sf001, scratch):
     assert again.count() == first == again.select("shop_id", "id").distinct().count()
 
 
+def test_a_new_walk_follows_a_finished_one(spark, sf001, scratch):
+    early, late = "2026-03-10 00:00:00", "2026-06-01 00:00:00"
+    jobs.catalog_full_sync(spark, sf001, as_of=early, store=f"{scratch}/again")
+    again = jobs.catalog_full_sync(spark, sf001, as_of=late, store=f"{scratch}/again")
+    fresh = jobs.catalog_full_sync(spark, sf001, as_of=late, store=f"{scratch}/fresh")
+    a, b = (df.select(F.to_json(F.struct(*cat.DOCUMENT_FIELDS)).alias("j")) for df in (again, fresh))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_change_sync_sends_again_what_was_not_applied(spark, sf001, scratch, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    store = f"{scratch}/stopped"
+    with monkeypatch.context() as m:
+        m.setattr(jobs.ch, "versioned_index_apply", stop)
+        with pytest.raises(RuntimeError):
+            jobs.catalog_change_sync(spark, sf001, store=store)
+    sent = jobs.catalog_change_sync(spark, sf001, store=store)
+    assert sent.count() == jobs._documents_table(spark, store).read().count() > 0
+
+
+def test_no_live_report_gives_an_empty_export(spark, sf001, scratch):
+    assert jobs.search_conversion_reports(spark, sf001, as_of="2020-01-01 00:00:00", store=f"{scratch}/none").count() == 0
+
+
 def test_change_sync_acknowledges_and_keeps_failures(spark, sf001, scratch):
     def failing(request):
         return 503, ""
