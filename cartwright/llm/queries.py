@@ -53,8 +53,8 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """Verdict of the url rules on every page."""
-    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
-    return url_filters.with_verdict(table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+    rules = F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES]))
+    return url_filters.with_verdict(table(spark, root, "pages").select("page_id", "url"), spark.range(1).select(rules)).drop("url")
 
 
 def find_leaks(spark: SparkSession, root: str) -> DataFrame:
