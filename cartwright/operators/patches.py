@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.shops import SECRET_KEYS
+
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -94,12 +96,16 @@ def guarded_patch_merge(current: DataFrame, patches: DataFrame, rules=MODULE_RUL
     """Current settings with accepted patch values folded in, last accepted value per key.
 
     ``current`` is (shop_id, key, value).  Returns (shop_id, key, value,
-    patched) where ``patched`` tells whether a posted value replaced the old one.
+    patched, refused, last_refusal): whether a posted value replaced the old
+    one, how many posted values were refused, and why the last one was.
+    Credentials are merged like other keys but left out of the result.
     """
     checked = check_patches(patches, rules)
-    accepted = (checked.filter("accepted").groupBy("shop_id", "key")
-                .agg(F.max_by("value", "seq").alias("_new")))
-    merged = current.select("shop_id", "key", F.col("value").alias("_old")) \
-        .join(accepted, ["shop_id", "key"], "full_outer")
-    return merged.select("shop_id", "key", F.coalesce("_new", "_old").alias("value"),
-                         F.col("_new").isNotNull().alias("patched"))
+    posted = checked.groupBy("shop_id", "key").agg(
+        F.max_by(F.when(F.col("accepted"), F.col("value")), F.when(F.col("accepted"), F.col("seq"))).alias("_new"),
+        F.count_if(~F.col("accepted")).alias("refused"),
+        F.max_by("reason", F.when(~F.col("accepted"), F.col("seq"))).alias("last_refusal"))
+    merged = current.select("shop_id", "key", F.col("value").alias("_old")).join(posted, ["shop_id", "key"], "full_outer")
+    return merged.filter(~F.col("key").isin(*SECRET_KEYS)).select(
+        "shop_id", "key", F.coalesce("_new", "_old").alias("value"), F.col("_new").isNotNull().alias("patched"),
+        F.coalesce("refused", F.lit(0)).alias("refused"), "last_refusal")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwright.config import DEFAULT_AS_OF
+from cartwright.config import DEFAULT_AS_OF, MODULE_CODE, MODULE_PREFIX
 from cartwright.operators import catalog as cat
-from cartwright.operators import shops
+from cartwright.operators import patches, shops
 from cartwright.sources import read_table
 
 
@@ -175,3 +176,13 @@ def sale_window_requeue(spark: SparkSession, root: str,
                         to_as_of=DEFAULT_AS_OF) -> DataFrame:
     c = Catalog(spark, root)
     return cat.sale_window_requeue(c.t("product"), c.t("product_special"), from_as_of, to_as_of)
+
+
+def guarded_patch_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Each shop's stored module settings after all received updates, with what was refused."""
+    stored = shops.latest_values(read_table(spark, root, "shop_setting"), code=MODULE_CODE)
+    current = stored.filter(F.col("key").startswith(MODULE_PREFIX)).select(
+        "shop_id", F.upper(F.expr(f"substring(key, {len(MODULE_PREFIX) + 1})")).alias("key"), "value")
+    posted = read_table(spark, root, "settings_patch").select(
+        "shop_id", F.col("patch_seq").alias("seq"), F.upper("field").alias("key"), "value")
+    return patches.guarded_patch_merge(current, posted)
