@@ -239,26 +239,26 @@ def order_writes(events: DataFrame) -> DataFrame:
 # --- attributed lines ---------------------------------------------------------------
 
 def _anchor_adds(adds: DataFrame, writes: DataFrame) -> DataFrame:
-    """For each write with a session, the last search add before it in (ts, seq).
-
-    The marker a write sees is the one left by that add.  Computed per
-    (session, UTC day): a running ``last`` inside the day, and for writes with
-    no earlier add that day, the last add of the latest earlier day (a window
-    over one row per session and day).  A busy session is thereby spread
-    over its days instead of one task.
+    """For each write with a session, the last search add before it in (t, seq).
+
+    Both sides count in whole seconds, and ``seq`` decides within one.  The
+    marker a write sees is the one left by that add.  Computed per (session,
+    UTC day): a running ``last`` inside the day, and for writes with no earlier
+    add that day, the last add of the latest earlier day (a window over one row
+    per session and day).  A busy session is thereby spread over its days
+    instead of one task.
     """
     key = ["shop_id", "session_id"]
     a = adds.select(*key, F.col("_ts").alias("ts"), "seq", F.lit(True).alias("_is_add"), "t",
                     F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("int").alias("revision"))
     wr = writes.select(*key, "ts", "seq", F.lit(False).alias("_is_add"),
-                       F.lit(None).cast("long").alias("t"), "order_id", "revision")
+                       F.unix_seconds("ts").alias("t"), "order_id", "revision")
     rows = a.unionByName(wr).withColumn("_day", F.to_date("ts"))
     add_key = F.when(F.col("_is_add"), F.struct(F.col("t").alias("t"), F.col("seq").alias("seq")))
-    in_day = (Window.partitionBy(*key, "_day").orderBy("ts", "seq")
+    in_day = (Window.partitionBy(*key, "_day").orderBy("t", "seq")
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_same_day", F.last(add_key, ignorenulls=True).over(in_day))
-    day_last = (rows.groupBy(*key, "_day")
-                .agg(F.max_by(add_key, F.when(F.col("_is_add"), F.struct("ts", "seq"))).alias("_last")))
+    day_last = rows.groupBy(*key, "_day").agg(F.max(add_key).alias("_last"))
     earlier = (Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
     carry = day_last.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)) \
         .select(*key, "_day", "_carry")

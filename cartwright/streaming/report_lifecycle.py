@@ -15,7 +15,8 @@ promotes it; a promoted order is remembered so it never converts twice.
 Event-time timers drop a report's state seven days after its write
 (pending) or confirmation (ready).  Every state change is appended to a
 changelog, and each promotion to the ready-report table, in folders named
-after the batch id.
+after the batch id.  Events that the watermarks have not passed yet are read
+from the saved state (``pending_changes``), so a later run can go on.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartwright.config import REPORT_LIFETIME_S, new_run_dir, ts_lit
+from cartwright.config import DEFAULT_AS_OF, REPORT_LIFETIME_S, new_run_dir, ts_lit
 from cartwright.functions.text import parse_calls
 from cartwright.operators import attribution as attr
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
 from cartwright.sources import SCHEMAS, read_table, table_path
-from cartwright.sources.store import read_or_empty
+from cartwright.sources.store import exists, read_or_empty
 from cartwright.streaming import session_attribution as x2
 from cartwright.streaming.catalog_sync import stream_path
 
@@ -55,36 +56,55 @@ def _iso(us: int) -> str:
     return dt.datetime.fromtimestamp(us // 1_000_000, tz=dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00")
 
 
+def _buffer(pdf: pd.DataFrame, buf: dict) -> None:
+    """Add events to a buffer keyed by ``seq``; a redelivered one is there already."""
+    for r in pdf.itertuples(index=False):
+        items = None if r.item_ids is None else [str(x) for x in r.item_ids]
+        buf.setdefault(int(r.seq), [_us(r.ts), int(r.seq), r.kind, r.action,
+                                    None if pd.isna(r.value_cents) else int(r.value_cents), r.currency, items, r.q])
+
+
+def _apply(st: dict, events: list, life_us: int) -> list:
+    """Apply events to one order's report in (ts, seq) order; returns its state changes."""
+    out = []
+    for ts_us, seq, kind, action, value, cur, items, q in sorted(events, key=lambda e: (e[0], e[1])):
+        if st["done"]:
+            continue  # promoted once: later writes and confirmations change nothing
+        if kind == "rev":
+            st["p"] = ([value, cur, items, q, ts_us] if action == "set" else None)
+            p = st["p"]
+            out.append((ts_us, seq, "pending" if p else "none",
+                        *(p[:4] if p else [None] * 4), p[4] if p else None, None))
+        elif st["p"] is not None and ts_us - st["p"][4] <= life_us:
+            p = st["p"]
+            st["r"], st["p"], st["done"] = p + [ts_us], None, True
+            out.append((ts_us, seq, "ready", *p[:4], p[4], _iso(ts_us)))
+    return out
+
+
+def _changes(key: tuple, out: list) -> pd.DataFrame:
+    df = pd.DataFrame([(*key, *row) for row in out],
+                      columns=["shop_id", "order_id", "event_ts", "event_seq", "status", "value_cents",
+                               "currency", "item_ids", "q", "created_at", "occurred_at"])
+    df["event_ts"] = pd.to_datetime(df["event_ts"], unit="us", utc=True)
+    df["created_at"] = pd.to_datetime(df["created_at"], unit="us", utc=True)
+    return df
+
+
+def _new_state() -> dict:
+    return {"b": [], "p": None, "r": None, "done": False}
+
+
 def _lifecycle(lifetime_s: int):
     life_us = lifetime_s * 1_000_000
 
     def step(key, pdfs, state):
-        shop_id, order_id = key
-        st = json.loads(state.get[0]) if state.exists else {"b": [], "p": None, "r": None, "done": False}
+        st = json.loads(state.get[0]) if state.exists else _new_state()
         wm_us = state.getCurrentWatermarkMs() * 1000
         buf = {e[1]: e for e in st["b"]}
         for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                seq = int(r.seq)
-                if seq in buf:
-                    continue
-                items = None if r.item_ids is None else [str(x) for x in r.item_ids]
-                buf[seq] = [_us(r.ts), seq, r.kind, r.action,
-                            None if pd.isna(r.value_cents) else int(r.value_cents), r.currency, items, r.q]
-        due = sorted((e for e in buf.values() if e[0] < wm_us), key=lambda e: (e[0], e[1]))
-        out = []
-        for ts_us, seq, kind, action, value, cur, items, q in due:
-            if st["done"]:
-                continue  # promoted once: later writes and confirmations change nothing
-            if kind == "rev":
-                st["p"] = ([value, cur, items, q, ts_us] if action == "set" else None)
-                p = st["p"]
-                out.append((shop_id, order_id, ts_us, seq, "pending" if p else "none",
-                            *(p[:4] if p else [None] * 4), p[4] if p else None, None))
-            elif st["p"] is not None and ts_us - st["p"][4] <= life_us:
-                p = st["p"]
-                st["r"], st["p"], st["done"] = p + [ts_us], None, True
-                out.append((shop_id, order_id, ts_us, seq, "ready", *p[:4], p[4], _iso(ts_us)))
+            _buffer(pdf, buf)
+        out = _apply(st, [e for e in buf.values() if e[0] < wm_us], life_us)
         rest = [e for e in buf.values() if e[0] >= wm_us]
         # A report whose time is up is dropped from state; a promotion is kept as a flag.
         if st["p"] is not None and st["p"][4] + life_us < wm_us:
@@ -104,16 +124,42 @@ def _lifecycle(lifetime_s: int):
         elif state.exists:
             state.remove()
         if out:
-            df = pd.DataFrame(out, columns=["shop_id", "order_id", "event_ts", "event_seq", "status",
-                                            "value_cents", "currency", "item_ids", "q", "created_at",
-                                            "occurred_at"])
-            df["event_ts"] = pd.to_datetime(df["event_ts"], unit="us", utc=True)
-            df["created_at"] = pd.to_datetime(df["created_at"], unit="us", utc=True)
-            yield df
+            yield _changes(key, out)
 
     return step
 
 
+def pending_changes(spark: SparkSession, attribution_store: str, store: str, root: str,
+                    lifetime_s: int = REPORT_LIFETIME_S) -> DataFrame:
+    """State changes still to come if the log ended here.
+
+    Takes the events buffered in this stream's saved state and the writes that
+    the attribution stream still buffers, and leaves both states as they are.
+    """
+    life_us = lifetime_s * 1_000_000
+    writes = x2.pending_writes(spark, attribution_store)
+    revisions = x2.report_revisions(spark, root, writes, x2.order_values(spark, root, writes))
+    rows = _revision_events(revisions).withColumn("blob", F.lit(None).cast("string"))
+    if exists(spark, f"{store}/changes"):
+        state = spark.read.format("statestore").load(f"{store}/checkpoint")
+        rows = rows.unionByName(state.select("key.shop_id", "key.order_id", "value.groupState.blob"),
+                                allowMissingColumns=True)
+
+    def finish(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        saved = pdf["blob"].dropna()
+        st = json.loads(saved.iloc[0]) if len(saved) else _new_state()
+        buf = {e[1]: e for e in st["b"]}
+        _buffer(pdf[pdf["blob"].isna()], buf)
+        return _changes(key, _apply(st, list(buf.values()), life_us))
+
+    return rows.groupBy("shop_id", "order_id").applyInPandas(finish, CHANGE_SCHEMA)
+
+
+def _revision_events(revisions: DataFrame) -> DataFrame:
+    return revisions.select("shop_id", "order_id", F.col("event_seq").alias("seq"), "ts",
+                            F.lit("rev").alias("kind"), "action", "value_cents", "currency", "item_ids", "q")
+
+
 def confirmation_events(hooks: DataFrame, setting: DataFrame) -> DataFrame:
     """Status calls of a (streaming) hook log whose stored status counts as confirmed."""
     o = attr.order_columns()
@@ -132,18 +178,13 @@ def confirmation_events(hooks: DataFrame, setting: DataFrame) -> DataFrame:
 def start(spark: SparkSession, source: str, attribution_store: str, store: str, root: str,
           max_delay: str = x2.DEFAULT_MAX_DELAY, lifetime_s: int = REPORT_LIFETIME_S):
     setting = read_table(spark, root, "shop_setting")
-    revs = (spark.readStream.schema(REVISION_SCHEMA).parquet(f"{attribution_store}/revisions")
-            .withWatermark("ts", max_delay)
-            .select("shop_id", "order_id", F.col("event_seq").alias("seq"), "ts", F.lit("rev").alias("kind"),
-                    "action", "value_cents", "currency", "item_ids", "q"))
+    revisions = f"{attribution_store}/revisions"
+    if not exists(spark, revisions):
+        spark.createDataFrame([], REVISION_SCHEMA).write.parquet(f"{revisions}/batch=-1")
+    revs = _revision_events(spark.readStream.schema(REVISION_SCHEMA).parquet(revisions)
+                            .withWatermark("ts", max_delay))
     hooks = spark.readStream.schema(SCHEMAS["hook_events"]).parquet(stream_path(source))
-    # The watermark is set after the confirmation filter, so the flush row of
-    # the control folder (a confirmation of shop 0) moves it like any other.
-    control = f"{store}/control"
-    spark.createDataFrame([], EVENT_SCHEMA).write.mode("append").parquet(control)
-    confirmations = (confirmation_events(hooks, setting)
-                     .unionByName(spark.readStream.schema(EVENT_SCHEMA).parquet(control))
-                     .withWatermark("ts", max_delay))
+    confirmations = confirmation_events(hooks, setting).withWatermark("ts", max_delay)
     events = revs.unionByName(confirmations)
     changes = events.groupBy("shop_id", "order_id").applyInPandasWithState(
         _lifecycle(lifetime_s), CHANGE_SCHEMA, "blob string", "append", GroupStateTimeout.EventTimeTimeout)
@@ -157,10 +198,15 @@ def start(spark: SparkSession, source: str, attribution_store: str, store: str,
             .trigger(availableNow=True).start())
 
 
-def alive_reports(spark: SparkSession, store: str, as_of, lifetime_s: int = REPORT_LIFETIME_S) -> DataFrame:
-    """Reports alive at ``as_of`` from the changelog (latest state change at or before it)."""
+def changelog(spark: SparkSession, store: str) -> DataFrame:
+    """The state changes that the watermark has passed."""
     schema = spark.createDataFrame([], CHANGE_SCHEMA).schema.add("batch", "long")
-    ch = read_or_empty(spark, f"{store}/changes", schema).filter(F.col("event_ts") <= ts_lit(as_of))
+    return read_or_empty(spark, f"{store}/changes", schema).drop("batch")
+
+
+def alive_reports(changes: DataFrame, as_of, lifetime_s: int = REPORT_LIFETIME_S) -> DataFrame:
+    """Reports alive at ``as_of`` from a changelog (latest state change at or before it)."""
+    ch = changes.filter(F.col("event_ts") <= ts_lit(as_of))
     w = Window.partitionBy("shop_id", "order_id").orderBy(F.desc("event_ts"), F.desc("event_seq"))
     latest = ch.withColumn("_n", F.row_number().over(w)).filter("_n = 1")
     at = ts_lit(as_of)
@@ -172,19 +218,21 @@ def alive_reports(spark: SparkSession, store: str, as_of, lifetime_s: int = REPO
                                        "q", "created_at", "occurred_at")
 
 
-def flush(spark: SparkSession, attribution_store: str, store: str) -> None:
-    """Move both inputs' watermarks past the end: a revision and a confirmation of shop 0."""
-    rev = [(0, 0, 0, x2.FLUSH_TS, "discard", None, None, None, None)]
-    spark.createDataFrame(rev, REVISION_SCHEMA).write.mode("append") \
-        .parquet(f"{attribution_store}/revisions/batch=-1")
-    conf = [(0, 0, 0, x2.FLUSH_TS, "confirm", None, None, None, None, None)]
-    spark.createDataFrame(conf, EVENT_SCHEMA).write.mode("append").parquet(f"{store}/control")
+def _last_instant(spark: SparkSession, source: str):
+    return spark.read.schema(SCHEMAS["hook_events"]).parquet(stream_path(source)).agg(F.max("ts")).first()[0]
 
 
-def _run(q) -> None:
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def run_to_end(spark: SparkSession, source: str, store: str, root: str,
+               max_delay: str = x2.DEFAULT_MAX_DELAY) -> DataFrame:
+    """Consume what the log holds now and return the reports alive at its last instant.
+
+    Run it again with the same ``store`` once the log has grown.
+    """
+    attribution, lifecycle = f"{store}/attribution", f"{store}/lifecycle"
+    x2._run(x2.start(spark, source, attribution, root, max_delay))
+    x2._run(start(spark, source, attribution, lifecycle, root, max_delay))
+    changes = changelog(spark, lifecycle).unionByName(pending_changes(spark, attribution, lifecycle, root))
+    return alive_reports(changes, _last_instant(spark, source) or DEFAULT_AS_OF)
 
 
 def stream_report_lifecycle(spark: SparkSession, root: str, store: str | None = None,
@@ -194,12 +242,4 @@ def stream_report_lifecycle(spark: SparkSession, root: str, store: str | None =
     Returns the reports alive at the log's last instant.
     """
     store = store or new_run_dir(spark, "stream_report_lifecycle")
-    source = table_path(root, "hook_events")
-    x2_store = f"{store}/attribution"
-    x2.run_to_end(spark, source, x2_store, root, max_delay)
-    lifecycle = f"{store}/lifecycle"
-    _run(start(spark, source, x2_store, lifecycle, root, max_delay))
-    flush(spark, x2_store, lifecycle)
-    _run(start(spark, source, x2_store, lifecycle, root, max_delay))
-    last = read_table(spark, root, "hook_events").agg(F.max("ts")).first()[0]
-    return alive_reports(spark, f"{store}/lifecycle", last)
+    return run_to_end(spark, table_path(root, "hook_events"), store, root, max_delay)

@@ -4,8 +4,8 @@ Search adds and order writes are keyed by ``(shop_id, session)`` (a write
 without a session gets a key of its own order, so it never shares a group)
 and fed to ``applyInPandasWithState`` with event-time timeouts.  The state of
 a session is its marker (at most ``cap`` entries) plus the events not yet
-applied.  Events are applied in event-time order once the watermark (largest
-ts seen less ``max_delay``) has passed their whole second; a write reads the
+applied.  Events are applied in (whole second, seq) order once the watermark
+(largest ts seen less ``max_delay``) has passed their second; a write reads the
 marker left by the last add before it.  When every entry has expired the state
 is dropped.
 
@@ -13,31 +13,30 @@ The ``foreachBatch`` sink numbers each order's writes, joins the attributed
 lines and values them exactly as the batch job does; every write goes to a
 folder named after the batch id, so a replayed batch changes nothing.
 
-A run over a finite log ends with a flush: a control row far in the future
-moves the watermark past every buffered event.
+When the log ends, or at any time between runs, ``pending_writes`` reads the
+events that the watermark has not passed yet from the stream's saved state and
+values them as if nothing more arrived.  That changes neither the state nor the
+watermark, so a later run goes on with the rest of the log.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, new_run_dir
+from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, materialize, new_run_dir
 from cartwright.functions.text import parse_calls
 from cartwright.operators import attribution as attr
 from cartwright.operators import shops
 from cartwright.sources import SCHEMAS, read_table, table_path
-from cartwright.sources.store import read_or_empty
+from cartwright.sources.store import exists, read_or_empty
 from cartwright.streaming.catalog_sync import stream_path
 
 DEFAULT_MAX_DELAY = "6 hours"
-FLUSH_TS = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 WRITE_SCHEMA = ("shop_id long, key string, seq long, ts timestamp, order_id long, "
                 "product_id array<long>, q array<string>, t array<long>")
 
@@ -62,6 +61,22 @@ def session_events(hooks: DataFrame) -> DataFrame:
             .filter(F.col("kind").isNotNull()))
 
 
+def _replay(marker: list, events: list, window_s: int, cap: int) -> tuple[list, list]:
+    """Apply buffered events in (t, seq) order: the marker they leave, and what each write saw."""
+    seen = []
+    for seq, ts_us, t, kind, product_id, q, order_id in sorted(events, key=lambda e: (e[2], e[0])):
+        if kind == "add":
+            marker = attr.apply_add(marker, product_id, q, t, window_s, cap)
+            continue
+        live = [x for x in marker if x[2] >= t - window_s]
+        seen.append((seq, pd.Timestamp(ts_us * 1000, tz="UTC"), order_id,
+                     [x[0] for x in live], [x[1] for x in live], [x[2] for x in live]))
+    return marker, seen
+
+
+WRITE_COLUMNS = [f.split()[0] for f in WRITE_SCHEMA.split(", ")]
+
+
 def _stateful(window_s: int, cap: int):
     def step(key, pdfs, state):
         shop_id, gkey = key
@@ -77,31 +92,7 @@ def _stateful(window_s: int, cap: int):
                                    None if pd.isna(r.product_id) else int(r.product_id),
                                    r.q, None if pd.isna(r.order_id) else int(r.order_id)]
         limit = wm // 1000  # whole seconds before this one are complete
-        due = sorted((e for e in buf.values() if e[2] < limit), key=lambda e: (e[2], e[0]))
-        marker = st["m"]
-        out = []
-        i = 0
-        while i < len(due):
-            sec = due[i][2]
-            j = i
-            while j < len(due) and due[j][2] == sec:
-                j += 1
-            events = due[i:j]
-            base = [list(e) for e in marker]
-            snaps = []
-            for e in events:
-                if e[3] == "add":
-                    marker = attr.apply_add(marker, e[4], e[5], e[2], window_s, cap)
-                    snaps.append(((e[1], e[0]), [list(x) for x in marker]))
-            for e in events:
-                if e[3] != "write":
-                    continue
-                before = [s for s in snaps if s[0] < (e[1], e[0])]
-                seen = max(before, key=lambda s: s[0])[1] if before else base
-                live = [x for x in seen if x[2] >= e[2] - window_s]
-                out.append((shop_id, gkey, e[0], pd.Timestamp(e[1] * 1000, tz="UTC"), e[6],
-                            [x[0] for x in live], [x[1] for x in live], [x[2] for x in live]))
-            i = j
+        marker, seen = _replay(st["m"], [e for e in buf.values() if e[2] < limit], window_s, cap)
         rest = [e for e in buf.values() if e[2] >= limit]
         marker = [x for x in marker if x[2] >= limit - window_s]
         if rest:
@@ -112,27 +103,26 @@ def _stateful(window_s: int, cap: int):
             state.setTimeoutTimestamp(max((max(x[2] for x in marker) + window_s + 1) * 1000, wm + 1))
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["shop_id", "key", "seq", "ts", "order_id", "product_id", "q", "t"])
+        if seen:
+            yield pd.DataFrame([(shop_id, gkey, *w) for w in seen], columns=WRITE_COLUMNS)
 
     return step
 
 
-def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame, batch_id: int,
-                 value_cap: int = REPORT_VALUE_CAP) -> None:
-    """Sink of one micro-batch: store its writes, number them per order, value them.
+def number_writes(writes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Number each order's writes, going on from its ``earlier`` ones.
 
-    Also writes each write's effect on the pending report (``revisions``),
-    the input of the report lifecycle stream.
+    Writes leave the state in event-time order, so all earlier ones come first.
     """
-    writes.write.mode("overwrite").parquet(f"{store}/writes/batch={batch_id}")
-    schema = spark.createDataFrame([], WRITE_SCHEMA).schema.add("batch", "long")
-    all_writes = read_or_empty(spark, f"{store}/writes", schema).filter(F.col("batch") <= batch_id)
-    mine = spark.read.parquet(f"{store}/writes/batch={batch_id}").select("shop_id", "order_id").distinct()
-    w = Window.partitionBy("shop_id", "order_id").orderBy("ts", "seq")
-    numbered = (all_writes.join(mine, ["shop_id", "order_id"], "left_semi")
-                .withColumn("revision", F.row_number().over(w).cast("int"))
-                .filter(F.col("batch") == batch_id))
+    key = ["shop_id", "order_id"]
+    before = earlier.join(writes.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(F.count("*").alias("_n"))
+    here = F.row_number().over(Window.partitionBy(*key).orderBy("ts", "seq"))
+    return (writes.withColumn("_here", here).join(before, key, "left")
+            .withColumn("revision", (F.col("_here") + F.coalesce("_n", F.lit(0))).cast("int")).drop("_here", "_n"))
+
+
+def order_values(spark: SparkSession, root: str, numbered: DataFrame) -> DataFrame:
+    """The valued writes among ``numbered``, as the batch job values them."""
     entries = numbered.select("shop_id", "order_id", "revision", F.col("seq").alias("event_seq"), "ts",
                               F.inline(F.arrays_zip("product_id", "q", "t")))
     lines = read_table(spark, root, "order_product")
@@ -140,38 +130,78 @@ def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame,
               .join(lines.select("shop_id", "order_id", "revision", "order_product_id", "product_id",
                                  "quantity", "total", "tax"),
                     ["shop_id", "order_id", "revision", "product_id"]))
-    result = attr.order_attribution(values, read_table(spark, root, "shop_order"))
-    result.write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
-    # Every write of a shop that allows reports sets or discards the order's pending report.
+    return attr.order_attribution(values, read_table(spark, root, "shop_order"))
+
+
+def report_revisions(spark: SparkSession, root: str, numbered: DataFrame, values: DataFrame,
+                     value_cap: int = REPORT_VALUE_CAP) -> DataFrame:
+    """How each write of a shop that allows reports sets or discards its order's pending report."""
     setting = read_table(spark, root, "shop_setting")
     allowed = shops.consent_gate(setting).filter("report_allowed").select("shop_id")
-    ok = (spark.read.parquet(f"{store}/results/batch={batch_id}")
-          .filter(F.col("value_cents") <= value_cap)
+    ok = (values.filter(F.col("value_cents") <= value_cap)
           .select("shop_id", "event_seq", "value_cents", "currency", "item_ids", "q"))
-    revisions = (numbered.select("shop_id", "order_id", F.col("seq").alias("event_seq"), "ts")
-                 .join(allowed, "shop_id", "left_semi")
-                 .join(ok, ["shop_id", "event_seq"], "left")
-                 .select("shop_id", "order_id", "event_seq", "ts",
-                         F.when(F.col("value_cents").isNotNull(), "set").otherwise("discard").alias("action"),
-                         "value_cents", "currency", "item_ids", "q"))
-    revisions.write.mode("overwrite").parquet(f"{store}/revisions/batch={batch_id}")
+    return (numbered.select("shop_id", "order_id", F.col("seq").alias("event_seq"), "ts")
+            .join(allowed, "shop_id", "left_semi")
+            .join(ok, ["shop_id", "event_seq"], "left")
+            .select("shop_id", "order_id", "event_seq", "ts",
+                    F.when(F.col("value_cents").isNotNull(), "set").otherwise("discard").alias("action"),
+                    "value_cents", "currency", "item_ids", "q"))
+
+
+def _stored_writes(spark: SparkSession, store: str) -> DataFrame:
+    schema = spark.createDataFrame([], WRITE_SCHEMA).schema.add("batch", "long")
+    return read_or_empty(spark, f"{store}/writes", schema)
+
+
+def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame, batch_id: int,
+                 value_cap: int = REPORT_VALUE_CAP) -> None:
+    """Sink of one micro-batch: store its writes, number them per order, value them.
+
+    Also writes each write's effect on the pending report (``revisions``),
+    the input of the report lifecycle stream.
+    """
+    writes.write.mode("overwrite").parquet(f"{store}/writes/batch={batch_id}")
+    stored = _stored_writes(spark, store)
+    numbered = number_writes(stored.filter(F.col("batch") == batch_id).drop("batch"),
+                             stored.filter(F.col("batch") < batch_id))
+    result = order_values(spark, root, numbered)
+    result.write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
+    result = spark.read.schema(result.schema).parquet(f"{store}/results/batch={batch_id}")
+    report_revisions(spark, root, numbered, result, value_cap) \
+        .write.mode("overwrite").parquet(f"{store}/revisions/batch={batch_id}")
+
+
+def pending_writes(spark: SparkSession, store: str, window_s: int = ATTRIBUTION_WINDOW_S,
+                   cap: int = MARKER_CAP) -> DataFrame:
+    """Numbered writes that the stream still buffers, replayed from its saved state.
+
+    Call it while the stream is stopped; it leaves the state as it is.
+    """
+    stored = _stored_writes(spark, store)
+    if not exists(spark, f"{store}/writes"):  # no batch has run, so there is no state either
+        return number_writes(stored.drop("batch"), stored)
+
+    def replay(pdfs):
+        for pdf in pdfs:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                st = json.loads(r.blob)
+                rows += [(r.shop_id, r.key, *w) for w in _replay(st["m"], st["b"], window_s, cap)[1]]
+            yield pd.DataFrame(rows, columns=WRITE_COLUMNS)
+
+    state = spark.read.format("statestore").load(f"{store}/checkpoint")
+    buffered = state.select("key.shop_id", "key.key", "value.groupState.blob").mapInPandas(replay, WRITE_SCHEMA)
+    return materialize(number_writes(materialize(buffered), stored))
 
 
 def start(spark: SparkSession, source: str, store: str, root: str, max_delay: str = DEFAULT_MAX_DELAY,
           window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP,
           max_files_per_trigger: int | None = None):
-    """Start the attribution stream over the hook log at ``source`` plus the control folder."""
-    def reader():
-        r = spark.readStream.schema(SCHEMAS["hook_events"])
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r
-
-    control = f"{store}/control"
-    spark.createDataFrame([], SCHEMAS["hook_events"]).write.mode("append").parquet(control)
-    hooks = reader().parquet(stream_path(source)).unionByName(reader().parquet(control)) \
-        .withWatermark("ts", max_delay)
-    events = session_events(hooks)
+    """Start the attribution stream over the hook log at ``source``."""
+    reader = spark.readStream.schema(SCHEMAS["hook_events"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    events = session_events(reader.parquet(stream_path(source)).withWatermark("ts", max_delay))
     emitted = events.groupBy("shop_id", "key").applyInPandasWithState(
         _stateful(window_s, cap), WRITE_SCHEMA, "blob string", "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -182,17 +212,8 @@ def start(spark: SparkSession, source: str, store: str, root: str, max_delay: st
             .trigger(availableNow=True).start())
 
 
-def flush(spark: SparkSession, store: str) -> None:
-    """Append a control row far in the future so the watermark passes every buffered event.
-
-    The row is an order write of shop 0 (no shop has that id), so it passes
-    the same filter as real events and reaches the watermark.
-    """
-    row = [(0, FLUSH_TS, 0, None, "checkout/order.addOrder", "[]", "1")]
-    spark.createDataFrame(row, SCHEMAS["hook_events"]).write.mode("append").parquet(f"{store}/control")
-
-
 def results(spark: SparkSession, store: str) -> DataFrame:
+    """The valued writes that the watermark has passed."""
     schema = ("shop_id long, order_id long, event_seq long, revision int, value_cents long, "
               "currency string, item_ids array<string>, q string, batch long")
     return read_or_empty(spark, f"{store}/results", spark.createDataFrame([], schema).schema).drop("batch")
@@ -207,11 +228,13 @@ def _run(q) -> None:
 def run_to_end(spark: SparkSession, source: str, store: str, root: str, max_delay: str = DEFAULT_MAX_DELAY,
                max_files_per_trigger: int | None = None, window_s: int = ATTRIBUTION_WINDOW_S,
                cap: int = MARKER_CAP) -> DataFrame:
-    """Consume the log, flush the state, and return every valued write."""
-    _run(start(spark, source, store, root, max_delay, window_s, cap, max_files_per_trigger))
-    flush(spark, store)
+    """Consume what the log holds now and return every valued write, the buffered ones included.
+
+    Run it again with the same ``store`` once the log has grown.
+    """
     _run(start(spark, source, store, root, max_delay, window_s, cap, max_files_per_trigger))
-    return results(spark, store)
+    pending = order_values(spark, root, pending_writes(spark, store, window_s, cap))
+    return results(spark, store).unionByName(pending)
 
 
 def stream_session_attribution(spark: SparkSession, root: str, store: str | None = None,

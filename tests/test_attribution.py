@@ -189,7 +189,7 @@ def brute_force_attribution(hooks, lines, orders, window=WEEK, cap=25):
             if (not isinstance(flag, bool) and _scalar_text(flag) == "1" and pid > 0
                     and h["session_id"]):
                 adds.append((h["shop_id"], h["session_id"], math.floor(h["ts"].timestamp()), h["seq"],
-                             pid, _clean(_scalar_text(args.get("ns_q"))), h["ts"]))
+                             pid, _clean(_scalar_text(args.get("ns_q")))))
         if path.endswith("checkout/order") and method in ("addorder", "editorder", "addorderhistory",
                                                           "addhistory"):
             out = _json_int(json.loads(h["output"])) if h["output"] is not None else None
@@ -210,7 +210,7 @@ def brute_force_attribution(hooks, lines, orders, window=WEEK, cap=25):
     markers = {}
     for key, lst in by_session.items():
         marker = []
-        for shop, sess, t, seq, pid, q, ts in sorted(lst, key=lambda a: (a[2], a[3])):
+        for shop, sess, t, seq, pid, q in sorted(lst, key=lambda a: (a[2], a[3])):
             marker = [e for e in marker if e[2] >= t - window]
             for e in marker:
                 if e[0] == pid:
@@ -227,10 +227,10 @@ def brute_force_attribution(hooks, lines, orders, window=WEEK, cap=25):
     for shop, oid, ts, seq, kind, sess in order_ev:
         if kind == "status" or not sess:
             continue
-        before = [a for a in by_session.get((shop, sess), []) if (a[6], a[3]) < (ts, seq)]
+        before = [a for a in by_session.get((shop, sess), []) if (a[2], a[3]) < (math.floor(ts.timestamp()), seq)]
         if not before:
             continue
-        anchor = max(before, key=lambda a: (a[6], a[3]))
+        anchor = max(before, key=lambda a: (a[2], a[3]))
         entries = {e[0]: e for e in markers[anchor[3]]}
         for ln in by_order_rev.get((shop, oid, revision[seq]), []):
             e = entries.get(ln["product_id"])

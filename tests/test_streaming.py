@@ -55,8 +55,7 @@ def test_attribution_stream_split_and_restart(spark, sf001, scratch):
     parts = _split_log(spark, sf001, f"{scratch}/parts", 3)
     landing, store = f"{scratch}/landing", f"{scratch}/store"
     _stage(spark, parts, landing, 1)
-    session_attribution._run(session_attribution.start(spark, f"{landing}/*", store, sf001,
-                                                       max_files_per_trigger=1))
+    session_attribution.run_to_end(spark, f"{landing}/*", store, sf001, max_files_per_trigger=1).count()
     _stage(spark, parts, landing, 3)
     streamed = session_attribution.run_to_end(spark, f"{landing}/*", store, sf001, max_files_per_trigger=1)
     batch = attribution.order_attribution(spark, sf001)
@@ -64,8 +63,14 @@ def test_attribution_stream_split_and_restart(spark, sf001, scratch):
     assert _same(streamed, batch)
 
 
-def test_report_lifecycle_stream(spark, sf001):
-    streamed = report_lifecycle.stream_report_lifecycle(spark, sf001)
+def test_report_lifecycle_stream_continues(spark, sf001, scratch):
+    parts = _split_log(spark, sf001, f"{scratch}/parts", 2)
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    _stage(spark, parts, landing, 1)
+    report_lifecycle.run_to_end(spark, f"{landing}/*", store, sf001).count()
+    _stage(spark, parts, landing, 2)
+    streamed = report_lifecycle.run_to_end(spark, f"{landing}/*", store, sf001)
     last = read_table(spark, sf001, "hook_events").agg(F.max("ts")).first()[0]
     batch = reports.report_expiry(spark, sf001, as_of=last)
+    assert batch.count() > 0
     assert _same(streamed, batch)
