@@ -60,8 +60,11 @@ def delivery_error_extraction(log: DataFrame) -> DataFrame:
 
 
 def report_retry_ledger(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Each report's state after its attempts: delivered, refused, abandoned or retrying."""
-    o = log.filter(F.col("kind") == "report").select(
+    """Each report's state after its attempts: delivered, refused, abandoned or retrying.
+
+    Attempts without an order (``attempts_without_order``) follow no report.
+    """
+    o = log.filter((F.col("kind") == "report") & F.col("ref_id").isNotNull()).select(
         "shop_id", F.col("ref_id").alias("order_id"), "seq", "ts",
         outcome_col(F.col("status")).alias("outcome"))
     w = (Window.partitionBy("shop_id", "order_id").orderBy("ts", "seq")
@@ -84,6 +87,71 @@ def report_retry_ledger(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
         F.when(closed, F.col("_close.seq")).otherwise(F.col("_last.seq")).alias("last_seq"))
 
 
+def attempts_without_order(log: DataFrame) -> DataFrame:
+    """Report attempts whose order is unknown, one row each."""
+    return delivery_outcomes(log).filter(F.col("order_id").isNull()).drop("order_id")
+
+
+def sync_outage_report(log: DataFrame) -> DataFrame:
+    """Every unbroken run of failed ingest calls of a shop, with its last error.
+
+    Failed calls belong together when the same successful call comes next.
+    That call is looked up within the shop's day, and for the day's last calls
+    among the first successes of later days, so a busy shop spreads over its days.
+    """
+    calls = log.filter(F.col("kind") == "ingest").select(
+        "shop_id", "seq", "ts", "status", "body", F.to_date("ts").alias("_day"),
+        F.when(is_2xx(F.col("status")), F.struct("ts", "seq")).alias("_ok"))
+    after = Window.partitionBy("shop_id", "_day").orderBy("ts", "seq").rowsBetween(1, Window.unboundedFollowing)
+    later_days = Window.partitionBy("shop_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    days = (calls.groupBy("shop_id", "_day").agg(F.min("_ok").alias("_first_ok"))
+            .select("shop_id", "_day", F.first("_first_ok", ignorenulls=True).over(later_days).alias("_later_ok")))
+    failed = (calls.withColumn("_same_day", F.first("_ok", ignorenulls=True).over(after))
+              .filter(F.col("_ok").isNull()).join(days, ["shop_id", "_day"])
+              .withColumn("_end", F.coalesce("_same_day", "_later_ok")))
+    at = F.struct("ts", "seq")
+    return (failed.groupBy("shop_id", "_end")
+            .agg(F.min(at).alias("_first"), F.count("*").alias("failed_calls"),
+                 F.max_by(F.struct("status", "body"), at).alias("_last"))
+            .select("shop_id", F.col("_first.seq").alias("first_seq"), F.col("_first.ts").alias("started"),
+                    F.col("_end.ts").alias("ended"), "failed_calls",
+                    error_text(F.col("_last.status"), F.col("_last.body")).alias("last_error")))
+
+
+def sync_latency_report(changes: DataFrame, log: DataFrame, items: DataFrame) -> DataFrame:
+    """How long each day's catalogue changes waited for their first successful delivery.
+
+    A delivery covers every change of its product that the queue had taken in
+    (``seq`` up to ``queue_seq``), so the earliest one for a change is a running
+    minimum from the product's last queue position down.  Waits are counted in
+    whole seconds first; the percentiles are read from those counts exactly.
+    """
+    calls = log.filter((F.col("kind") == "ingest") & is_2xx(F.col("status"))) \
+        .select("shop_id", F.col("seq").alias("call_seq"), F.col("ts").alias("_sent"))
+    sent = (items.filter("built").join(calls, ["shop_id", "call_seq"])
+            .groupBy("shop_id", "object_id", F.col("queue_seq").alias("seq")).agg(F.min("_sent").alias("_sent")))
+    down = (Window.partitionBy("shop_id", "object_id").orderBy(F.desc("seq"), F.desc_nulls_last("_sent"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    waited = (changes.select("shop_id", "object_id", "seq", "ts")
+              .unionByName(sent, allowMissingColumns=True)
+              .withColumn("_first", F.min("_sent").over(down)).filter(F.col("ts").isNotNull()))
+    wait = F.greatest(F.floor((F.unix_micros("_first") - F.unix_micros("ts")) / 1_000_000), F.lit(0)).cast("bigint")
+    counts = (waited.select("shop_id", F.to_date("ts").alias("day"),
+                            F.when(F.col("_first").isNotNull(), wait).alias("wait"))
+              .groupBy("shop_id", "day", "wait").agg(F.count("*").alias("n")))
+    sent_n = F.when(F.col("wait").isNotNull(), F.col("n")).otherwise(0)
+    whole_day = Window.partitionBy("shop_id", "day")
+    upto = whole_day.orderBy("wait").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"_upto": F.sum(sent_n).over(upto), "_all": F.sum(sent_n).over(whole_day)})
+
+    def smallest(percent: int) -> Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("wait")))
+
+    return ranked.groupBy("shop_id", "day").agg(
+        F.sum("n").alias("changes"), F.max("_all").alias("delivered"), smallest(50).alias("median_wait_s"),
+        smallest(95).alias("p95_wait_s"), F.max("wait").alias("max_wait_s"))
+
+
 def delivery_summary(log: DataFrame) -> DataFrame:
     """Per run: batches tried, items and reports delivered, last success, last open error."""
     rows = log.filter(F.col("kind").isin("ingest", "report"))
@@ -136,8 +204,12 @@ def _truthy(v: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def resync_request_dedup(log: DataFrame, setting: DataFrame) -> DataFrame:
-    """Act once per new resync token: start a backfill (or only record it if one runs)."""
+def resync_request_dedup(log: DataFrame, setting: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+    """Act once per new resync token: start a backfill (or only record it if one runs).
+
+    ``handled`` has the last request (token, ts, seq) that an earlier run dealt
+    with per shop; only later requests are decided then, going on from its token.
+    """
     v = parse_json("body")
     token_v = variant_at(v, "$.resync.token")
     req = log.filter((F.col("kind") == "status") & variant_type(v).startswith("OBJECT")).select(
@@ -148,6 +220,11 @@ def resync_request_dedup(log: DataFrame, setting: DataFrame) -> DataFrame:
     done_key = MODULE_PREFIX + "resync_token_done"
     initial = (setting.filter((F.col("store_id") == 0) & (F.col("key") == done_key))
                .groupBy("shop_id").agg(F.max_by("value", "setting_id").alias("_done")))
+    if handled is not None:
+        req = (req.join(handled.select("shop_id", F.struct("ts", "seq").alias("_upto")), "shop_id", "left")
+               .filter(F.col("_upto").isNull() | (F.struct("ts", "seq") > F.col("_upto"))))
+        initial = (initial.join(handled.select("shop_id", F.col("token").alias("_token")), "shop_id", "full_outer")
+                   .select("shop_id", F.coalesce("_token", "_done").alias("_done")))
     w = Window.partitionBy("shop_id").orderBy("ts", "seq")
     last = F.coalesce(F.lag("token").over(w), F.coalesce(F.col("_done"), F.lit("")))
     action = (F.when(F.col("token") == last, "acknowledge")

@@ -99,11 +99,17 @@ def pending_report_revisions(events: DataFrame, capped: DataFrame, attribution:
 def first_confirmation(revisions: DataFrame, confirmations: DataFrame, gate: DataFrame,
                        lifetime_s: int = REPORT_LIFETIME_S) -> DataFrame:
     """The first confirmation per order that finds a live pending report promotes it."""
+    return promoted_writes(revisions, confirmations, gate, lifetime_s).drop("write_seq")
+
+
+def promoted_writes(revisions: DataFrame, confirmations: DataFrame, gate: DataFrame,
+                    lifetime_s: int = REPORT_LIFETIME_S) -> DataFrame:
+    """``first_confirmation`` plus ``write_seq``, the order write whose report was promoted."""
     allowed = gate.filter(F.col("confirm_allowed")).select("shop_id")
     conf = confirmations.join(allowed, "shop_id", "left_semi")
     rev = revisions.select("shop_id", "order_id", F.col("created_at").alias("ts"),
                            F.col("event_seq").alias("seq"), F.lit(0).alias("_conf"),
-                           F.struct("action", "created_at", *REPORT_FIELDS).alias("_rev"))
+                           F.struct("action", "created_at", "event_seq", *REPORT_FIELDS).alias("_rev"))
     cf = conf.select("shop_id", "order_id", "ts", "seq", F.lit(1).alias("_conf"),
                      F.lit(None).cast(rev.schema["_rev"].dataType).alias("_rev"))
     w = (Window.partitionBy("shop_id", "order_id").orderBy("ts", "seq")
@@ -118,7 +124,8 @@ def first_confirmation(revisions: DataFrame, confirmations: DataFrame, gate: Dat
         "shop_id", "order_id", F.col("_p.seq").alias("confirm_seq"),
         *[F.col(f"_p._pending.{c}").alias(c) for c in REPORT_FIELDS],
         F.col("_p._pending.created_at").alias("created_at"),
-        F.date_format(F.col("_p.ts"), "yyyy-MM-dd'T'HH:mm:ssxxx").alias("occurred_at"))
+        F.date_format(F.col("_p.ts"), "yyyy-MM-dd'T'HH:mm:ssxxx").alias("occurred_at"),
+        F.col("_p._pending.event_seq").alias("write_seq"))
 
 
 def occurred_instant(c: Column) -> Column:
@@ -159,6 +166,52 @@ def oldest_ready_reports(alive: DataFrame, n: int = OLDEST_REPORTS) -> DataFrame
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def order_outcome_trace(events: DataFrame, values: DataFrame, capped: DataFrame, revisions: DataFrame,
+                        promoted: DataFrame, alive: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How far each written order's search credit got, and why it stopped.
+
+    A promoted order follows its report's delivery; any other one its latest
+    write: still pending, expired, or the reason why that write earned nothing.
+    """
+    key = ["shop_id", "order_id"]
+    orders = events.filter(F.col("kind").isin("created", "edited")).select(*key).distinct()
+    latest = (revisions.groupBy(*key)
+              .agg(F.max_by(F.struct("event_seq", "action", "value_cents", "currency"),
+                            F.struct("created_at", "event_seq")).alias("_r")).select(*key, "_r.*"))
+    write = ["shop_id", "event_seq"]
+    latest = (latest.join(values.select(*write).distinct().withColumn("_lines", F.lit(True)), write, "left")
+              .join(capped.filter(~F.col("accepted")).select(*write, F.lit(True).alias("_refused")), write, "left"))
+    ready = promoted.select(*key, F.struct("value_cents", "currency").alias("_promoted"))
+    found = (orders.join(latest, key, "left").join(ready, key, "left")
+             .join(alive.select(*key, F.lit(True).alias("_alive")), key, "left")
+             .join(ledger.select(*key, "state"), key, "left"))
+    sent = (F.when(F.col("state").isin("delivered", "refused", "abandoned"), F.col("state"))
+            .when(F.col("_alive").isNull(), "expired").when(F.col("state") == "retrying", "retrying")
+            .otherwise("ready"))
+    unsent = (F.when(F.col("_alive").isNotNull(), "pending").when(F.col("action").isNull(), "not_allowed")
+              .when(F.col("action") == "set", "expired").when(F.col("_lines").isNull(), "not_searched")
+              .when(F.col("_refused").isNotNull(), "over_cap").otherwise("bad_currency"))
+    is_promoted = F.col("_promoted").isNotNull()
+    return found.select(*key, F.when(is_promoted, sent).otherwise(unsent).alias("outcome"),
+                        *[F.when(is_promoted, F.col(f"_promoted.{c}")).otherwise(F.col(c)).alias(c)
+                          for c in ("value_cents", "currency")])
+
+
+def search_term_products(adds: DataFrame, values: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Per search term, the products put in the cart and those bought in confirmed orders.
+
+    ``promoted`` is ``promoted_writes``: an order counts with the lines of the
+    write whose report was promoted, each under its own term.
+    """
+    key = ["shop_id", "q", "product_id"]
+    carts = adds.groupBy(*key).agg(F.count("*").alias("adds"), F.countDistinct("session_id").alias("sessions"))
+    bought = (values.join(promoted.select("shop_id", F.col("write_seq").alias("event_seq")),
+                          ["shop_id", "event_seq"], "left_semi")
+              .groupBy(*key).agg(F.countDistinct("order_id").alias("orders"), F.sum("quantity").alias("units")))
+    return carts.join(bought, key, "full_outer").select(
+        *key, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("adds", "sessions", "orders", "units")])
+
+
 # --- export ---------------------------------------------------------------------------
 
 def install_ids(setting: DataFrame) -> DataFrame:

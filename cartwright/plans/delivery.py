@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, PRODUCT_ROUTES, new_run_dir
+from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, PRODUCT_ROUTES, materialize, new_run_dir
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
 from cartwright.operators import shops
@@ -13,6 +14,11 @@ from cartwright.operators import translations as tr
 from cartwright.plans.catalog import Catalog
 from cartwright.plans.reports import ReportChain
 from cartwright.sources import delivery_rows, hook_calls, read_table
+from cartwright.sources.store import SnapshotTable
+
+# The last resync request handled per shop.
+HANDLED_SCHEMA = T.StructType([T.StructField("shop_id", T.LongType()), T.StructField("token", T.StringType()),
+                               T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType())])
 
 
 def delivery_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -25,9 +31,15 @@ def delivery_error_extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def report_retry_ledger(spark: SparkSession, root: str, max_attempts: int = MAX_ATTEMPTS,
                         store: str | None = None) -> DataFrame:
-    """Each report's delivery state; retrying and abandoned reports also go to their own tables."""
+    """Each report's delivery state.
+
+    Retrying reports, abandoned ones and attempts without an order also go to
+    tables of their own under ``store``.
+    """
     store = store or new_run_dir(spark, "report_retry_ledger")
-    ledger = dl.report_retry_ledger(delivery_rows(spark, root), max_attempts)
+    log = delivery_rows(spark, root)
+    dl.attempts_without_order(log).write.mode("overwrite").parquet(f"{store}/without_order")
+    ledger = dl.report_retry_ledger(log, max_attempts)
     ledger.write.mode("overwrite").parquet(f"{store}/ledger")
     out = spark.read.parquet(f"{store}/ledger")
     write_retry_tables(out, store)
@@ -44,6 +56,15 @@ def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
     return dl.delivery_summary(delivery_rows(spark, root))
 
 
+def sync_outage_report(spark: SparkSession, root: str) -> DataFrame:
+    return dl.sync_outage_report(delivery_rows(spark, root))
+
+
+def sync_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    changes = ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product"))
+    return dl.sync_latency_report(changes, delivery_rows(spark, root), read_table(spark, root, "delivery_item"))
+
+
 def sync_backlog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     setting = read_table(spark, root, "shop_setting")
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product")))
@@ -55,23 +76,26 @@ def resync_request_dedup(spark: SparkSession, root: str, store: str | None = Non
                          run_backfills: bool = True) -> DataFrame:
     """Decide which resync requests start a backfill, then act on them.
 
-    The last handled token per shop is written under ``store/last_token``;
-    shops with a ``start_backfill`` decision get a catalogue backfill
-    (``catalog_full_sync`` restricted to them) under ``store/backfill``.
+    Shops with a ``start_backfill`` decision get a catalogue backfill
+    (``catalog_full_sync`` restricted to them) under ``store/backfill``.  Then
+    the last handled request per shop is stored under ``store/last_token``; a
+    later run with the same ``store`` acts on newer requests only.  A stop
+    between the two repeats the backfill, which is harmless.
     """
     from cartwright.plans.jobs import catalog_full_sync
 
     store = store or new_run_dir(spark, "resync_request_dedup")
-    decisions = dl.resync_request_dedup(delivery_rows(spark, root), read_table(spark, root, "shop_setting"))
-    decisions.write.mode("overwrite").parquet(f"{store}/decisions")
-    out = spark.read.parquet(f"{store}/decisions")
-    last = (out.join(delivery_rows(spark, root).select("shop_id", "seq", "ts"), ["shop_id", "seq"])
-            .filter(F.col("action") != "acknowledge")
-            .groupBy("shop_id").agg(F.max_by("token", F.struct("ts", "seq")).alias("last_token")))
-    last.write.mode("overwrite").parquet(f"{store}/last_token")
+    log = delivery_rows(spark, root)
+    handled = SnapshotTable(spark, f"{store}/last_token", HANDLED_SCHEMA)
+    before = handled.read()
+    out = materialize(dl.resync_request_dedup(log, read_table(spark, root, "shop_setting"), before))
     if run_backfills:
         chosen = out.filter(F.col("action") == "start_backfill").select("shop_id").distinct()
         catalog_full_sync(spark, root, store=f"{store}/backfill", shops=chosen)
+    newest = out.join(log.select("shop_id", "seq", "ts"), ["shop_id", "seq"]).select("shop_id", "token", "ts", "seq")
+    handled.write(newest.unionByName(before).groupBy("shop_id")
+                  .agg(F.max_by(F.struct("token", "ts", "seq"), F.struct("ts", "seq")).alias("_r"))
+                  .select("shop_id", "_r.*"))
     return out
 
 

@@ -4,7 +4,7 @@ WITH o AS (
          CASE WHEN status BETWEEN 200 AND 299 THEN 'accepted'
               WHEN status IN (0, 401, 408, 409, 423, 425, 429) OR status >= 500 THEN 'retry'
               ELSE 'refused' END AS outcome
-  FROM delivery_log WHERE kind = 'report'),
+  FROM delivery_log WHERE kind = 'report' AND ref_id IS NOT NULL),
 r AS (
   SELECT *, sum(CASE WHEN outcome = 'retry' THEN 1 ELSE 0 END)
               OVER (PARTITION BY shop_id, order_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS retries
@@ -22,4 +22,4 @@ first_close AS (
 last_row AS (SELECT shop_id, order_id, retries, seq FROM c WHERE from_end = 1)
 SELECT l.shop_id, l.order_id, coalesce(f.state, 'retrying') AS state,
        CAST(coalesce(f.attempts, l.retries) AS INTEGER) AS attempts, coalesce(f.last_seq, l.seq) AS last_seq
-FROM last_row l LEFT JOIN first_close f ON f.shop_id = l.shop_id AND f.order_id IS NOT DISTINCT FROM l.order_id
+FROM last_row l LEFT JOIN first_close f ON f.shop_id = l.shop_id AND f.order_id = l.order_id

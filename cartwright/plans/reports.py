@@ -16,6 +16,7 @@ from cartwright.config import (
     ts_lit,
 )
 from cartwright.operators import attribution as attr
+from cartwright.operators import delivery as dl
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
 from cartwright.sources import delivery_rows, hook_calls, read_table
@@ -118,6 +119,22 @@ def term_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
     return rep.term_reach_estimate(attr.search_cart_adds(hook_calls(spark, root, *ATTRIBUTION_ROUTES)))
 
 
+def order_outcome_trace(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    chain = ReportChain(spark, root, until=as_of)
+    revisions = materialize(chain.revisions)
+    promoted = materialize(rep.first_confirmation(revisions, chain.confirmations, chain.gate))
+    ledger = dl.report_retry_ledger(delivery_rows(spark, root).filter(F.col("ts") <= ts_lit(as_of)))
+    return rep.order_outcome_trace(chain.events, chain.values, chain.capped, revisions, promoted,
+                                   rep.report_expiry(revisions, promoted, as_of), ledger)
+
+
+def search_term_products(spark: SparkSession, root: str) -> DataFrame:
+    chain = ReportChain(spark, root)
+    shared = chain.gate.filter("capture_allowed").select("shop_id")
+    return rep.search_term_products(chain.adds.join(shared, "shop_id", "left_semi"), chain.values,
+                                    rep.promoted_writes(chain.revisions, chain.confirmations, chain.gate))
+
+
 def session_search_funnel(spark: SparkSession, root: str) -> DataFrame:
     chain = ReportChain(spark, root)
     return rep.session_search_funnel(chain.adds.drop("_ts"), chain.attribution,

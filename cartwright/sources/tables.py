@@ -50,6 +50,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "delivery_log": _schema(("seq", L), ("ts", TS), ("shop_id", L), ("run_id", L),
                             ("kind", S), ("ref_id", L), ("items", I), ("status", I),
                             ("body", S), ("backfill_active", B)),
+    "delivery_item": _schema(("delivery_item_id", L), ("shop_id", L), ("call_seq", L), ("object_id", L),
+                             ("queue_seq", L), ("built", B)),
     "settings_patch": _schema(("patch_row_id", L), ("patch_seq", L), ("ts", TS), ("shop_id", L),
                               ("source", S), ("field", S), ("value", S)),
 }
