@@ -77,6 +77,9 @@ def epoch_ms(as_of) -> int:
     return int(as_of.timestamp() * 1000)
 
 
+_written: list[str] = []  # tables of this process, for drop_tables
+
+
 def materialize(df):
     """Write ``df`` once as parquet under the work root and read it back.
 
@@ -84,13 +87,30 @@ def materialize(df):
     once instead of once per branch, and its lineage is cut.  (An eager
     ``checkpoint()`` would compute it twice: once to count, once to save.)
     The work root is shared storage, so lost executors do not lose it.
+    ``drop_tables`` deletes these tables when their results are no longer read.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/cartwright-tables/{uuid.uuid4().hex}"
+    _written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_tables(spark: SparkSession) -> int:
+    """Delete the tables that ``materialize`` wrote in this process; returns their number.
+
+    Call it once the results are stored: DataFrames that still read these
+    tables fail afterwards.
+    """
+    from cartwright.sources.store import remove
+
+    dropped = 0
+    while _written:
+        remove(spark, _written.pop())
+        dropped += 1
+    return dropped
+
+
 # Route families of the hook log, by the end of their path.
 ATTRIBUTION_ROUTES = ("checkout/cart", "checkout/order")
 PRODUCT_ROUTES = ("catalog/product",)

@@ -195,8 +195,11 @@ def _html_decode_udf(s: pd.Series) -> pd.Series:
 
 
 def html_decode(c) -> Column:
-    """Decode HTML5 character references once: '&amp;lt;' gives '&lt;'."""
-    return _html_decode_udf(col_(c))
+    """Decode HTML5 character references once: '&amp;lt;' gives '&lt;'.
+
+    Bytes that are not valid UTF-8 become U+FFFD, so one bad row stops no job.
+    """
+    return _html_decode_udf(F.make_valid_utf8(col_(c)))
 
 
 def clean_text(c) -> Column:

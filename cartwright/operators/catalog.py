@@ -379,23 +379,32 @@ def sale_window_requeue(product: DataFrame, specials: DataFrame, from_as_of, to_
                     F.col("_after").isNotNull().alias("on_sale_now")))
 
 
-def document_quarantine(docs: DataFrame) -> DataFrame:
-    """Split documents into good and quarantined rows with a short error.
+def invalid_texts(product: DataFrame, descriptions: DataFrame, manufacturers: DataFrame,
+                  shop_lang: DataFrame) -> DataFrame:
+    """Products with a stored text that is not valid UTF-8, and the first such field.
 
-    A document cannot be sent when a text field is not valid UTF-8 or its price
-    does not fit integer minor units.  Returns all rows with ``error`` (null
-    for good rows, at most 500 bytes otherwise).
+    Each table is cut to its bad rows before anything is joined.
     """
-    checks = [
-        (F.col("price.minor").isNull(), F.lit("price does not fit minor units")),
-        (~F.is_valid_utf8(F.coalesce("name", F.lit(""))), F.lit("name is not valid UTF-8")),
-        (~F.is_valid_utf8(F.coalesce("description", F.lit(""))),
-         F.lit("description is not valid UTF-8")),
-        (~F.is_valid_utf8(F.coalesce("brand", F.lit(""))), F.lit("brand is not valid UTF-8")),
-        (~F.is_valid_utf8(F.coalesce("sku", F.lit(""))), F.lit("sku is not valid UTF-8")),
-    ]
-    err = F.lit(None).cast("string")
-    for cond, msg in reversed(checks):
-        err = F.when(cond, F.concat(F.lit("product "), F.col("id").cast("string"),
-                                     F.lit(": "), msg)).otherwise(err)
-    return docs.withColumn("error", F.substring(err, 1, 500))
+    def bad(df: DataFrame, *fields: str) -> DataFrame:
+        first = F.coalesce(*[F.when(~F.is_valid_utf8(c), F.lit(c)) for c in fields])
+        return df.withColumn("field", first).filter(F.col("field").isNotNull())
+
+    key = ["shop_id", "product_id"]
+    texts = bad(descriptions_in_shop_language(descriptions, shop_lang), "name", "description").select(*key, "field")
+    codes = bad(product, "sku", "model", "image").select(*key, "field")
+    brands = (product.join(bad(manufacturers, "name").select("shop_id", "manufacturer_id"),
+                           ["shop_id", "manufacturer_id"], "left_semi").select(*key, F.lit("brand").alias("field")))
+    return texts.unionByName(codes).unionByName(brands).groupBy(*key).agg(F.min("field").alias("field"))
+
+
+def document_quarantine(docs: DataFrame, invalid: DataFrame) -> DataFrame:
+    """All documents with ``error``: null for good ones, else why it cannot be sent.
+
+    A document is set aside when a stored text behind it is not valid UTF-8
+    (``invalid_texts``) or its price does not fit integer minor units.
+    """
+    why = (F.when(F.col("field").isNotNull(), F.concat("field", F.lit(" is not valid UTF-8")))
+           .when(F.col("price.minor").isNull(), "price does not fit minor units"))
+    return (docs.join(invalid.withColumnRenamed("product_id", "id"), ["shop_id", "id"], "left")
+            .withColumn("error", F.concat(F.lit("product "), F.col("id").cast("string"), F.lit(": "), why))
+            .drop("field"))

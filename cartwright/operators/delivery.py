@@ -44,12 +44,23 @@ def delivery_outcomes(log: DataFrame) -> DataFrame:
         outcome_col(F.col("status")).alias("outcome"))
 
 
+def head_bytes(text: Column, n: int) -> Column:
+    """The longest start of ``text`` that takes at most ``n`` bytes and cuts no character."""
+    raw = text.cast("binary")
+
+    def inside(i: int) -> Column:  # byte i continues a character
+        return F.hex(F.substring(raw, i, 1)).rlike("^[89AB]")
+
+    end = F.when(~inside(n + 1), n).when(~inside(n), n - 1).when(~inside(n - 1), n - 2).otherwise(n - 3)
+    return F.make_valid_utf8(F.substring(raw, F.lit(1), end).cast("string"))
+
+
 def error_text(status: Column, body: Column) -> Column:
     """'HTTP n: ' + the body's top-level JSON message, else its first 500 bytes."""
     v = parse_json(body)
     msg = F.when(variant_type(v).startswith("OBJECT"), F.try_variant_get(v, "$.message", "string"))
     msg_ok = (variant_type(variant_at(v, "$.message")) == "STRING") & (msg != "")
-    head = F.make_valid_utf8(F.substring(F.coalesce(body, F.lit("")).cast("binary"), 1, 500).cast("string"))
+    head = head_bytes(F.coalesce(body, F.lit("")), 500)
     detail = F.when(F.coalesce(msg_ok, F.lit(False)), msg).otherwise(head)
     return F.concat(F.lit("HTTP "), status.cast("string"), F.lit(": "), detail)
 

@@ -44,6 +44,12 @@ class Catalog:
             self.t("product_to_category"), self.t("category_description"),
             self.t("product_special"), self.shop_lang, self.ctx, self.base_urls, as_of, keys)
 
+    def quarantine(self, as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
+        """The documents with the reason why one cannot be sent."""
+        invalid = cat.invalid_texts(self.t("product"), self.t("product_description"), self.t("manufacturer"),
+                                    self.shop_lang)
+        return cat.document_quarantine(self.documents(as_of, keys), invalid)
+
 
 # --- shops -------------------------------------------------------------------------------
 
@@ -150,7 +156,7 @@ def product_documents(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def document_quarantine(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return cat.document_quarantine(Catalog(spark, root).documents(as_of))
+    return Catalog(spark, root).quarantine(as_of)
 
 
 def catalog_size(spark: SparkSession, root: str) -> DataFrame:

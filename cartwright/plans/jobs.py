@@ -96,7 +96,7 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
         if keys.isEmpty():
             complete = True
             break
-        docs = cat.document_quarantine(c.documents(as_of, keys=keys))
+        docs = c.quarantine(as_of, keys)
         docs.write.mode("overwrite").parquet(f"{base}/built/wave={wave}")
         built = spark.read.parquet(f"{base}/built/wave={wave}")
         built.filter(F.col("error").isNotNull()).select("shop_id", "id", "error") \

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """A folder holding a finished Spark write (its _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

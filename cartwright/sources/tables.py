@@ -115,8 +115,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None) -> DataFrame:
     """The hook log with redelivered rows dropped: one row per ``seq``.
 
-    Rows sharing a seq are identical copies of one call, so keeping any one is
-    exact.  ``path_suffixes`` keeps only calls whose route path ends with one
+    Rows sharing a seq are identical copies of one call, so the distinct rows are
+    one per seq, found with a hash aggregate and no sort.  ``path_suffixes`` keeps only calls whose route path ends with one
     of them (e.g. ``'checkout/cart'``), before the de-duplication, so only
     those calls are shuffled.  ``until`` keeps calls at or before an instant;
     applied before the de-duplication, it reaches the parquet scan.
@@ -134,9 +134,9 @@ def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None)
         for suffix in path_suffixes[1:]:
             keep = keep | path.endswith(suffix)
         log = log.filter(keep)
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
 
 
 def delivery_rows(spark: SparkSession, root: str) -> DataFrame:
     """The delivery log with repeated rows dropped: one row per ``seq``."""
-    return read_table(spark, root, "delivery_log").dropDuplicates(["seq"])
+    return read_table(spark, root, "delivery_log").distinct()

@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from cartwright.config import drop_tables
 from cartwright.session import local_session
 
 
@@ -12,6 +13,7 @@ def spark():
     s = local_session(cores=8, shuffle_partitions=8,
                       extra={"spark.checkpoint.dir": f"{scratch}/checkpoint"})
     yield s
+    drop_tables(s)
     s.stop()
 
 

@@ -8,9 +8,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import frame
+from cartwright.config import drop_tables, materialize
 from cartwright.operators import catalog as cat
 from cartwright.operators import shops
 from cartwright.plans import catalog as plan
+from cartwright.plans.catalog import Catalog
+from cartwright.sources import read_table
+from cartwright.sources.store import exists
 
 UTC = dt.timezone.utc
 
@@ -122,3 +126,32 @@ def test_strict_reads_reject_mismatched_files(spark, scratch):
     spark.createDataFrame([(1, 2, "a")], "MANUFACTURER_ID long, Shop_Id long, name string") \
         .write.parquet(f"{scratch}/manufacturer.parquet")
     assert read_table(spark, scratch, "manufacturer").columns == ["manufacturer_id", "shop_id", "name"]
+
+
+class OneBadName(Catalog):
+    """The shop tables with one product name cut inside a character (made up for the test)."""
+
+    def __init__(self, spark, root, product_id):
+        super().__init__(spark, root)
+        self.product_id = product_id
+
+    def t(self, name):
+        df = super().t(name)
+        if name != "product_description":
+            return df
+        cut = F.unhex(F.lit("41C3")).cast("string")
+        return df.withColumn("name", F.when(F.col("product_id") == self.product_id, cut).otherwise(F.col("name")))
+
+
+def test_invalid_text_is_set_aside_without_stopping_the_job(spark, sf001):
+    product_id = read_table(spark, sf001, "product").agg(F.min("product_id")).first()[0]
+    rows = OneBadName(spark, sf001, product_id).quarantine().select("id", "error").collect()
+    assert len(rows) == read_table(spark, sf001, "product").count()
+    assert {r.error for r in rows if r.error} == {f"product {product_id}: name is not valid UTF-8"}
+
+
+def test_drop_tables_removes_only_written_tables(spark):
+    table = materialize(spark.range(3))
+    folder = table.inputFiles()[0].rsplit("/", 1)[0]
+    assert drop_tables(spark) >= 1
+    assert not exists(spark, folder)

@@ -30,13 +30,13 @@ def test_outcomes(spark):
 def test_error_texts(spark):
     df = frame(spark, "delivery_log", log_rows([
         ("ingest", None, 422, '{"message": "bad item"}'), ("ingest", None, 500, '{"error": {"message": "x"}}'),
-        ("ingest", None, 0, ""), ("ingest", None, 502, "<html>" + "é" * 600),
+        ("ingest", None, 0, ""), ("ingest", None, 502, "<html" + "é" * 600),
         ("ingest", None, 400, '{"message": ""}')]))
     out = [r.error for r in dl.delivery_error_extraction(df).orderBy("seq").collect()]
     assert out[0] == "HTTP 422: bad item"
     assert out[1] == 'HTTP 500: {"error": {"message": "x"}}'
     assert out[2] == "HTTP 0: "
-    assert len(out[3].encode()) <= len("HTTP 502: ") + 500
+    assert out[3] == "HTTP 502: <html" + "é" * 247  # 499 bytes: the next character would be cut
     assert out[4] == 'HTTP 400: {"message": ""}'
 
 
