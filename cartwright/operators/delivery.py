@@ -129,6 +129,13 @@ def sync_outage_report(log: DataFrame) -> DataFrame:
                     error_text(F.col("_last.status"), F.col("_last.body")).alias("last_error")))
 
 
+def delivered_items(log: DataFrame, items: DataFrame) -> DataFrame:
+    """Products that a successful ingest call carried, with the call's time (``sent_at``)."""
+    calls = log.filter((F.col("kind") == "ingest") & is_2xx(F.col("status"))) \
+        .select("shop_id", F.col("seq").alias("call_seq"), F.col("ts").alias("sent_at"))
+    return items.filter("built").join(calls, ["shop_id", "call_seq"])
+
+
 def sync_latency_report(changes: DataFrame, log: DataFrame, items: DataFrame) -> DataFrame:
     """How long each day's catalogue changes waited for their first successful delivery.
 
@@ -137,10 +144,8 @@ def sync_latency_report(changes: DataFrame, log: DataFrame, items: DataFrame) ->
     minimum from the product's last queue position down.  Waits are counted in
     whole seconds first; the percentiles are read from those counts exactly.
     """
-    calls = log.filter((F.col("kind") == "ingest") & is_2xx(F.col("status"))) \
-        .select("shop_id", F.col("seq").alias("call_seq"), F.col("ts").alias("_sent"))
-    sent = (items.filter("built").join(calls, ["shop_id", "call_seq"])
-            .groupBy("shop_id", "object_id", F.col("queue_seq").alias("seq")).agg(F.min("_sent").alias("_sent")))
+    sent = (delivered_items(log, items).groupBy("shop_id", "object_id", F.col("queue_seq").alias("seq"))
+            .agg(F.min("sent_at").alias("_sent")))
     down = (Window.partitionBy("shop_id", "object_id").orderBy(F.desc("seq"), F.desc_nulls_last("_sent"))
             .rowsBetween(Window.unboundedPreceding, 0))
     waited = (changes.select("shop_id", "object_id", "seq", "ts")
@@ -245,22 +250,16 @@ def resync_request_dedup(log: DataFrame, setting: DataFrame, handled: DataFrame
             .select("shop_id", "seq", "token", action.alias("action")))
 
 
-def unacknowledged_from_log(compacted: DataFrame, log: DataFrame) -> DataFrame:
-    """Pending changes a delivery run has not settled.
+def unacknowledged_from_log(compacted: DataFrame, log: DataFrame, items: DataFrame) -> DataFrame:
+    """Pending changes that no successful ingest call has carried.
 
-    A run settles a shop's changes when every ingest call of the run
-    succeeded; it covers the changes whose last arrival precedes the run's
-    first ingest call.  Changes edited after that (in flight) or covered only
-    by failed runs stay pending.
+    A call settles a product's change when the queue had taken in the change's
+    last arrival before the call; a product edited since then stays pending,
+    and so does one whose document could not be built.
     """
-    ingest = log.filter(F.col("kind") == "ingest")
-    runs = ingest.groupBy("shop_id", "run_id").agg(
-        F.min("ts").alias("_start"), F.bool_and(is_2xx(F.col("status"))).alias("_all_ok"))
-    horizon = runs.filter("_all_ok").groupBy("shop_id").agg(F.max("_start").alias("_settled_until"))
-    return (compacted.join(horizon, "shop_id", "left")
-            .filter(F.col("_settled_until").isNull()
-                    | (F.timestamp_millis(F.col("version")) > F.col("_settled_until")))
-            .drop("_settled_until"))
+    settled = delivered_items(log, items).groupBy("shop_id", "object_id").agg(F.max("queue_seq").alias("_upto"))
+    return (compacted.join(settled, ["shop_id", "object_id"], "left")
+            .filter(F.col("_upto").isNull() | (F.col("last_seq") > F.col("_upto"))).drop("_upto"))
 
 
 # --- signing and sending ------------------------------------------------------------

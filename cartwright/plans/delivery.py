@@ -101,7 +101,8 @@ def resync_request_dedup(spark: SparkSession, root: str, store: str | None = Non
 
 def unacknowledged_changes(spark: SparkSession, root: str) -> DataFrame:
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), read_table(spark, root, "product")))
-    return ch.compaction_columns(dl.unacknowledged_from_log(compacted, delivery_rows(spark, root)))
+    return ch.compaction_columns(dl.unacknowledged_from_log(compacted, delivery_rows(spark, root),
+                                                            read_table(spark, root, "delivery_item")))
 
 
 def credentials(setting: DataFrame) -> DataFrame:

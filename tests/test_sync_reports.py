@@ -134,3 +134,15 @@ def test_resync_acts_once_per_stored_token(spark):
     handled = spark.createDataFrame([(1, "b", at(1), 1)], "shop_id long, token string, ts timestamp, seq long")
     later = {r.seq: r.action for r in dl.resync_request_dedup(log, setting, handled).collect()}
     assert later == {2: "acknowledge", 3: "start_backfill"}
+
+
+def test_only_carried_changes_are_settled(spark):
+    log = _calls(spark, [(0, 200, "ingest"), (10, 500, "ingest")])
+    carried = [(1, 0, 10, True), (2, 0, 5, True), (3, 1, 10, True), (4, 0, 10, False)]
+    items = frame(spark, "delivery_item", [
+        {"delivery_item_id": i, "shop_id": 1, "object_id": obj, "call_seq": call, "queue_seq": upto, "built": built}
+        for i, (obj, call, upto, built) in enumerate(carried)])
+    pending = spark.createDataFrame([(1, obj, 7) for obj in range(1, 6)], "shop_id long, object_id long, last_seq long")
+    left = dl.unacknowledged_from_log(pending, log, items).collect()
+    # 1 was sent; 2 changed after its call, 3's call failed, 4 was not built and 5 never sent.
+    assert sorted(r.object_id for r in left) == [2, 3, 4, 5]
