@@ -29,6 +29,15 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` whose names start with ``prefix``; none when there is no ``path``."""
+    if not exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    found = [st.getPath() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(f.toString() for f in found if f.getName().startswith(prefix))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """A folder holding a finished Spark write (its _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
