@@ -282,11 +282,15 @@ def top_converting_terms(revenue: DataFrame, k: int = 10) -> DataFrame:
                     "value_cents"))
 
 
-def term_reach_estimate(adds: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Adds per search term and an HyperLogLog++ estimate of distinct sessions."""
+def term_reach_estimate(adds: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Adds per search term and an estimate of its distinct sessions.
+
+    The sketch of a term grows with its sessions, so a rare term's stays small
+    in the shuffle.  With ``lg_k`` 14 its standard error is 0.8 %.
+    """
     return (adds.filter(F.col("q") != "").groupBy("shop_id", "q")
             .agg(F.count("*").alias("adds"),
-                 F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("double").alias("sessions")))
 
 
 def session_search_funnel(adds: DataFrame, attribution: DataFrame, events: DataFrame,

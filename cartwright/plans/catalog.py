@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwright.config import DEFAULT_AS_OF, MODULE_CODE, MODULE_PREFIX
 from cartwright.operators import catalog as cat
 from cartwright.operators import patches, shops
-from cartwright.sources import read_table
+from cartwright.sources import check_files, read_table
 
 
 class Catalog:
@@ -70,16 +70,14 @@ def shop_language(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_table_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every shop's layout; all shop tables are read with their declared schemas first.
+    """Every shop's layout, once every file of the shop tables has proved to have its declared schema.
 
-    Reading a table whose columns or types differ from the declared schema
-    raises ``SchemaMismatch`` before any job runs.
+    A file whose columns or types differ raises ``SchemaMismatch``.
     """
-    c = Catalog(spark, root)
     for name in ("product", "product_description", "manufacturer", "product_to_category",
                  "category_description", "product_special", "languages", "shop_order", "order_product"):
-        c.t(name)
-    return shops.shop_table_scan(c.setting)
+        check_files(spark, root, name)
+    return shops.shop_table_scan(Catalog(spark, root).setting)
 
 
 def settings_snapshot(spark: SparkSession, root: str, defaults=None) -> DataFrame:

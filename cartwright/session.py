@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC for every timestamp, adaptive execution for
@@ -17,17 +19,19 @@ SESSION_CONF = {
 
 
 def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-               max_split_bytes: int = 256 << 20) -> dict[str, str]:
+               max_split_bytes: int = 256 << 20, shuffled_share: float = 0.2,
+               max_partitions: int = 20_000) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of shop tables and logs.
 
     The initial shuffle width gives each reduce task about
-    ``target_partition_bytes`` of input (adaptive execution then coalesces
-    small partitions and splits skewed ones, e.g. the hook log of the largest
-    shop or a bot session), and scan splits stay near ``max_split_bytes`` so a
-    task's input fits executor memory.  At 100 TB this is about 400,000
-    shuffle partitions before coalescing.
+    ``target_partition_bytes`` of shuffled data, taken as ``shuffled_share`` of
+    the input (adaptive execution then coalesces small partitions and splits
+    skewed ones, e.g. the hook log of the largest shop or a bot session), and
+    scan splits stay near ``max_split_bytes`` so a task's input fits executor
+    memory.  ``max_partitions`` bounds the number of blocks between map and
+    reduce tasks; beyond it partitions grow (1 GB each at 100 TB) and spill.
     """
-    partitions = max(8, -(-input_bytes // target_partition_bytes))
+    partitions = min(max_partitions, max(8, math.ceil(input_bytes * shuffled_share / target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),

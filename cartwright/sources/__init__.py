@@ -3,6 +3,7 @@
 from cartwright.sources.tables import (
     SCHEMAS,
     SchemaMismatch,
+    check_files,
     conform,
     delivery_rows,
     hook_calls,
@@ -10,5 +11,5 @@ from cartwright.sources.tables import (
     table_path,
 )
 
-__all__ = ["SCHEMAS", "SchemaMismatch", "conform", "delivery_rows", "hook_calls",
+__all__ = ["SCHEMAS", "SchemaMismatch", "check_files", "conform", "delivery_rows", "hook_calls",
            "read_table", "table_path"]

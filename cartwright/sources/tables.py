@@ -8,6 +8,8 @@ read into one model: optional columns absent from a file read as null.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,6 +114,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
+def check_files(spark: SparkSession, root: str, name: str) -> None:
+    """Raise ``SchemaMismatch`` unless every file of table ``name`` has the declared columns and types.
+
+    ``read_table`` sees one file's columns only, and would read what another
+    file lacks as null.  This reads the footer of each file, no rows.
+    """
+    def check(path: str) -> None:
+        try:
+            conform(spark.read.parquet(path), name)
+        except SchemaMismatch as fault:
+            raise SchemaMismatch(f"{fault} in {path}") from None
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, spark.read.parquet(table_path(root, name)).inputFiles()))
+
+
 def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None) -> DataFrame:
     """The hook log with redelivered rows dropped: one row per ``seq``.
 

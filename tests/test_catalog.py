@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import frame
@@ -13,7 +14,7 @@ from cartwright.operators import catalog as cat
 from cartwright.operators import shops
 from cartwright.plans import catalog as plan
 from cartwright.plans.catalog import Catalog
-from cartwright.sources import read_table
+from cartwright.sources import SchemaMismatch, check_files, read_table
 from cartwright.sources.store import exists
 
 UTC = dt.timezone.utc
@@ -116,10 +117,6 @@ def test_settings_snapshot_hides_secrets(spark, sf01):
 
 
 def test_strict_reads_reject_mismatched_files(spark, scratch):
-    import pytest
-
-    from cartwright.sources import SchemaMismatch, read_table
-
     spark.createDataFrame([(1, "x")], "product_id string, shop_id string").write.parquet(f"{scratch}/product.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "product")
@@ -155,3 +152,12 @@ def test_drop_tables_removes_only_written_tables(spark):
     folder = table.inputFiles()[0].rsplit("/", 1)[0]
     assert drop_tables(spark) >= 1
     assert not exists(spark, folder)
+
+
+def test_every_file_of_a_table_is_checked(spark, scratch):
+    path = f"{scratch}/manufacturer.parquet"
+    frame(spark, "manufacturer", [{"manufacturer_id": 1, "shop_id": 1, "name": "a"}]).write.parquet(path)
+    check_files(spark, scratch, "manufacturer")
+    frame(spark, "manufacturer", [{"manufacturer_id": 2, "shop_id": 1}]).drop("name").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="name is missing"):
+        check_files(spark, scratch, "manufacturer")
