@@ -1,11 +1,13 @@
-"""N-gram Jaccard join by chosen paths.
+"""N-gram Jaccard join by paths of smallest shingles.
 
-Texts are sets of word shingles.  Each set samples about one of its shingles
-per level and run with hash functions that all sets share, so similar sets
-tend to sample the same ones.  Sets that share a sampled shingle form a
-bucket; a bucket that is too large is split by the next level's shingles.
-Small buckets are compared by brute force, and independent runs repeat until
-a similar pair meets in one with the wanted recall.
+Texts are sets of word shingles.  Each set picks one of its shingles per level
+and run, the smallest by a hash function that all sets share, so two sets pick
+the same one as often as their similarity says.  Sets that pick the same
+shingle form a bucket; a bucket that is too large is split by the next level's
+shingles.  Small buckets are compared by brute force, and independent runs
+repeat until a similar pair meets in one with the wanted recall.  A pair in a
+split bucket must pick the same shingle at every level, so sets of large
+buckets take part in more runs.
 
 Sizes and short sketches tell which sets of a bucket may be similar; only
 those are compared in full.  A pair that meets in several buckets counts in
@@ -39,11 +41,22 @@ class Join:
     bucket: int = 400
     tile: int = 1000
 
+    def _runs(self, levels: int) -> int:
+        """Enough runs that a pair at the threshold picks the same shingles at all of ``levels`` levels of one.
+
+        Half of the pairs that ``recall`` lets go may be lost here.
+        """
+        return math.ceil(math.log((1 - self.recall) / 2) / math.log(1 - min(self.similarity, 0.9999) ** levels))
+
+    @property
+    def first_runs(self) -> int:
+        """The runs of every set: a similar pair shares a bucket, large or small, before any is split."""
+        return self._runs(1)
+
     @property
     def runs(self) -> int:
-        """Enough runs that a pair at the threshold misses all with probability ``1 - recall``."""
-        shared = 2 / (1 + self.similarity)  # expected shingles that both sides of such a pair sample
-        return math.ceil(-math.log(1 - self.recall) / shared)
+        """The runs of sets in large buckets: a similar pair stays together through all levels."""
+        return self._runs(self.levels)
 
 
 def _factors(how: Join) -> np.ndarray:
@@ -51,12 +64,12 @@ def _factors(how: Join) -> np.ndarray:
 
 
 def sampled_sets(texts: pa.Array, how: Join) -> pa.StructArray:
-    """Digest, size and sketch of each text's shingle set, and the shingles sampled per run and level.
+    """Digest, size and sketch of each text's shingle set, and the shingle picked per run and level.
 
-    The sketch has one byte of the smallest shingle hash per function; two
-    sets agree in about as many bytes as their similarity says.
+    Picks are 32-bit hashes.  The sketch has one more byte per pick; two sets
+    agree in about as many bytes as their similarity says.
     """
-    nodes, sizes, sketches, picks, counts = [], [], [], [], []
+    nodes, sizes, sketches, picks = [], [], [], []
     factors = _factors(how)
     for _, some in text_slices(texts):
         shingles, first = words_of(some).shingles(how.words)
@@ -64,20 +77,14 @@ def sampled_sets(texts: pa.Array, how: Join) -> pa.StructArray:
             own = np.unique(shingles[a:b])
             sizes.append(len(own))
             nodes.append(int(mix(np.array([np.bitwise_xor.reduce(mix(own)) + np.uint64(len(own))], np.uint64)).view(np.int64)[0]))
-            if not len(own):
-                sketches.append(b"")
-                counts.append(np.zeros(len(factors), np.int64))
-                continue
-            below = np.uint64(min(2**64 - 1, int(2**64 / (how.similarity * len(own)))))
-            hashes = own[None, :] * factors[:, None]
-            run, at = np.nonzero(hashes < below)
-            sketches.append(mix(hashes.min(axis=1)).astype(np.uint8).tobytes())
-            counts.append(np.bincount(run, minlength=len(factors)))
-            picks.append(own[at].view(np.int64))
-    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1)
-    inner = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(picks) if picks else [], pa.int64()))
-    outer = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1) * len(factors), pa.int32()), inner)
-    return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), outer],
+            wide = max(1, 4_000_000 // max(1, len(own)))
+            blocks = [factors[at:at + wide, None] for at in range(0, len(factors), wide)] if len(own) else []
+            smallest = mix(np.concatenate([np.zeros(0, np.uint64)] + [(own[None, :] * block).min(axis=1) for block in blocks]))
+            sketches.append(smallest.astype(np.uint8).tobytes())
+            picks.append((smallest >> np.uint64(32)).astype(np.uint32).view(np.int32))
+    ends = np.cumsum([0] + [len(p) for p in picks])
+    picked = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(picks) if picks else [], pa.int32()))
+    return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), picked],
                                       ["node", "size", "sketch", "picks"])
 
 
@@ -98,19 +105,25 @@ def buckets(nodes: DataFrame, how: Join) -> DataFrame:
     are dealt into parts, and every two parts meet in a bucket.  Of buckets
     with the same nodes one is kept.
     """
-    def sampled(rows: DataFrame, depth: int, *path: str) -> DataFrame:
-        """Extend each path by the shingles that its node samples at this level."""
-        pick = F.explode(F.get("picks", F.col("run") * how.levels + depth)).alias("pick")
-        return materialize(rows.select("node", "run", *path, pick).select("node", "run", F.xxhash64(*(path or ["run"]), "pick").alias("path")))
-
-    runs = F.explode(F.array(*[F.lit(r) for r in range(how.runs)])).alias("run")
-    open_paths, done = sampled(nodes.select("node", "picks", runs), 0), []
+    def extended(rows: DataFrame, depth: int, *path: str) -> DataFrame:
+        """Extend each path by the shingle that its node picks at this level."""
+        pick = F.get("picks", F.col("run") * how.levels + depth)
+        return materialize(rows.select("node", "run", F.xxhash64(*(path or ["run"]), pick).alias("path")))
+
+    def started(some: DataFrame, first: int, last: int) -> DataFrame:
+        return extended(some.select("node", "picks", F.explode(F.sequence(F.lit(first), F.lit(last - 1))).alias("run")), 0)
+
+    open_paths, done = started(nodes, 0, how.first_runs), []
+    if how.runs > how.first_runs:
+        large = open_paths.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") > how.bucket)
+        crowded = materialize(open_paths.join(large, "path").select("node").distinct())
+        open_paths = open_paths.unionByName(started(nodes.join(crowded, "node"), how.first_runs, how.runs))
     for depth in range(1, how.levels + 1):
         sizes = materialize(open_paths.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"))
         done.append(open_paths.join(sizes.where(F.col("n") <= how.bucket), "path").select("path", "node"))
         large = open_paths.join(sizes.where(F.col("n") > how.bucket), "path")
         if depth < how.levels:
-            open_paths = sampled(large.join(nodes.select("node", "picks"), "node"), depth, "path")
+            open_paths = extended(large.join(nodes.select("node", "picks"), "node"), depth, "path")
     parts = F.ceil(F.col("n") * 2 / how.tile).cast("int")
     tiled = large.select("path", "node", parts.alias("parts"), F.pmod(F.xxhash64("node", "path"), parts).cast("int").alias("part"))
     tiled = tiled.select("path", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
@@ -252,7 +265,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", how: Jo
     fewer words is a single shingle; texts without words, null ones too, are
     equal.  Rows with null or repeated ids are documents like others.
     """
-    sampled = F.arrow_udf(lambda t: sampled_sets(t, how), "struct<node:bigint,size:bigint,sketch:binary,picks:array<array<bigint>>>")
+    sampled = F.arrow_udf(lambda t: sampled_sets(t, how), "struct<node:bigint,size:bigint,sketch:binary,picks:array<int>>")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("key"))
     rows = materialize(texts.select("id", "key", sampled("text").alias("s")).select("id", "key", "s.*"))
     nodes = materialize(rows.groupBy("node").agg(F.min("key").alias("key"), F.min("id").alias("first"), F.count("*").alias("documents")))

@@ -51,6 +51,17 @@ def test_groups_and_links_equal_all_pairs(spark, rows, bucket):
     assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found) == expected(rows)
 
 
+def test_no_link_is_lost_where_every_level_splits_buckets(spark):
+    rng, rows, wanted = random.Random(5), [], []
+    for _ in range(60):
+        base = prose(rng, 230)
+        group = [(len(rows) + i, edited(rng, base, rng.randrange(6))) for i in range(40)]
+        rows += group
+        wanted += expected(group)
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), how=Join(bucket=8, tile=24)).collect()
+    assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found) == sorted(wanted)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, rows):
     docs = spark.createDataFrame([(i, t, 5) for i, t in rows], "doc_id long, text string, node int")
     kept = without_near_copies(docs).collect()
