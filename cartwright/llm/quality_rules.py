@@ -32,12 +32,15 @@ class Bands:
     highest ratio) in ascending order; shorter texts than the first are not
     judged.  A text of two or more chunks also fails when more than
     ``odd_share`` of them leave ``chunk_band``.
+
+    From 2048 bytes up the lowest ratios lie between base64 (1.33 at most) and
+    prose (a chunk of Chinese has 1.64 or more, of European languages 1.9).
     """
 
     by_length: tuple[tuple[int, float, float], ...] = (
-        (128, 0.9, 3.0), (512, 1.2, 4.0), (2048, 1.3, 5.0), (8192, 1.4, 6.0), (65536, 1.4, 8.0))
+        (128, 0.9, 3.0), (512, 1.2, 4.0), (2048, 1.4, 5.0), (8192, 1.5, 6.0), (65536, 1.5, 8.0))
     chunk_bytes: int = 4096
-    chunk_band: tuple[float, float] = (1.25, 5.0)
+    chunk_band: tuple[float, float] = (1.55, 5.0)
     odd_share: float = 0.2
     level: int = 3
 
