@@ -30,8 +30,8 @@ class Bands:
 
     ``by_length`` holds (bytes from which the band applies, lowest ratio,
     highest ratio) in ascending order; shorter texts than the first are not
-    judged.  A text of two or more chunks also fails when more than
-    ``odd_share`` of them leave ``chunk_band``.
+    judged.  A text longer than a chunk also fails when more than ``odd_share``
+    of its chunks leave ``chunk_band``; the last chunk ends with the text.
 
     From 2048 bytes up the lowest ratios lie between base64 (1.33 at most) and
     prose (a chunk of Chinese has 1.64 or more, of European languages 1.9).
@@ -89,12 +89,12 @@ def compression_verdict(text: bytes, bands: Bands, packer) -> tuple[float | None
     band = next((b for b in reversed(bands.by_length) if len(text) >= b[0]), None)
     passes = band is None or band[1] <= ratio <= band[2]
     size = bands.chunk_bytes
-    whole = len(text) // size
-    if whole < 2:
+    if len(text) <= size:
         return ratio, None, passes
+    starts = [*range(0, len(text) - size, size), len(text) - size]
     low, high = bands.chunk_band
-    odd = sum(not low <= size / len(packer.compress(text[i * size:(i + 1) * size])) <= high for i in range(whole))
-    return ratio, odd / whole, passes and odd / whole <= bands.odd_share
+    odd = sum(not low <= size / len(packer.compress(text[i:i + size])) <= high for i in starts)
+    return ratio, odd / len(starts), passes and odd / len(starts) <= bands.odd_share
 
 
 def judge(texts: pa.Array, rules: Rules) -> pa.StructArray:
