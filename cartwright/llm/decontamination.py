@@ -60,7 +60,12 @@ def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
             .groupBy(F.col("_id").alias(id), F.col("_item").alias(item)).agg(F.max("containment").alias("containment")))
 
 
-def without_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", **how) -> DataFrame:
-    """The documents that contain none of the items, with all their columns."""
-    leaks = materialize(contained_items(docs, items, id=id, **how).select(F.col(id).alias("_leak")).distinct())
-    return docs.join(leaks, F.col(id).eqNullSafe(F.col("_leak")), "left_anti")
+def without_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", **how) -> DataFrame:
+    """The documents that contain none of the items, with all their columns.
+
+    Rows are told apart by id and text, so a clean text stays even if its id,
+    or its lack of one, is shared with a text that goes.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(id, text))
+    leaks = materialize(contained_items(keyed, items, id="_key", text=text, **how).select("_key").distinct())
+    return keyed.join(leaks, "_key", "left_anti").drop("_key")

@@ -37,3 +37,12 @@ def test_pairs_equal_all_comparisons(spark):
     assert clean.columns == table.columns
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {i for i, _ in wanted}
     assert contained_items(table.limit(0), tests, **how).count() == contained_items(table, tests.limit(0), **how).count() == 0
+
+
+def test_clean_texts_stay_where_a_leak_has_the_same_id(spark):
+    rng = random.Random(10)
+    item, clean, other = (prose(rng, 40) for _ in range(3))
+    rows = [(None, "see " + item), (None, clean), (7, item), (7, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (7, other), (None, None)}
