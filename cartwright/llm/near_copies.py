@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.config import materialize
@@ -296,11 +296,15 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", how: Jo
     return rows.select("id", "node").join(known, "node").select(F.col("id").alias(id), "class_id", "n_links", "n_texts")
 
 
-def without_near_copies(docs: DataFrame, id: str = "doc_id", **how) -> DataFrame:
-    """The document with the smallest id of every group, with all its columns.
+def without_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", **how) -> DataFrame:
+    """One document of every group, that with the smallest id, with all its columns.
 
-    Rows with the same id stay or go together; documents with a null id stay
-    only where no other document is in their group.
+    Null ids come after all others.  Where ids repeat, one of their texts is
+    chosen, and of rows that are equal in both any one.
     """
-    kept = materialize(near_copies(docs, id=id, **how).where(F.col(id).eqNullSafe(F.col("class_id"))).select(F.col(id).alias("_kept")).distinct())
-    return docs.join(kept, F.col(id).eqNullSafe(F.col("_kept")), "left_semi")
+    key = F.xxhash64(id, text)
+    row = F.struct(F.col(id).isNull().alias("unknown"), F.col(id).alias("id"), key.alias("key"))
+    groups = near_copies(docs.select(row.alias("row"), F.col(text).alias("text")), id="row", **how)
+    kept = materialize(groups.where("row <=> class_id").select(F.col("row.key").alias("_key")).distinct())
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").withColumn("_nth", nth).where("_nth = 1").drop("_key", "_nth")

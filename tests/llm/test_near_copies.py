@@ -69,6 +69,16 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, rows):
     assert sorted(r.doc_id for r in kept) == sorted({int(c) for _, c, _ in expected(rows)})
 
 
+def test_one_row_of_each_group_stays_where_ids_are_null_or_repeated(spark):
+    rng = random.Random(4)
+    alone, shared, twice, unnamed = (prose(rng, 200) for _ in range(4))
+    rows = [(None, alone), (1, shared), (None, edited(rng, shared, 1)), (2, twice), (2, twice), (1, twice + " end"),
+            (None, unnamed), (None, unnamed), (None, edited(rng, unnamed, 1))]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    assert {(None, alone), (1, shared), (1, twice + " end")} < {(r.doc_id, r.text) for r in kept}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == 0
