@@ -4,7 +4,8 @@ A byte-pair vocabulary packs ordinary words and identifiers into few tokens;
 a random string falls apart into tokens of one or two characters.  Long
 unbroken strings with a low number of characters per token are reported as
 ``random``, unless they are digests, UUIDs or plain identifiers, or overlap
-what a pattern has found.
+what a pattern has found.  Letters of one case may be a long word, so a lower
+limit holds for them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)\Z")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
+WORD = re.compile(r"(?:[A-Za-z][a-z]*|[A-Z]+)\Z")
 UUID = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})\Z")
 IDENTIFIER = re.compile(r"(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?:[-_/+=]+(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+))*\Z")
 
@@ -51,6 +53,7 @@ class TokenTest:
     ranks: str = "byte_bpe_50k.tiktoken"
     folder: str | None = None
     max_chars_per_token: float = 2.0
+    max_chars_per_token_in_words: float = 1.8  # long compounds, also in capitals, have 1.86 or more
 
 
 @lru_cache(maxsize=2)
@@ -64,9 +67,9 @@ def encoder(path: str):
 
 
 def known(string: str) -> bool:
-    """Digests, UUIDs, and identifiers made of whole words and numbers."""
+    """Digests, UUIDs, and identifiers made of several words and numbers."""
     return bool(DIGEST.match(string) and len(string) in DIGEST_LENGTHS or UUID.match(string)
-                or IDENTIFIER.match(string))
+                or IDENTIFIER.match(string) and not WORD.match(string))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -86,7 +89,8 @@ def random_spans(text: str, taken: list[tuple[int, int, int]], test: TokenTest,
         a, b = m.span()
         if known(m[0]) or any(s < b and a < e for s, _, e in taken):
             continue
-        if (b - a) < test.max_chars_per_token * len(encoding.encode_ordinary(m[0])):
+        limit = test.max_chars_per_token_in_words if WORD.match(m[0]) else test.max_chars_per_token
+        if (b - a) < limit * len(encoding.encode_ordinary(m[0])):
             found.append((a, 3, b))
     return found
 
