@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.llm import (
     decontamination,
+    duplicate_groups,
     mixing,
     near_copies,
     quality_classifier,
@@ -81,3 +82,8 @@ def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of near copies and number of links of every document."""
     return near_copies.near_copies(table(spark, root, "documents"))
+
+
+def group_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicates of every document, and whether it is the one to keep."""
+    return duplicate_groups.duplicate_groups(table(spark, root, "documents"))
