@@ -7,10 +7,10 @@ similarity tells whether it may still be similar, and pairs for which that is
 less likely than ``miss`` are given up.  What survives is compared exactly.
 
 Only the groups are wanted, so no pair is checked whose texts are connected
-already.  At first every text of a bucket is compared with one of them alone,
-which connects a group of near copies at a cost in proportion to its size.
-Then texts of one bucket that are still unconnected are compared with each
-other, large buckets in tiles.
+already.  At first every text is compared with one other text of its buckets,
+which connects most of a group of near copies at a cost in proportion to its
+size.  Then texts of one bucket that are still unconnected are compared with
+each other, large buckets in tiles.
 """
 
 from __future__ import annotations
@@ -47,7 +47,6 @@ class Search:
     batch: int = 15
     miss: float = 1e-6
     tile: int = 1000
-    stars: int = 2
 
     def least_matches(self) -> list[int]:
         """Fewest equal hashes after each batch with which a pair may still be similar.
@@ -141,24 +140,23 @@ def _linked(group: dict, how: Search) -> list[tuple[int, int]]:
 def _unsettled(members: DataFrame) -> DataFrame:
     """Buckets whose texts are not all connected yet, one of those with the same texts.
 
-    ``main`` is the label of most of its texts, ``others`` the number of the rest.
+    ``main`` is the label of most of its texts, ``others`` the number of the
+    rest.  ``pivot`` is the text with the main label that shares buckets with
+    most texts, as the origin of a group does.
     """
-    labels = members.groupBy("path", "label").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-    size = F.struct("n", "label")
-    paths = labels.groupBy("path").agg(F.count("*").alias("labels"), F.sum("n").alias("texts"), (F.sum("n") - F.max("n")).alias("others"),
-                                       F.max(size)["label"].alias("main"), F.bit_xor("nodes").alias("nodes"))
-    first = F.min(F.struct("path", "others", "main")).alias("first")
-    return paths.where("labels > 1").groupBy("texts", "nodes").agg(first).select("texts", "first.*")
-
-
-def _stars(members: DataFrame, round: int, how: Search) -> DataFrame:
-    """Groups of one text and those that share a bucket with it; each text joins one group."""
-    order = F.struct(F.xxhash64(F.lit(round), "node").alias("order"), F.col("node").alias("pivot"))
-    pivots = members.groupBy("path").agg(F.min(order).alias("first"))
-    chosen = members.join(pivots, "path").where("node != first.pivot").groupBy("node").agg(F.min("first").alias("first"))
-    parts = chosen.groupBy("first.pivot").agg(F.ceil(F.count("*") / how.tile).cast("int").alias("parts"))
-    pairs = chosen.select("node", "first.pivot").join(parts, "pivot")
-    around = pairs.select(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "parts").cast("int")).alias("path"), "node", F.lit(1).cast("long").alias("label"))
+    labels = members.groupBy("path", "label").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"),
+                                                  F.max(F.struct("weight", "node")).alias("pivot"))
+    paths = labels.groupBy("path").agg(F.count("*").alias("labels"), F.sum("n").alias("texts"), F.max(F.struct("n", "pivot", "label")).alias("main"),
+                                       F.bit_xor("nodes").alias("nodes"))
+    found = paths.where("labels > 1").select("path", "texts", "nodes", F.expr("texts - main.n").alias("others"), "main.label", "main.pivot")
+    return found.groupBy("texts", "nodes").agg(F.min(F.struct("path", "others", F.col("label").alias("main"), "pivot")).alias("first")).select("texts", "first.*")
+
+
+def _around(pairs: DataFrame, how: Search) -> DataFrame:
+    """Groups of a ``pivot`` and the texts (``node``) to be compared with it, at most about ``how.tile`` in each."""
+    parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / how.tile).cast("int").alias("parts"))
+    dealt = pairs.join(parts, "pivot")
+    around = dealt.select(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "parts").cast("int")).alias("path"), "node", F.lit(1).cast("long").alias("label"))
     centres = parts.select(F.col("pivot").alias("node"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     return around.unionByName(centres.select(F.xxhash64("node", "part").alias("path"), "node", F.lit(0).cast("long").alias("label")))
 
@@ -198,9 +196,14 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", ho
     nodes = materialize(rows.where("size > 0").groupBy("node").agg(
         F.min("key").alias("key"), F.min(known).alias("first"), *[F.any_value(c).alias(c) for c in ("size", "signature", "bands")]))
     members = materialize(nodes.select("node", F.explode("bands").alias("path")))
-    shared = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1").select("path")
+    shared = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "path"))
-    sets = F.arrow_udf(lambda t: shingle_sets(t, how), "binary")
+    weights = materialize(members.groupBy("node").agg(F.sum("n").alias("weight")))
+    members = materialize(members.select("path", "node").join(weights, "node"))
+    # Rows equal in id and text share a key; per_bucket takes the first of them.  Candidates grow with the corpus, so they are merged, not broadcast.
+    candidates = nodes.select("node", "key").join(weights.select("node"), "node").hint("merge")
+    shingled = F.arrow_udf(lambda t: shingle_sets(t, how), "binary")
+    sets = materialize(texts.select("key", "text").join(candidates, "key").select("node", shingled("text").alias("set")))
 
     def each_group(rows: DataFrame, work, schema: str) -> DataFrame:
         spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -214,23 +217,18 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", ho
         signed = nodes.select("node", "size", "signature")
         promising = each_group(groups.join(signed, "node"), _promising, "path long, node long")
         wanted = groups.join(promising, ["path", "node"]).groupBy("node").agg(F.collect_list(F.struct("path", "label")).alias("groups"))
-        wanted = materialize(wanted.join(nodes.select("node", "key", "size", "signature"), "node"))
-        # Rows equal in id and text share a key; per_bucket takes the first of them.
-        found = texts.select("key", "text").join(wanted.hint("merge"), "key").withColumn("set", sets("text")).drop("text", "key")
-        found = found.withColumn("group", F.explode("groups")).select("group.*", "node", "size", "signature", "set", F.lit(joined).alias("joined"))
-        return each_group(found, _linked, "node long, root long")
+        found = sets.join(wanted, "node").join(signed, "node").withColumn("group", F.explode("groups"))
+        return each_group(found.select("group.*", "node", "size", "signature", "set", F.lit(joined).alias("joined")), _linked, "node long, root long")
 
     roots = spark.createDataFrame([], "node long, root long")
 
     def labelled(roots: DataFrame) -> DataFrame:
-        return materialize(members.join(roots, "node", "left").select("path", "node", F.coalesce("root", "node").alias("label")))
-
-    found, current = roots, labelled(roots)
-    for round in range(how.stars):
-        unsettled = materialize(_unsettled(current))
-        found = found.unionByName(links(_stars(current.join(unsettled.select("path"), "path"), round, how), joined=False))
-        roots = components(found)
-        current = labelled(roots)
+        return materialize(members.join(roots, "node", "left").select("path", "node", "weight", F.coalesce("root", "node").alias("label")))
+
+    current = labelled(roots)
+    choice = current.join(materialize(_unsettled(current)), "path").where("label != main")
+    found = links(_around(materialize(choice.groupBy("node").agg(F.max("pivot")["node"].alias("pivot"))), how), joined=False)
+    current = labelled(components(found))
     found = found.unionByName(links(_tiles(current, materialize(_unsettled(current)), how), joined=True))
     roots = components(found)
     grouped = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -36,7 +36,7 @@ def rows():
                                      (906, "É one"), (907, "é one"), (None, "alone here"), (908, "x"), (908, "x"), (909, "y " * 30_000)]
 
 
-@pytest.mark.parametrize("how", [Search(), Search(tile=20), Search(tile=20, stars=0)])
+@pytest.mark.parametrize("how", [Search(), Search(tile=20)])
 def test_groups_equal_all_pairs(spark, rows, how):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
     found = duplicate_groups(docs, how=how).collect()
