@@ -1,111 +1,102 @@
 """Guarded merge of partial setting updates into current settings.
 
-A patch is a posted form: rows ``(shop_id, seq, key, value)`` sharing a
-``seq``.  Each key has a rule.  A posted value applies only when it passes
-its rule; an absent or invalid value keeps the old one, and invalid ones are
-reported.  A gate field posted blank voids the rest of its group in that
-patch, and paired fields apply together or not at all.  Patches apply in
-``seq`` order, so per key the last accepted value wins.
+Updates come from two sources.  A ``form`` is what the merchant posted: each
+value must be one that the form offers, and an unticked box is absent.  A
+``service`` update holds fields of a service response, where an empty field
+means nothing.  A value that is absent, empty or refused keeps the old one.
+Updates apply in the order of their ``seq``, so the last accepted value wins.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.shops import SECRET_KEYS
 
+_PADDING = " \t\n\r\0\x0b"
 
-@dataclass(frozen=True)
-class FieldRule:
-    """How a posted value for ``key`` is checked.
+# Values that the form offers.
+FORM_CHOICES = {
+    "design_look": ("roomy", "compact", "images", "text"),
+    "design_scheme": ("light", "dark", "auto"),
+    "design_corners": ("rounded", "soft", "square"),
+    "design_width": ("auto", "wide", "match"),
+    "design_filters": ("auto", "top", "off"),
+}
+FORM_BOXES = ("results_takeover", "show_badge")
+SERVICE_FIELDS = ("scoped_search_key", "collection", "engine_host", "search_public_id", "widget_loader_url", "widget_bundle_url",
+                  "events_url", "events_token")
+SERVICE_KEY = "scoped_search_key"  # a response without it says nothing about the search
+EVENT_FIELDS = ("events_url", "events_token")  # of no use without each other
+
+
+def _colour(value: Column) -> Column:
+    """A hex colour with three or six digits as ``#`` and lower case; '' clears it; null for anything else."""
+    digits = F.regexp_replace(value, "^#", "")
+    return F.when(value == "", value).when(digits.rlike(r"^([0-9A-Fa-f]{3}|[0-9A-Fa-f]{6})\z"), F.concat(F.lit("#"), F.lower(digits)))
 
-    ``allowed``: the values accepted; ``pattern``: a regular expression the
-    whole value must match; ``free_text``: any value, '' clears the field.
-    ``group`` / ``gate``: a blank gate field voids its group's other values in
-    the same patch.  ``pair``: fields sharing a pair name apply together.
-    """
 
-    key: str
-    allowed: tuple[str, ...] | None = None
-    pattern: str | None = None
-    free_text: bool = False
-    group: str | None = None
-    gate: bool = False
-    pair: str | None = None
-
-
-# Rules for the module's own settings (keys without prefix, upper case).
-MODULE_RULES = (
-    FieldRule("STATUS", allowed=("0", "1")),
-    FieldRule("SHARE_SEARCH_DATA", allowed=("0", "1")),
-    FieldRule("CONNECTED", allowed=("0", "1")),
-    FieldRule("WIDGET_THEME", allowed=("auto", "light", "dark")),
-    FieldRule("INSTALL_ID", pattern=r"[0-9a-f]{32}"),
-    FieldRule("API_URL", pattern=r"https?://[^\s]+"),
-    FieldRule("SYNC_KEY_ID", pattern=r"[A-Za-z0-9_\-]+", group="credentials", gate=True, pair="credentials"),
-    FieldRule("SYNC_SECRET", pattern=r"[A-Za-z0-9_\-]+", group="credentials", pair="credentials"),
-    FieldRule("SCOPED_SEARCH_KEY", free_text=True, group="credentials"),
-    FieldRule("RESYNC_TOKEN_DONE", free_text=True),
-)
-
-
-def _rules_frame(spark, rules) -> DataFrame:
-    rows = [(r.key, list(r.allowed) if r.allowed is not None else None, r.pattern, r.free_text,
-             r.group, r.gate, r.pair) for r in rules]
-    return spark.createDataFrame(rows, "key string, allowed array<string>, pattern string, free_text boolean, "
-                                       "grp string, gate boolean, pair string")
-
-
-def check_patches(patches: DataFrame, rules=MODULE_RULES) -> DataFrame:
-    """Every posted value with ``accepted`` and, when refused, a ``reason``."""
-    spark = patches.sparkSession
-    # The rule list is a small parameter: broadcasting it is bounded by its length.
-    r = F.broadcast(_rules_frame(spark, rules))
-    p = patches.join(r, "key", "left")
-    v = F.col("value")
-    ok_value = (F.when(F.col("free_text"), F.lit(True))
-                .when(F.col("allowed").isNotNull(), F.array_contains("allowed", v))
-                .when(F.col("pattern").isNotNull(),
-                      F.regexp_like(v, F.concat(F.lit("^(?:"), F.col("pattern"), F.lit(")\\z"))))
-                .otherwise(F.lit(False)))
-    p = p.withColumn("_known", F.col("free_text").isNotNull()).withColumn(
-        "_valid", F.col("_known") & F.coalesce(ok_value, F.lit(False)))
-    gates = (p.filter(F.col("gate") & (v == ""))
-             .select("shop_id", "seq", F.col("grp").alias("grp"), F.lit(True).alias("_void")).distinct())
-    p = p.join(gates, ["shop_id", "seq", "grp"], "left")
-    voided = F.col("_void").isNotNull() & ~F.coalesce(F.col("gate"), F.lit(False))
-    pairs = (p.filter(F.col("pair").isNotNull())
-             .groupBy("shop_id", "seq", "pair")
-             .agg(F.bool_and("_valid").alias("_pair_ok"), F.countDistinct("key").alias("_pair_n")))
-    need = (_rules_frame(spark, rules).filter(F.col("pair").isNotNull()).groupBy("pair")
-            .agg(F.countDistinct("key").alias("_pair_need")))
-    pairs = pairs.join(F.broadcast(need), "pair").withColumn(
-        "_pair_ok", F.col("_pair_ok") & (F.col("_pair_n") == F.col("_pair_need")))
-    p = p.join(pairs.select("shop_id", "seq", "pair", "_pair_ok"), ["shop_id", "seq", "pair"], "left")
-    reason = (F.when(~F.col("_known"), "unknown_key")
-              .when(~F.col("_valid"), "invalid_value")
-              .when(voided, "gate_blank")
-              .when(F.col("pair").isNotNull() & ~F.coalesce(F.col("_pair_ok"), F.lit(False)), "pair_incomplete"))
-    return p.select("shop_id", "seq", "key", "value", reason.isNull().alias("accepted"), reason.alias("reason"))
-
-
-def guarded_patch_merge(current: DataFrame, patches: DataFrame, rules=MODULE_RULES) -> DataFrame:
-    """Current settings with accepted patch values folded in, last accepted value per key.
-
-    ``current`` is (shop_id, key, value).  Returns (shop_id, key, value,
-    patched, refused, last_refusal): whether a posted value replaced the old
-    one, how many posted values were refused, and why the last one was.
-    Credentials are merged like other keys but left out of the result.
+def _address(value: Column) -> Column:
+    """An https address without slashes at its end; null for anything else, as signed requests go there."""
+    return F.when(value.rlike(r"(?i)^https://[a-z0-9.-]+(:[0-9]+)?(/[^\n]*)?\z"), F.rtrim(value, F.lit("/")))
+
+
+def check_patches(current: DataFrame, patches: DataFrame) -> DataFrame:
+    """Every received field with the value to store (``accepted``), or why it is refused (``reason``).
+
+    ``current`` is (shop_id, key, value); ``patches`` is (shop_id, seq,
+    source, field, value).  Each form has a row for each of its boxes, posted
+    or not.  Both columns are null where an empty value says nothing.
+    """
+    forms = patches.where("source = 'form'").groupBy("shop_id", "seq").agg(
+        *[F.max(F.when(F.col("field") == box, F.col("value"))).alias(box) for box in FORM_BOXES])
+    ticked = [F.struct(F.lit(box).alias("field"), F.when(F.coalesce(box, F.lit("")).isin("", "0"), "0").otherwise("1").alias("accepted")) for box in FORM_BOXES]
+    boxes = forms.select("shop_id", "seq", F.inline(F.array(*ticked))).withColumn("reason", F.lit(None).cast("string"))
+
+    # A shop is connected while it holds a key id and a secret.
+    connected = (current.where(F.col("key").isin("SYNC_KEY_ID", "SYNC_SECRET") & (F.col("value") != ""))
+                 .groupBy("shop_id").agg((F.countDistinct("key") == 2).alias("connected")))
+    update = Window.partitionBy("shop_id", "seq", "source")
+    field, given = F.col("field"), F.col("value") != ""
+
+    def present(name: str) -> Column:
+        return F.coalesce(F.bool_or((field == name) & given).over(update), F.lit(False))
+
+    rows = (patches.where(~((F.col("source") == "form") & field.isin(*FORM_BOXES))).join(connected, "shop_id", "left")
+            .withColumns({"keyed": present(SERVICE_KEY), "paired": present(EVENT_FIELDS[0]) & present(EVENT_FIELDS[1])}))
+    posted = F.btrim("value", F.lit(_PADDING))
+    of_form, of_service = F.col("source") == "form", F.col("source") == "service"
+    accepted = F.when(of_form & (field == "design_accent"), _colour(posted)).when(of_form & (field == "api_url"), _address(posted))
+    for name, offered in FORM_CHOICES.items():
+        accepted = accepted.when(of_form & (field == name), F.when(posted.isin(*offered), posted))
+    accepted = accepted.when(of_service, F.when(given, F.col("value")))
+    known = (of_form & field.isin("design_accent", "api_url", *FORM_CHOICES)) | (of_service & field.isin(*SERVICE_FIELDS))
+    says_nothing = (of_form & (field == "api_url") & (posted == "")) | (of_service & ~given & ~field.isin(*EVENT_FIELDS))
+    reason = (F.when(~known, "unknown_field")
+              .when(of_service & ~F.col("keyed"), "no_search_key")
+              .when(says_nothing, None)
+              .when(of_form & (field == "api_url") & F.coalesce("connected", F.lit(False)), "connected")
+              .when(of_service & field.isin(*EVENT_FIELDS) & ~F.col("paired"), "pair_incomplete")
+              .when(accepted.isNull(), "invalid_value"))
+    checked = rows.select("shop_id", "seq", "field", accepted.alias("accepted"), reason.alias("reason"))
+    return checked.withColumn("accepted", F.when(F.col("reason").isNull(), F.col("accepted"))).unionByName(boxes)
+
+
+def guarded_patch_merge(current: DataFrame, patches: DataFrame) -> DataFrame:
+    """Current settings with all received updates folded in.
+
+    Returns (shop_id, key, value, patched, refused, last_refusal): whether a
+    received value replaced the old one, how many were refused, and why the
+    last one was.  Credentials are merged like other keys but left out of
+    the result.
     """
-    checked = check_patches(patches, rules)
+    checked = check_patches(current, patches).withColumn("key", F.upper("field"))
+    last = F.max(F.when(F.col("accepted").isNotNull(), F.struct("seq", "accepted")))["accepted"]
     posted = checked.groupBy("shop_id", "key").agg(
-        F.max_by(F.when(F.col("accepted"), F.col("value")), F.when(F.col("accepted"), F.col("seq"))).alias("_new"),
-        F.count_if(~F.col("accepted")).alias("refused"),
-        F.max_by("reason", F.when(~F.col("accepted"), F.col("seq"))).alias("last_refusal"))
-    merged = current.select("shop_id", "key", F.col("value").alias("_old")).join(posted, ["shop_id", "key"], "full_outer")
-    return merged.filter(~F.col("key").isin(*SECRET_KEYS)).select(
-        "shop_id", "key", F.coalesce("_new", "_old").alias("value"), F.col("_new").isNotNull().alias("patched"),
+        last.alias("new"), F.count("reason").alias("refused"),
+        F.max(F.when(F.col("reason").isNotNull(), F.struct("seq", "reason")))["reason"].alias("last_refusal"))
+    merged = current.select("shop_id", "key", F.col("value").alias("old")).join(posted, ["shop_id", "key"], "full_outer")
+    return merged.where(~F.col("key").isin(*SECRET_KEYS)).select(
+        "shop_id", "key", F.coalesce("new", "old").alias("value"), F.col("new").isNotNull().alias("patched"),
         F.coalesce("refused", F.lit(0)).alias("refused"), "last_refusal")

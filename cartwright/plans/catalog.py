@@ -188,5 +188,5 @@ def guarded_patch_merge(spark: SparkSession, root: str) -> DataFrame:
     current = stored.filter(F.col("key").startswith(MODULE_PREFIX)).select(
         "shop_id", F.upper(F.expr(f"substring(key, {len(MODULE_PREFIX) + 1})")).alias("key"), "value")
     posted = read_table(spark, root, "settings_patch").select(
-        "shop_id", F.col("patch_seq").alias("seq"), F.upper("field").alias("key"), "value")
+        "shop_id", F.col("patch_seq").alias("seq"), "source", "field", "value")
     return patches.guarded_patch_merge(current, posted)
