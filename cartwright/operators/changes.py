@@ -107,6 +107,20 @@ def change_compaction(changes: DataFrame) -> DataFrame:
                     "queue_pos", "last_seq"))
 
 
+def merged_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored merged changes with those of later calls folded in.
+
+    The later arrival sets op and version.  A product keeps its queue
+    position while a change of it is undelivered (``acked_seq`` below ``last_seq``).
+    """
+    waiting = F.col("acked_seq").isNull() | (F.col("last_seq") > F.col("acked_seq"))
+    place = F.coalesce(F.min(F.when(waiting, F.col("queue_pos"))), F.min("queue_pos"))
+    return (stored.unionByName(new).groupBy("shop_id", "object_type", "object_id")
+            .agg(F.max_by(F.struct("op", "version"), "last_seq").alias("last"), place.alias("queue_pos"), F.max("last_seq").alias("last_seq"),
+                 F.max("acked_seq").alias("acked_seq"))
+            .select("shop_id", "object_type", "object_id", "last.*", "queue_pos", "last_seq", "acked_seq"))
+
+
 def compaction_columns(df: DataFrame) -> DataFrame:
     return df.select("shop_id", "object_type", "object_id", "op", "version", "queue_pos")
 

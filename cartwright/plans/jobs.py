@@ -25,14 +25,21 @@ from cartwright.plans.catalog import Catalog
 from cartwright.plans.delivery import credentials
 from cartwright.plans.reports import ReportChain
 from cartwright.sources import hook_calls
-from cartwright.sources.store import SnapshotTable, read_or_empty, versions
+from cartwright.sources.store import BucketTable, SnapshotTable, read_or_empty, versions
 
 CURSOR_SCHEMA = T.StructType([T.StructField("shop_id", T.LongType()),
                               T.StructField("cursor", T.LongType())])
-ACK_SCHEMA = T.StructType([T.StructField("shop_id", T.LongType()),
-                           T.StructField("object_type", T.StringType()),
-                           T.StructField("object_id", T.LongType()),
-                           T.StructField("acked_seq", T.LongType())])
+PUBLISHED_SCHEMA = T.StructType([T.StructField("shop_id", T.LongType()),
+                                 T.StructField("walk", T.IntegerType())])
+CHANGE_SCHEMA = T.StructType([T.StructField("shop_id", T.LongType()),
+                              T.StructField("object_type", T.StringType()),
+                              T.StructField("object_id", T.LongType()),
+                              T.StructField("op", T.StringType()),
+                              T.StructField("version", T.LongType()),
+                              T.StructField("queue_pos", T.LongType()),
+                              T.StructField("last_seq", T.LongType()),
+                              T.StructField("acked_seq", T.LongType())])
+FILE_IDS = 10_000  # a file of the backfilled table covers products of one shop within this range of ids
 
 
 def document_schema(spark: SparkSession) -> T.StructType:
@@ -45,8 +52,10 @@ def connected_shops(setting: DataFrame) -> DataFrame:
     return shops.consent_gate(setting).filter(F.col("catalog_allowed")).select("shop_id")
 
 
-def _documents_table(spark: SparkSession, store: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{store}/documents", document_schema(spark))
+def _documents_table(spark: SparkSession, store: str) -> BucketTable:
+    """The document table; ``arrived`` is the place in the log of the last change that a document answers."""
+    schema = T.StructType([*document_schema(spark).fields, T.StructField("arrived", T.LongType())])
+    return BucketTable(spark, f"{store}/documents", schema, ("shop_id", "id"))
 
 
 # --- backfill -------------------------------------------------------------------------------
@@ -57,68 +66,56 @@ def full_sync_documents(c: Catalog, as_of=DEFAULT_AS_OF) -> DataFrame:
     return c.documents(as_of, keys=top)
 
 
+def published_documents(spark: SparkSession, store: str) -> DataFrame:
+    """Documents of every shop's last complete walk under ``store``."""
+    last = SnapshotTable(spark, f"{store}/published", PUBLISHED_SCHEMA).read()
+    out = spark.createDataFrame([], document_schema(spark))
+    for walk in sorted(r.walk for r in last.select("walk").distinct().collect()):  # shops walk together, so there are few
+        built = read_or_empty(spark, f"{store}/walks/walk={walk}/built", document_schema(spark).add("error", T.StringType()))
+        shops_ = last.where(F.col("walk") == walk).select("shop_id")
+        out = out.unionByName(built.where("error is null").select(*cat.DOCUMENT_FIELDS).join(shops_, "shop_id", "left_semi"))
+    return out
+
+
 def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None,
-                      steps_per_wave: int = 2_000, max_waves: int | None = None,
+                      steps_per_wave: int = 20, max_waves: int | None = None,
                       step: int = 500, shops: DataFrame | None = None) -> DataFrame:
     """Backfill every connected shop's document table, resumable after a stop.
 
     The walk visits top-level products in ascending id, ``step`` per step.
-    Each wave (``steps_per_wave`` steps of every shop, as one Spark job)
-    writes its documents and quarantined products, then stores each shop's
-    cursor; a run that stops between waves resumes from the stored cursors,
-    and a run after a finished walk starts a new one.
-    At the end the shop's document table is replaced, partition by partition.
+    One Spark job, a wave, takes the next ``steps_per_wave`` steps of every
+    shop, writes their documents, those in quarantine too, and stores each
+    shop's cursor; a run that stops resumes from the stored cursors.  Once the
+    walk is complete its files become the shops' tables; until then the tables
+    of the walk before it stay.  A run after a finished walk starts a new one.
     ``shops`` (a frame of shop_id) limits the walk to those shops.
     """
     store = store or new_run_dir(spark, "catalog_full_sync")
     c = Catalog(spark, root)
-    product = c.t("product")
     walking = connected_shops(c.setting)
     if shops is not None:
         walking = walking.join(shops.select("shop_id"), "shop_id", "left_semi")
-    walk = ch.catalog_backfill(product.join(walking, "shop_id", "left_semi"), step)
-    number = (versions(spark, f"{store}/complete", "walk=") or [0])[-1] + 1
-    base = f"{store}/walks/walk={number}"
-    waves_done = versions(spark, f"{base}/cursor", "wave=")
-    wave = (waves_done[-1] + 1) if waves_done else 1
-    ran, complete = 0, False
-    while max_waves is None or ran < max_waves:
+    products = c.t("product").join(walking, "shop_id", "left_semi")
+    published = SnapshotTable(spark, f"{store}/published", PUBLISHED_SCHEMA)
+    walk = (published.latest_version() or 0) + 1
+    base = f"{store}/walks/walk={walk}"
+    wave, ran, complete = (versions(spark, f"{base}/cursor", "wave=") or [0])[-1], 0, False
+    while not complete and (max_waves is None or ran < max_waves):
         cursors = (read_or_empty(spark, f"{base}/cursor", CURSOR_SCHEMA)
                    .groupBy("shop_id").agg(F.max("cursor").alias("cursor")))
-        remaining = (walk.join(cursors, "shop_id", "left")
-                     .filter(F.col("object_id") > F.coalesce("cursor", F.lit(0))))
-        first = remaining.groupBy("shop_id").agg(F.min("step").alias("_first"))
-        this = (remaining.join(first, "shop_id")
-                .filter(F.col("step") < F.col("_first") + steps_per_wave)
-                .select("shop_id", F.col("object_id").alias("product_id")))
-        this.write.mode("overwrite").parquet(f"{base}/wave_keys/wave={wave}")
-        keys = spark.read.parquet(f"{base}/wave_keys/wave={wave}").select("shop_id", "product_id")
-        if keys.isEmpty():
-            complete = True
-            break
-        docs = c.quarantine(as_of, keys)
-        docs.write.mode("overwrite").parquet(f"{base}/built/wave={wave}")
-        built = spark.read.parquet(f"{base}/built/wave={wave}")
-        built.filter(F.col("error").isNotNull()).select("shop_id", "id", "error") \
-            .write.mode("append").parquet(f"{base}/quarantine")
-        keys.groupBy("shop_id").agg(F.max("product_id").alias("cursor")) \
-            .write.mode("overwrite").parquet(f"{base}/cursor/wave={wave}")
-        wave += 1
-        ran += 1
-    built = read_or_empty(spark, f"{base}/built", document_schema(spark).add("error", T.StringType())
-                          .add("wave", T.IntegerType()))
-    good = built.filter(F.col("error").isNull())
-    latest = (good.groupBy("shop_id", "id")
-              .agg(F.max_by(F.struct(*[x for x in cat.DOCUMENT_FIELDS if x not in ("shop_id", "id")]),
-                            "wave").alias("_d")))
-    final = latest.select("shop_id", "id", "_d.*")
-    replaced = "static" if shops is None else "dynamic"  # a walk over some shops leaves the others' documents
-    (final.write.mode("overwrite").option("partitionOverwriteMode", replaced)
-     .partitionBy("shop_id").parquet(f"{store}/shop_documents"))
+        ahead = products.join(cursors, "shop_id", "left").where(F.col("product_id") > F.coalesce("cursor", F.lit(0)))
+        steps = materialize(ch.catalog_backfill(ahead, step))
+        complete = steps.where(F.col("step") > steps_per_wave).isEmpty()
+        keys = steps.where(F.col("step") <= steps_per_wave).select("shop_id", F.col("object_id").alias("product_id"))
+        wave, ran = wave + 1, ran + 1
+        # A range of ids goes to one task, so a shop's files follow its size, not the number of tasks.
+        (c.quarantine(as_of, keys).repartition("shop_id", F.floor(F.col("id") / FILE_IDS))
+         .write.mode("overwrite").partitionBy("shop_id").parquet(f"{base}/built/wave={wave}"))
+        keys.groupBy("shop_id").agg(F.max("product_id").alias("cursor")).write.mode("overwrite").parquet(f"{base}/cursor/wave={wave}")
     if complete:
-        spark.range(1).write.mode("overwrite").parquet(f"{store}/complete/walk={number}")
-    out = spark.read.schema(document_schema(spark)).parquet(f"{store}/shop_documents")
-    return out.select(*cat.DOCUMENT_FIELDS).join(walking, "shop_id", "left_semi")
+        others = published.read().join(walking, "shop_id", "left_anti")
+        published.write(others.unionByName(walking.select("shop_id", F.lit(walk).alias("walk"))).coalesce(1))
+    return published_documents(spark, store).join(walking, "shop_id", "left_semi")
 
 
 # --- incremental sync ----------------------------------------------------------------------
@@ -137,15 +134,30 @@ def _items(c: Catalog, targets: DataFrame, as_of) -> DataFrame:
 
 def versioned_index_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           store: str | None = None) -> DataFrame:
-    """Apply the log's items to the backfilled document table, as a new snapshot."""
+    """Apply the log's items to the backfilled document table, as a new version."""
     store = store or new_run_dir(spark, "versioned_index_apply")
     c = Catalog(spark, root)
-    table = _documents_table(spark, store)
+    table = BucketTable(spark, f"{store}/documents", document_schema(spark), ("shop_id", "id"))
     if table.latest_version() is None:
-        table.write(catalog_full_sync(spark, root, as_of, store=f"{store}/backfill"))
+        table.merge(catalog_full_sync(spark, root, as_of, store=f"{store}/backfill"), lambda stored, backfill: backfill)
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
     items = _items(c, materialize(ch.change_targets(compacted, c.t("product"))), as_of)
-    return table.write(ch.versioned_index_apply(table.read(), items))
+    return table.merge(materialize(items), ch.versioned_index_apply)
+
+
+def _applied(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents after items that answer later changes, or the same ones with a version as great, took their place."""
+    fields = [*[x for x in cat.DOCUMENT_FIELDS if x not in ("shop_id", "id")], "arrived"]
+    rows = stored.withColumn("new", F.lit(False)).unionByName(items.select(*stored.columns).withColumn("new", F.lit(True)))
+    last = F.max_by(F.struct(*fields), F.struct("arrived", "version", "new"))
+    return rows.groupBy("shop_id", "id").agg(last.alias("d")).select("shop_id", "id", "d.*")
+
+
+def _acknowledged(stored: DataFrame, acked: DataFrame) -> DataFrame:
+    """Changes with the last place in the log that a delivered batch covered."""
+    acks = acked.select("shop_id", "object_type", "object_id", F.col("last_seq").alias("now"))
+    return (stored.join(acks, ["shop_id", "object_type", "object_id"], "left")
+            .withColumn("acked_seq", F.greatest("acked_seq", "now")).drop("now"))
 
 
 def catalog_change_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None,
@@ -153,23 +165,34 @@ def catalog_change_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sto
                         hooks: DataFrame | None = None) -> DataFrame:
     """One incremental sync run: hook log to sent items, acknowledged changes, applied documents.
 
-    Pending changes are the compacted log less what earlier runs
-    acknowledged.  Their items go out in ingest batches of at most 100
-    through ``transport``; changes whose batch was accepted are acknowledged
-    and their items applied to the document table by version.  Failed batches
-    stay pending for the next run.  Returns the items sent in this run.
+    The merged change of every product is kept between runs, so a run reads
+    only the calls that arrived since.  Items of changes that no delivered
+    batch covers go out in ingest batches of at most 100 through
+    ``transport``.  An item answers all merged changes of its product, so
+    it doesn't matter how the log is split into runs; where an older edit
+    arrives late, the later arrival holds.  Changes whose batch was accepted
+    are acknowledged and their items applied to the document table; failed
+    batches stay pending for the next run.  Returns the items sent in this run.
     """
     store = store or new_run_dir(spark, "catalog_change_sync")
     c = Catalog(spark, root)
+    product = c.t("product")
     log = hook_calls(spark, root, *PRODUCT_ROUTES) if hooks is None else hooks.dropDuplicates(["seq"])
     run = (versions(spark, f"{store}/items", "run=") or [0])[-1] + 1
-    compacted = ch.change_compaction(ch.all_changes(log, c.t("product")))
-    acks = read_or_empty(spark, f"{store}/acks", ACK_SCHEMA).groupBy(
-        "shop_id", "object_type", "object_id").agg(F.max("acked_seq").alias("acked_seq"))
-    pending = ch.unacknowledged(compacted, acks)
-    ch.change_targets(pending, c.t("product")).write.mode("overwrite").parquet(f"{store}/targets/run={run}")
+    changes = BucketTable(spark, f"{store}/changes", CHANGE_SCHEMA, ("shop_id", "object_id"))
+    merged = changes.read()
+    position = merged.agg(F.max("last_seq")).first()[0]
+    if position is not None:
+        log = log.where(F.col("seq") > position)
+    new = materialize(ch.change_compaction(ch.all_changes(log, product)).withColumn("acked_seq", F.lit(None).cast("long")))
+    merged = changes.merge(new, ch.merged_changes)
+
+    pending = materialize(ch.change_targets(merged.where("acked_seq is null or last_seq > acked_seq"), product))
+    answered = ch.change_targets(merged, product).join(pending.select("shop_id", "id").distinct(), ["shop_id", "id"], "left_semi")
+    answered.write.mode("overwrite").parquet(f"{store}/targets/run={run}")
     targets = spark.read.parquet(f"{store}/targets/run={run}")
-    _items(c, targets, as_of).write.mode("overwrite").parquet(f"{store}/items/run={run}")
+    arrived = targets.groupBy("shop_id", "id").agg(F.max("last_seq").alias("arrived"))
+    _items(c, targets, as_of).join(arrived, ["shop_id", "id"]).write.mode("overwrite").parquet(f"{store}/items/run={run}")
     items = spark.read.parquet(f"{store}/items/run={run}")
 
     batches = ch.ingest_batch_export(items)
@@ -181,14 +204,11 @@ def catalog_change_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sto
     sent = spark.read.parquet(f"{store}/delivery_log/run={run}")
 
     final = sent.groupBy("shop_id", "batch_id").agg(F.max_by("status", "attempt").alias("status"))
-    ok_ids = (batches.join(final.filter(dl.is_2xx(F.col("status"))), ["shop_id", "batch_id"], "left_semi")
-              .select("shop_id", F.explode("ids").alias("id")))
-    acked = targets.join(ok_ids, ["shop_id", "id"], "left_semi") \
-        .select("shop_id", "object_type", "object_id", F.col("last_seq").alias("acked_seq"))
-    table = _documents_table(spark, store)
-    table.write(ch.versioned_index_apply(table.read(), items.join(ok_ids, ["shop_id", "id"], "left_semi")))
+    ok_ids = materialize(batches.join(final.filter(dl.is_2xx(F.col("status"))), ["shop_id", "batch_id"], "left_semi")
+                         .select("shop_id", F.explode("ids").alias("id")))
+    _documents_table(spark, store).merge(items.join(ok_ids, ["shop_id", "id"], "left_semi"), _applied)
     # Acknowledged last: a stop before this line sends and applies the items again, which changes nothing.
-    acked.write.mode("append").parquet(f"{store}/acks")
+    changes.merge(pending.join(ok_ids, ["shop_id", "id"], "left_semi"), _acknowledged)
     return items.select(*cat.DOCUMENT_FIELDS)
 
 

@@ -8,7 +8,10 @@ or none of it, and the previous snapshot stays readable meanwhile.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -92,3 +95,58 @@ class SnapshotTable:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.root}/v={v}")
         return self._load(v)
+
+
+class BucketTable:
+    """A keyed table in hash buckets; a new version writes the buckets it touches and shares the others.
+
+    ``data/v=<n>/_bucket=<b>`` holds the rows that version ``n`` wrote.  The
+    small table ``versions/v=<n>`` names, per bucket, the version whose rows
+    hold; it is written last, so earlier versions stay whole and readable.
+    Choose ``buckets`` by the size that the table will grow to: a bucket is
+    what one task rewrites.  It is fixed by the first version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...], buckets: int = 32):
+        self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, key
+        known = self.latest_version()
+        self.buckets = buckets if known is None else self.spark.read.parquet(f"{self.root}/versions/v={known}").first().buckets
+
+    def latest_version(self) -> int | None:
+        return (versions(self.spark, f"{self.root}/versions") or [None])[-1]
+
+    def _written(self, version: int | None) -> dict[int, int]:
+        """The version that wrote each bucket, -1 for none; one row per bucket."""
+        if version is None:
+            return dict.fromkeys(range(self.buckets), -1)
+        return {r.bucket: r.written for r in self.spark.read.parquet(f"{self.root}/versions/v={version}").collect()}
+
+    def _load(self, written: dict[int, int]) -> DataFrame:
+        paths = [f"{self.root}/data/v={v}/_bucket={b}" for b, v in sorted(written.items()) if v >= 0]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest."""
+        return self._load(self._written(self.latest_version() if version is None else version))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Write ``combine(stored, changes)`` for the buckets that hold a key of ``changes``, and read the new version.
+
+        ``combine`` gets the stored rows of these buckets and must keep those
+        that it doesn't change.  ``changes`` is read twice, so it should be a written table.
+        """
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        before = self.latest_version()
+        touched = {r[0] for r in changes.select(bucket).distinct().collect()}
+        written, version = self._written(before), 0 if before is None else before + 1
+        merged = combine(self._load({b: v for b, v in written.items() if b in touched}), changes)
+        if touched:
+            (merged.select(*self.schema.fieldNames()).withColumn("_bucket", bucket).repartition(len(touched), "_bucket")
+             .write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/data/v={version}"))
+            present = {int(f.rpartition("=")[2]) for f in folders(self.spark, f"{self.root}/data/v={version}", "_bucket=")}
+            written |= {b: version if b in present else -1 for b in touched}
+        rows = [(b, v, self.buckets) for b, v in written.items()]
+        self.spark.createDataFrame(rows, "bucket int, written int, buckets int").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
+        return self._load(written)

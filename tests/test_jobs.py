@@ -48,7 +48,7 @@ def test_change_sync_sends_again_what_was_not_applied(spark, sf001, scratch, mon
 
     store = f"{scratch}/stopped"
     with monkeypatch.context() as m:
-        m.setattr(jobs.ch, "versioned_index_apply", stop)
+        m.setattr(jobs, "_applied", stop)
         with pytest.raises(RuntimeError):
             jobs.catalog_change_sync(spark, sf001, store=store)
     sent = jobs.catalog_change_sync(spark, sf001, store=store)
@@ -86,3 +86,45 @@ def test_incremental_runs_equal_one_run(spark, sf001, scratch):
     a = table.select(F.to_json(F.struct(*cols)).alias("j"))
     b = whole.select(F.to_json(F.struct(*cols)).alias("j"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_late_edit_holds_however_the_log_is_split(spark, sf001, scratch):
+    # Made-up calls: a product of a connected shop is deleted at 10:00; an edit from 9:00 arrives afterwards.
+    shop, product = jobs.catalog_full_sync(spark, sf001, store=f"{scratch}/ids").orderBy("shop_id", "id").first()[:2]
+    calls = spark.createDataFrame([(1, "2026-05-01 10:00:00", shop, "catalog/product.deleteProduct", f"[{product}]"),
+                                   (2, "2026-05-01 09:00:00", shop, "catalog/product.editProduct", f"[{product}, {{}}]")],
+                                  "seq long, ts string, shop_id long, route string, args string")
+    calls = calls.withColumn("ts", F.to_timestamp("ts")).withColumns({"session_id": F.lit(None).cast("string"), "output": F.lit(None).cast("string")})
+    jobs.catalog_change_sync(spark, sf001, store=f"{scratch}/one", hooks=calls)
+    jobs.catalog_change_sync(spark, sf001, store=f"{scratch}/two", hooks=calls.where("seq = 1"))
+    assert [r.op for r in jobs._documents_table(spark, f"{scratch}/two").read().collect()] == ["delete"]
+    jobs.catalog_change_sync(spark, sf001, store=f"{scratch}/two", hooks=calls)
+    one, two = (jobs._documents_table(spark, f"{scratch}/{s}").read().collect() for s in ("one", "two"))
+    assert one == two and [r.op for r in one] == ["upsert"]
+
+
+def test_a_stopped_walk_leaves_the_table_as_it_was(spark, sf001, scratch):
+    whole = jobs.catalog_full_sync(spark, sf001, store=f"{scratch}/w").count()
+    stopped = jobs.catalog_full_sync(spark, sf001, store=f"{scratch}/w", step=2, steps_per_wave=1, max_waves=1)
+    assert stopped.count() == whole > 100
+    one_shop = stopped.select("shop_id").limit(1)
+    jobs.catalog_full_sync(spark, sf001, store=f"{scratch}/w")  # ends the stopped walk
+    assert jobs.catalog_full_sync(spark, sf001, store=f"{scratch}/w", shops=one_shop).select("shop_id").distinct().count() == 1
+    assert jobs.published_documents(spark, f"{scratch}/w").count() == whole
+
+
+def test_a_merge_writes_only_touched_buckets(spark, scratch):
+    from cartwright.sources.store import BucketTable, folders
+
+    rows = spark.range(1000).selectExpr("id", "0 as n")
+    table = BucketTable(spark, f"{scratch}/t", rows.schema, ("id",), buckets=16)
+
+    def replaced(stored, changes):
+        return stored.join(changes, "id", "left_anti").unionByName(changes)
+
+    assert table.merge(rows, replaced).count() == 1000
+    new = BucketTable(spark, f"{scratch}/t", rows.schema, ("id",), buckets=99).merge(spark.createDataFrame([(5, 1), (2000, 1)], rows.schema), replaced)
+    assert sorted(r.id for r in new.where("n = 1").collect()) == [5, 2000] and new.count() == 1001
+    assert len(folders(spark, f"{scratch}/t/data/v=1", "_bucket=")) <= 2
+    assert table.read(0).count() == 1000 and table.read(0).where("n = 1").isEmpty()
+    assert table.merge(new.where("id < 0"), replaced).count() == 1001
