@@ -80,6 +80,24 @@ def adds_with_time(hooks: DataFrame) -> DataFrame:
                     c["product_id"].alias("product_id"), c["q"].alias("q"), F.col("ts").alias("_ts")))
 
 
+def shopper_calls(hook_rows: DataFrame) -> DataFrame:
+    """Search adds and order calls of a raw hook log, parsed once.
+
+    Only their narrow columns are compared to drop calls delivered twice, so
+    the posted JSON isn't shuffled.
+    """
+    a, o = add_columns(), order_columns()
+    return (parse_calls(hook_rows)
+            .select("shop_id", "seq", "ts", "session_id", a["keep"].alias("is_add"), F.when(a["keep"], a["product_id"]).alias("product_id"),
+                    F.when(a["keep"], a["q"]).alias("q"), o["kind"].alias("kind"), o["order_id"].alias("order_id"), o["status_arg"].alias("_status_arg"))
+            .where("is_add or (kind is not null and order_id is not null)").distinct())
+
+
+def search_adds_of(calls: DataFrame) -> DataFrame:
+    """The search adds among ``shopper_calls``, as ``adds_with_time`` gives them."""
+    return calls.where("is_add").select("shop_id", "seq", "session_id", F.unix_seconds("ts").alias("t"), "product_id", "q", F.col("ts").alias("_ts"))
+
+
 def last_search_touch(adds: DataFrame) -> DataFrame:
     """Each add with the time span during which it is its product's latest touch."""
     w = Window.partitionBy("shop_id", "session_id", "product_id").orderBy("t", "seq")
@@ -116,11 +134,13 @@ def _marker_fold(window_s: int, cap: int):
         marker: list[list] = []  # [product_id, q, t] in insertion order
         for pdf in batches:
             out_shop, out_sess, out_seq, out_p, out_q, out_t = [], [], [], [], [], []
-            for shop, sess, seg, seq, t, pid, q in zip(pdf["shop_id"], pdf["session_id"], pdf["_seg"],
-                                                       pdf["seq"], pdf["t"], pdf["product_id"], pdf["q"]):
+            for shop, sess, seg, warm, seq, t, pid, q in zip(pdf["shop_id"], pdf["session_id"], pdf["_seg"], pdf["_warm"],
+                                                             pdf["seq"], pdf["t"], pdf["product_id"], pdf["q"]):
                 if (shop, sess, seg) != key:
                     key, marker = (shop, sess, seg), []
                 marker = apply_add(marker, pid, q, t, window_s, cap)
+                if warm:
+                    continue
                 out_shop.append(shop)
                 out_sess.append(sess)
                 out_seq.append(seq)
@@ -133,35 +153,51 @@ def _marker_fold(window_s: int, cap: int):
     return replay
 
 
-def marker_segments(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S) -> DataFrame:
+def marker_segments(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP, block_s: int = 3_600) -> DataFrame:
     """Each add with ``_seg``, the seq of the first add of its session segment.
 
-    A segment starts at a session's first add and at every add coming more
-    than ``window_s`` seconds after the previous one (in (t, seq) order): the
-    marker is empty there, whatever came before.  The previous add is found
-    inside the add's UTC day, else as the last add of the session's latest
-    earlier day; the segment start likewise.
+    A segment starts where the marker doesn't depend on what came before:
+
+    * at a session's first add, and at every add coming more than
+      ``window_s`` seconds after the previous one, where the marker is empty;
+    * at the last of ``cap`` adds in a row whose products the session didn't
+      touch during the ``window_s`` seconds before: each of them went to the
+      end of the marker, so they are all that it can hold.  The adds before
+      it are repeated in its segment as ``_warm`` rows, which only fill the
+      marker.  There is at most one such start in ``block_s`` seconds.
+
+    Orders are found inside blocks of ``block_s`` seconds and carried from one
+    block to the next over one row per session and block, so a session that
+    never pauses is spread over many tasks here and in its replay.
     """
     key = ["shop_id", "session_id"]
-    a = adds.withColumn("_day", F.floor(F.col("t") / 86400))
-    in_day = Window.partitionBy(*key, "_day").orderBy("t", "seq")
-    # Starts found inside a day (the day's first add is decided below), and the latest so far.
-    a = a.withColumn("_in_start", F.when(F.col("t") - F.lag("t").over(in_day) > window_s, F.col("seq")))
-    a = a.withColumn("_run_start", F.last("_in_start", ignorenulls=True)
-                     .over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    before = F.lag("t").over(Window.partitionBy(*key, "product_id").orderBy("t", "seq"))
+    a = adds.withColumns({"_block": F.floor(F.col("t") / block_s), "_known": F.coalesce(before >= F.col("t") - window_s, F.lit(False))})
+    in_block = Window.partitionBy(*key, "_block").orderBy("t", "seq")
+    so_far, whole = in_block.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy(*key, "_block")
+    a = a.withColumn("_n", F.row_number().over(in_block))
+    a = a.withColumn("_row", F.col("_n") - F.coalesce(F.max(F.when(F.col("_known"), F.col("_n"))).over(so_far), F.lit(0)))
+    a = a.withColumn("_full", F.min(F.when(F.col("_row") == cap, F.struct("_n", "seq"))).over(whole))
+    # Starts found inside a block (the block's first add is decided below), and the latest so far.
+    starts = (F.col("t") - F.lag("t").over(in_block) > window_s) | (F.col("seq") == F.col("_full.seq"))
+    a = a.withColumn("_in_start", F.when(starts, F.col("seq")))
+    a = a.withColumn("_run_start", F.last("_in_start", ignorenulls=True).over(so_far))
     order = F.struct("t", "seq")
-    by_day = Window.partitionBy(*key).orderBy("_day")
-    days = a.groupBy(*key, "_day").agg(
+    by_block = Window.partitionBy(*key).orderBy("_block")
+    blocks = a.groupBy(*key, "_block").agg(
         F.min_by("seq", order).alias("_first_seq"), F.min("t").alias("_first_t"), F.max("t").alias("_last_t"),
         F.max_by("_in_start", F.when(F.col("_in_start").isNotNull(), order)).alias("_last_in_start"))
-    prev_last = F.lag("_last_t").over(by_day)
-    days = days.withColumn("_first_start", F.when(prev_last.isNull() | (F.col("_first_t") - prev_last > window_s),
-                                                  F.col("_first_seq")))
-    days = days.withColumn("_carry", F.last(F.coalesce("_last_in_start", "_first_start"), ignorenulls=True)
-                           .over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-    days = days.select(*key, "_day", F.coalesce("_first_start", "_carry").alias("_day_base"))
-    return (a.join(days, [*key, "_day"])
-            .select(*adds.columns, F.coalesce("_run_start", "_day_base").alias("_seg")))
+    prev_last = F.lag("_last_t").over(by_block)
+    blocks = blocks.withColumn("_first_start", F.when(prev_last.isNull() | (F.col("_first_t") - prev_last > window_s),
+                                                      F.col("_first_seq")))
+    blocks = blocks.withColumn("_carry", F.last(F.coalesce("_last_in_start", "_first_start"), ignorenulls=True)
+                               .over(by_block.rowsBetween(Window.unboundedPreceding, -1)))
+    blocks = blocks.select(*key, "_block", F.coalesce("_first_start", "_carry").alias("_block_base"))
+    own = F.struct(F.coalesce("_run_start", "_block_base").alias("_seg"), F.lit(False).alias("_warm"))
+    warms = (F.col("_n") < F.col("_full._n")) & (F.col("_n") > F.col("_full._n") - cap)
+    again = F.struct(F.col("_full.seq").alias("_seg"), F.lit(True).alias("_warm"))
+    return (a.join(blocks, [*key, "_block"])
+            .select(*adds.columns, F.inline(F.when(warms, F.array(own, again)).otherwise(F.array(own)))))
 
 
 def capped_session_markers(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S,
@@ -175,7 +211,7 @@ def capped_session_markers(adds: DataFrame, window_s: int = ATTRIBUTION_WINDOW_S
     """
     spark = adds.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segs = marker_segments(adds.select("shop_id", "session_id", "seq", "t", "product_id", "q"), window_s)
+    segs = marker_segments(adds.select("shop_id", "session_id", "seq", "t", "product_id", "q"), window_s, cap)
     folded = (segs.repartition(n, "shop_id", "session_id", "_seg")
               .sortWithinPartitions("shop_id", "session_id", "_seg", "t", "seq")
               .mapInPandas(_marker_fold(window_s, cap), _FOLD_SCHEMA))
@@ -219,7 +255,12 @@ def order_event_feed(hooks: DataFrame) -> DataFrame:
     ``stored_status`` is the status a status call stores, and for writes the
     status stored by the latest earlier status call (else 0).
     """
-    ev = order_calls(hooks)
+    return order_events_of(order_calls(hooks))
+
+
+def order_events_of(calls: DataFrame) -> DataFrame:
+    """Revisions and stored statuses of order calls (see ``order_event_feed``)."""
+    ev = calls.where("kind is not null")
     w = Window.partitionBy("shop_id", "order_id").orderBy("ts", "seq")
     is_write = F.col("kind").isin("created", "edited")
     revision = F.sum(is_write.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.config import (ATTRIBUTION_ROUTES, ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP,
                                materialize)
 from cartwright.operators import attribution as attr
-from cartwright.sources import hook_calls, read_table
+from cartwright.sources import hook_calls, hook_rows, read_table
 
 
 def search_term_cleaning(spark: SparkSession, root: str) -> DataFrame:
@@ -36,10 +36,9 @@ def order_currency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _line_values(spark: SparkSession, root: str, window_s: int, cap: int) -> DataFrame:
-    hooks = hook_calls(spark, root, *ATTRIBUTION_ROUTES)
-    adds = materialize(attr.adds_with_time(hooks))
-    events = materialize(attr.order_event_feed(hooks))
-    return attr.attributed_line_values(adds, events, read_table(spark, root, "order_product"),
+    calls = materialize(attr.shopper_calls(hook_rows(spark, root, *ATTRIBUTION_ROUTES)))
+    events = materialize(attr.order_events_of(calls))
+    return attr.attributed_line_values(attr.search_adds_of(calls), events, read_table(spark, root, "order_product"),
                                        window_s, cap)
 
 

@@ -7,9 +7,10 @@ from cartwright.sources.tables import (
     conform,
     delivery_rows,
     hook_calls,
+    hook_rows,
     read_table,
     table_path,
 )
 
 __all__ = ["SCHEMAS", "SchemaMismatch", "check_files", "conform", "delivery_rows", "hook_calls",
-           "read_table", "table_path"]
+           "hook_rows", "read_table", "table_path"]

@@ -134,10 +134,18 @@ def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None)
     """The hook log with redelivered rows dropped: one row per ``seq``.
 
     Rows sharing a seq are identical copies of one call, so the distinct rows are
-    one per seq, found with a hash aggregate and no sort.  ``path_suffixes`` keeps only calls whose route path ends with one
-    of them (e.g. ``'checkout/cart'``), before the de-duplication, so only
-    those calls are shuffled.  ``until`` keeps calls at or before an instant;
-    applied before the de-duplication, it reaches the parquet scan.
+    one per seq, found with a hash aggregate and no sort.  Calls are chosen as in
+    ``hook_rows`` before, so only those are shuffled.
+    """
+    return hook_rows(spark, root, *path_suffixes, until=until).distinct()
+
+
+def hook_rows(spark: SparkSession, root: str, *path_suffixes: str, until=None) -> DataFrame:
+    """The hook log as received, redelivered rows included.
+
+    ``path_suffixes`` keeps only calls whose route path ends with one of them
+    (e.g. ``'checkout/cart'``), ``until`` those at or before an instant; it
+    reaches the parquet scan.
     """
     log = read_table(spark, root, "hook_events")
     if until is not None:
@@ -152,7 +160,7 @@ def hook_calls(spark: SparkSession, root: str, *path_suffixes: str, until=None)
         for suffix in path_suffixes[1:]:
             keep = keep | path.endswith(suffix)
         log = log.filter(keep)
-    return log.distinct()
+    return log
 
 
 def delivery_rows(spark: SparkSession, root: str) -> DataFrame:

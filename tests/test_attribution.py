@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -80,6 +81,21 @@ def test_segmented_replay_matches_whole_session_replay(spark, window):
     assert got == want
 
 
+def test_a_session_without_pauses_is_cut_and_equals_the_whole_replay(spark):
+    # A made-up bot session: an add every 20 seconds, mostly of new products, sometimes of recent ones.
+    rng = random.Random(1)
+    rows = [(1, "bot", i, 20 * i, rng.choice([i, i, i, i, i, i, i, i, i, i, i, i, i, rng.randrange(max(0, i - 40), i + 1)]), f"t{i}") for i in range(6000)]
+    adds = spark.createDataFrame(rows, "shop_id long, session_id string, seq long, t long, product_id long, q string")
+    segments = attr.marker_segments(adds, cap=9).where("not _warm")
+    assert segments.count() == 6000 and segments.groupBy("_seg").count().agg({"count": "max"}).first()[0] < 600
+    marker, want = [], {}
+    for _, _, seq, t, product_id, q in rows:
+        marker = attr.apply_add(marker, product_id, q, t, WEEK, 9)
+        want[seq] = [tuple(e) for e in marker]
+    got = {r.seq: [tuple(e) for e in r.marker] for r in attr.capped_session_markers(adds, cap=9).collect()}
+    assert got == want
+
+
 def test_window_is_inclusive(spark):
     h = (Hooks().add(7, q="mug", ts=0)
          .create(1, ts=WEEK).create(2, ts=WEEK + 1))
