@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwright.config import DEFAULT_AS_OF, OLDEST_REPORTS, REPORT_LIFETIME_S, ts_lit
 from cartwright.functions import json_integer, parse_json, variant_type
+from cartwright.operators.attribution import order_attribution
 
 REPORT_FIELDS = ["value_cents", "currency", "item_ids", "q"]
 
@@ -128,6 +129,30 @@ def promoted_writes(revisions: DataFrame, confirmations: DataFrame, gate: DataFr
         F.col("_p._pending.event_seq").alias("write_seq"))
 
 
+def credited_revenue_review(promoted: DataFrame, values: DataFrame, events: DataFrame, lines: DataFrame, orders: DataFrame,
+                            statuses: DataFrame) -> DataFrame:
+    """What each reported order is worth now, beside the value that was reported.
+
+    ``promoted`` are ``promoted_writes``, ``values`` the attributed lines of
+    all writes.  Products credited when the report was promoted are looked up
+    in the order's last write and valued as the report was.
+    """
+    key = ["shop_id", "order_id"]
+    write = promoted.select(*key, F.col("write_seq").alias("event_seq"))
+    credited = values.select(*key, "event_seq", "product_id").distinct().join(write, [*key, "event_seq"], "left_semi")
+    last = events.where(F.col("kind").isin("created", "edited")).groupBy(*key).agg(F.max("revision").alias("revision"))
+    standing = (lines.join(last, [*key, "revision"]).join(credited, [*key, "product_id"])
+                .select(*key, "event_seq", "revision", "order_product_id", "product_id", "quantity", "total", "tax", F.lit("").alias("q")))
+    worth = order_attribution(standing, orders).select(*key, F.col("value_cents").alias("worth"))
+    confirmed = (orders.join(statuses.withColumnRenamed("status_id", "order_status_id"), ["shop_id", "order_status_id"], "left_semi")
+                 .select(*key, F.lit(True).alias("confirmed")).distinct())
+    now = F.when(F.col("confirmed"), F.coalesce("worth", F.lit(0))).otherwise(0).cast("long")
+    outcome = (F.when(F.col("confirmed").isNull(), "cancelled").when(F.col("standing_cents") < F.col("reported_cents"), "reduced")
+               .when(F.col("standing_cents") > F.col("reported_cents"), "raised").otherwise("kept"))
+    return (promoted.select(*key, "currency", F.col("value_cents").alias("reported_cents")).join(worth, key, "left").join(confirmed, key, "left")
+            .withColumn("standing_cents", now).select(*key, "currency", "reported_cents", "standing_cents", outcome.alias("outcome")))
+
+
 def occurred_instant(c: Column) -> Column:
     return F.to_timestamp(c, "yyyy-MM-dd'T'HH:mm:ssxxx")
 

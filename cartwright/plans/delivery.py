@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, PRODUCT_ROUTES, materialize, new_run_dir
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
-from cartwright.operators import shops
+from cartwright.operators import repairs, shops
 from cartwright.operators import translations as tr
+from cartwright.operators.reports import confirmed_status_set
 from cartwright.plans.catalog import Catalog
 from cartwright.plans.reports import ReportChain
 from cartwright.sources import delivery_rows, hook_calls, read_table
@@ -142,3 +143,23 @@ def translation_coverage(spark: SparkSession, root: str) -> DataFrame:
 def translation_novelty(spark: SparkSession, root: str) -> DataFrame:
     c = Catalog(spark, root)
     return tr.translation_novelty(c.t("category_description"), c.t("languages"), c.shop_lang)
+
+
+def index_repair_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the search service lacks, holds outdated, or should have dropped."""
+    product = read_table(spark, root, "product")
+    changes = ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), product)
+    deliveries = repairs.delivered_products(delivery_rows(spark, root), read_table(spark, root, "delivery_item"))
+    return repairs.index_repair_queue(changes, deliveries, product, _sending_shops(spark, root))
+
+
+def sold_out_requeue(spark: SparkSession, root: str) -> DataFrame:
+    """Products that sold out since the search service last received them."""
+    deliveries = repairs.delivered_products(delivery_rows(spark, root), read_table(spark, root, "delivery_item"))
+    return repairs.sold_out_requeue(
+        read_table(spark, root, "product"), read_table(spark, root, "order_product"), read_table(spark, root, "shop_order"),
+        confirmed_status_set(read_table(spark, root, "shop_setting")), deliveries, _sending_shops(spark, root))
+
+
+def _sending_shops(spark: SparkSession, root: str) -> DataFrame:
+    return shops.consent_gate(read_table(spark, root, "shop_setting")).where("catalog_allowed").select("shop_id")

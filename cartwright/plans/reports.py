@@ -19,7 +19,7 @@ from cartwright.operators import attribution as attr
 from cartwright.operators import delivery as dl
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
-from cartwright.sources import delivery_rows, hook_calls, read_table
+from cartwright.sources import delivery_rows, hook_calls, hook_rows, read_table
 
 
 class ReportChain:
@@ -33,17 +33,16 @@ class ReportChain:
                  window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP,
                  value_cap: int = REPORT_VALUE_CAP):
         self.spark, self.root = spark, root
-        hooks = hook_calls(spark, root, *ATTRIBUTION_ROUTES, until=until)
-        self.hooks = hooks
+        calls = materialize(attr.shopper_calls(hook_rows(spark, root, *ATTRIBUTION_ROUTES, until=until)))
         self.setting = read_table(spark, root, "shop_setting")
         self.orders = read_table(spark, root, "shop_order")
         self.lines = read_table(spark, root, "order_product")
         self.gate = shops.consent_gate(self.setting)
-        adds = attr.adds_with_time(hooks)
+        adds = attr.search_adds_of(calls)
         if capture_consent:
             adds = adds.join(self.gate.filter("capture_allowed").select("shop_id"), "shop_id", "left_semi")
-        self.adds = materialize(adds)
-        self.events = materialize(attr.order_event_feed(hooks))
+        self.adds = materialize(adds) if capture_consent else adds
+        self.events = materialize(attr.order_events_of(calls))
         self.values = attr.attributed_line_values(self.adds, self.events, self.lines, window_s, cap)
         self.attribution = materialize(attr.order_attribution(self.values, self.orders))
         self.capped = attr.report_value_cap(self.attribution, value_cap)
@@ -139,3 +138,10 @@ def session_search_funnel(spark: SparkSession, root: str) -> DataFrame:
     chain = ReportChain(spark, root)
     return rep.session_search_funnel(chain.adds.drop("_ts"), chain.attribution,
                                      chain.events, chain.promoted)
+
+
+def credited_revenue_review(spark: SparkSession, root: str) -> DataFrame:
+    """Reported orders whose worth fell, rose or stayed after later edits, cancellations and refunds."""
+    chain = ReportChain(spark, root)
+    promoted = materialize(rep.promoted_writes(chain.revisions, chain.confirmations, chain.gate))
+    return rep.credited_revenue_review(promoted, chain.values, chain.events, chain.lines, chain.orders, rep.confirmed_status_set(chain.setting))
