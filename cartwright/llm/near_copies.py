@@ -159,7 +159,7 @@ def _promising(group: dict, how: Join) -> list[tuple[int, int]]:
     sketch = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group["node"]), -1)
     size, n = np.array(group["size"], np.float32), sketch.shape[1]
     least = n * how.similarity - 6 * math.sqrt(n * how.similarity * (1 - how.similarity))
-    agree = np.zeros((len(size), len(size)), np.uint8)
+    agree = np.zeros((len(size), len(size)), np.uint8 if n < 256 else np.uint16)
     for byte in sketch.T:
         agree += byte[:, None] == byte[None, :]
     near = (agree >= least) & (np.minimum.outer(size, size) >= how.similarity * np.maximum.outer(size, size) - 1e-2)

@@ -51,6 +51,16 @@ def test_groups_and_links_equal_all_pairs(spark, rows, bucket):
     assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found) == expected(rows)
 
 
+def test_low_similarity(spark):
+    rng, texts = random.Random(7), []
+    for _ in range(8):
+        base = prose(rng, 60)
+        texts += [base, base + " end"] + [edited(rng, base, k) for k in (1, 2, 3)]
+    rows = list(enumerate(texts))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), how=Join(similarity=0.5)).collect()
+    assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found) == expected(rows, 0.5)
+
+
 def test_no_link_is_lost_where_every_level_splits_buckets(spark):
     rng, rows, wanted = random.Random(5), [], []
     for _ in range(60):
