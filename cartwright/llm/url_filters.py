@@ -92,10 +92,11 @@ def with_verdict(pages: DataFrame, rules: DataFrame, url: str = "url", default:
     found = (covering(asked, known.select(F.col("opened").alias("key"))).where(F.size("stack") > 0)
              .select("key", F.get("stack", F.lit(0)).alias("opened"))
              .join(known.select("opened", "rule", "blocks", F.length("host").alias("host_length")), "opened"))
-    best = F.max(F.struct(F.length("rule").alias("length"), "host_length", "blocks", "rule")).alias("best")
+    free = max(pages.columns, key=len, default="") + "_"  # longer than every column's name, so none has it
+    best = F.max(F.struct(F.length("rule").alias("length"), "host_length", "blocks", "rule")).alias(free)
     judged = asked.join(found.select("key", "rule", "blocks", "host_length"), "key").groupBy("host", "path").agg(best)
     return (split.drop("rule", "verdict").join(judged, ["host", "path"], "left")
-            .withColumn("rule", F.col("best.rule"))
-            .withColumn("verdict", F.when(F.col("best").isNull(), F.lit(default))
-                        .when(F.col("best.blocks"), F.lit("block")).otherwise(F.lit("allow")))
-            .drop("best"))
+            .withColumn("rule", F.col(free)["rule"])
+            .withColumn("verdict", F.when(F.col(free).isNull(), F.lit(default))
+                        .when(F.col(free)["blocks"], F.lit("block")).otherwise(F.lit("allow")))
+            .drop(free))

@@ -25,12 +25,13 @@ def test_longest_rule_wins_as_in_a_full_comparison(spark):
              ("org/en/12", "block"), ("org/", "block"), (None, "block"), ("", "block")]
     rng.shuffle(urls)
     known = dict(sorted(((r, v) for r, v in rules), key=lambda x: x[1] == "block"))
-    pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, rule string, blocks string")
+    pages = spark.createDataFrame([(i, u, "x", "y", "z") for i, u in enumerate(urls)],
+                                  "page_id long, url string, rule string, blocks string, best string")
     found = with_verdict(pages, spark.createDataFrame(rules, "rule string, verdict string")).collect()
     assert len(found) == len(urls)
     for r in found:
         assert (r.host, r.path, r.rule, r.verdict) == judged(urls[r.page_id], known.items()), urls[r.page_id]
-        assert r.blocks == "y"
+        assert (r.blocks, r.best) == ("y", "z")
 
 
 def test_without_rules_or_pages(spark):
