@@ -3,12 +3,12 @@
 Only suffixes that begin at minimisers are retained: of every run of word
 positions that a passage of the wanted length must contain, the one whose
 next words have the smallest hash.  The choice depends on the words alone, so
-equal passages retain the same suffixes.  Sorted by their first words,
-suffixes with an equal neighbour mark where a repeat may lie; from there the
-match is extended to the left and right, by looking up every passage of the
-wanted length around the retained suffix.  (The longest match to the right
-need not be the longest on both sides, so comparing sorted neighbours alone
-would miss repeats in large groups.)
+equal passages retain the same suffixes.  Suffixes whose first words are
+equal, found by a hash of these words, mark where a repeat may lie; from there
+the match is extended to the left and right, by looking up every passage of
+the wanted length around the retained suffix.  (The longest match to the right
+need not be the longest on both sides, so comparing only neighbours in sorted
+order would miss repeats in large groups.)
 
 Texts that are equal as a whole take part once.
 """
@@ -107,23 +107,27 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", h
     smaller id or further up in the same one, false where they occur only
     later.  Deleting the duplicate runs leaves one copy of every passage.  A
     text that equals an earlier document's is one duplicate run.  Null, empty
-    and shorter texts hold no passage; null ids come last; rows equal in id
-    and text are one document.
+    and shorter texts hold no passage.  Ids may be of any type that sorts;
+    null ones come last.  Different texts with the same id, or without one, are
+    documents of their own; rows equal in id and text are one document.
     """
     suffixes = F.arrow_udf(lambda t: retained(t, how), "struct<n_words:bigint,suffixes:array<struct<at:int,head:bigint>>>")
-    order = F.coalesce(F.col(id).cast("long"), F.lit(2**63 - 1))
-    keyed = docs.select(F.col(id).alias("id"), order.alias("order"), F.col(text).alias("text"), F.md5(F.coalesce(text, F.lit(""))).alias("digest"))
+    keyed = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.md5(F.coalesce(text, F.lit(""))).alias("digest"))
     rows = materialize(keyed.withColumn("found", suffixes("text")).where(F.col("found.n_words") >= how.length)
-                       .select("id", "order", "digest", "found.n_words", "found.suffixes"))
-    copies = materialize(rows.groupBy("digest").agg(F.min("order").alias("first"), F.count_distinct("order").alias("copies"), F.max("n_words").alias("n_words")))
-
-    firsts = copies.select("digest", F.col("first").alias("order"))
-    suffix = rows.join(firsts, ["digest", "order"]).select("digest", "order", F.inline("suffixes"))
+                       .select("id", "digest", "found.n_words", "found.suffixes"))
+    # Documents are numbered by id, and by text where ids repeat or are unknown.
+    numbered = rows.groupBy("id", "digest").agg(F.max("n_words").alias("n_words")).orderBy(F.asc_nulls_last("id"), "digest")
+    numbered = materialize(numbered.withColumn("order", F.monotonically_increasing_id()))
+    copies = materialize(numbered.groupBy("digest").agg(F.min("order").alias("first"), F.count("*").alias("copies")))
+    firsts = numbered.join(copies, "digest").where("order = first").select(F.col("id").alias("first_id"), F.col("digest").alias("text_digest"), "order")
+    same = (F.col("digest") == F.col("text_digest")) & F.col("id").eqNullSafe(F.col("first_id"))
+
+    suffix = rows.join(firsts, same).select("first_id", "text_digest", "order", F.inline("suffixes"))
     shared = materialize(suffix.groupBy("head").count().where("count > 1").select("head"))
-    places = materialize(suffix.join(shared, "head").groupBy("digest", "order").agg(F.collect_set("at").alias("places")))
+    places = materialize(suffix.join(shared, "head").groupBy("first_id", "text_digest", "order").agg(F.collect_set("at").alias("places")))
 
     passages = F.arrow_udf(lambda t, p: around(t, p, how), "array<struct<start:int,hash:bigint,again:boolean>>")
-    windows = materialize(keyed.join(places, ["digest", "order"]).select("id", "order", F.inline(passages("text", "places"))))
+    windows = materialize(keyed.join(places, same).select("id", "order", F.inline(passages("text", "places"))))
     twice = materialize(windows.groupBy("hash").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1"))
     marked = windows.join(twice, "hash").select("id", "order", "start", (F.col("again") | (F.col("order") > F.col("first"))).alias("duplicate"))
 
@@ -132,6 +136,6 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", h
     runs = (marked.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(by_place))
             .groupBy("id", "order", "duplicate", "run")
             .agg(F.min("start").cast("long").alias("start"), (F.max("start") + how.length).cast("long").alias("end")))
-    whole = (rows.select("id", "order", "digest").join(copies.where("copies > 1"), "digest").distinct()
+    whole = (numbered.join(copies.where("copies > 1"), "digest")
              .select("id", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end"), (F.col("order") > F.col("first")).alias("duplicate")))
     return (runs.select("id", "start", "end", "duplicate").unionByName(whole).distinct().withColumnRenamed("id", id))

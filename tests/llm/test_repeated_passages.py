@@ -44,3 +44,14 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     spans = {(r.doc_id, r.start, r.end, r.duplicate) for r in repeated_passages(docs).collect()}
     assert spans == {(1, 0, 70, False), (None, 0, 70, True)}
     assert repeated_passages(docs.limit(0), how=Passages(30, 10)).count() == 0
+
+
+def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
+    rng = random.Random(2)
+    shared = prose(rng, 60)
+    one, two = prose(rng, 10) + " " + shared, prose(rng, 45) + " " + shared
+    for kind, known in (("string", "seven"), ("string", None), ("long", 7)):
+        docs = spark.createDataFrame([(known, one), (known, two)], f"doc_id {kind}, text string")
+        spans = sorted((r.doc_id, r.start, r.end) for r in repeated_passages(docs).collect())
+        assert spans == [(known, 10, 70), (known, 45, 105)]
+        assert repeated_passages(docs).where("duplicate").count() == 1
