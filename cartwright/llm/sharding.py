@@ -3,8 +3,9 @@
 Equal texts form a group that stays together.  The groups, in the order of
 their text's digest, are cut into consecutive runs, one per shard, so that
 the largest run is as small as possible: a binary search over capacities,
-each checked by filling shards greedily.  A group larger than an even share
-of what is left gets a shard of its own first.
+each checked by filling shards greedily.  Within the capacity found, cuts lie
+as near to even shares as they can.  A group larger than an even share of what
+is left gets a shard of its own first.
 
 The greedy check needs only the prefix sums near its cuts.  The search reads
 them in passes: a bounded number of ranges first, then finer ranges around
@@ -13,7 +14,7 @@ the places where cuts can still fall, until one capacity is left.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -34,6 +35,27 @@ def _fill(capacity: int, total: int, shards: int, next_cut) -> list[int]:
     return cuts[1:]
 
 
+def _even_cuts(ends: list[int], capacity: int, total: int, shards: int) -> list[int]:
+    """Cuts at some of the sorted ``ends``, each near an even share of what is left, with no shard above ``capacity``.
+
+    ``least`` holds where each cut must lie at least for the rest to fit.
+    """
+    least = [total]
+    while len(least) < shards:
+        needed = least[-1] - capacity
+        least.append(ends[bisect_left(ends, needed)] if needed > 0 else 0)
+    cuts = [0]
+    for left in range(shards, 0, -1):
+        before = cuts[-1]
+        if before == total:
+            break
+        share = before + (total - before) / left
+        low, high = bisect_left(ends, max(least[left - 1], before + 1)), bisect_right(ends, before + capacity) - 1
+        near = min(max(bisect_left(ends, share), low), high)
+        cuts.append(min(ends[max(low, near - 1):near + 1], key=lambda e: abs(e - share)))
+    return cuts[1:]
+
+
 def _first(low: int, high: int, holds) -> int:
     """The smallest number in (low, high] for which ``holds``, which is true from there on."""
     while high - low > 1:
@@ -53,7 +75,7 @@ def best_cuts(read_ranges, total: int, shards: int, detail: int = DETAIL) -> lis
     """
     if total == 0:
         return []
-    windows, low, high, step = [(0, total)], (total - 1) // shards, total, 4 * total
+    windows, low, high, step, seen = [(0, total)], (total - 1) // shards, total, 4 * total, set()
     while True:
         step = max(1, min(step // 4, -(-sum(b - a + 1 for a, b in windows) // detail)))
         known, hidden = [0], [False]
@@ -64,6 +86,8 @@ def best_cuts(read_ranges, total: int, shards: int, detail: int = DETAIL) -> lis
                 known.append(highest)
                 hidden.append(False)
 
+        seen.update(known[1:])
+
         def surely(x: int) -> int:
             return known[bisect_right(known, x) - 1]
 
@@ -77,7 +101,7 @@ def best_cuts(read_ranges, total: int, shards: int, detail: int = DETAIL) -> lis
         high = _first(low, high, reaches(surely))
         low = _first(low, high, reaches(at_most)) - 1
         if high - low == 1:
-            return _fill(high, total, shards, surely)
+            return _even_cuts(sorted(seen), high, total, shards)
         lowest, highest = _fill(low + 1, total, shards, surely), _fill(high, total, shards, at_most)
         highest += [total] * (len(lowest) - len(highest))
         windows = []

@@ -39,7 +39,10 @@ def test_cuts_reach_the_smallest_capacity(detail):
 
         cuts = best_cuts(read, ends[-1], shards, detail)
         assert set(cuts) <= set(ends) and cuts[-1] == ends[-1] and len(cuts) <= shards
-        assert max(b - a for a, b in zip([0] + cuts, cuts)) == smallest(sizes, shards)
+        runs = [b - a for a, b in zip([0] + cuts, cuts)]
+        assert max(runs) == smallest(sizes, shards)
+        if detail == 4096 and len(sizes) > 8 * shards:  # all ends are known, and no group is a large part of a shard
+            assert min(runs) > ends[-1] / shards - 1.5 * max(sizes)
 
 
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
