@@ -103,7 +103,8 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
               .where("_id is not null and _label in (0, 1)")
               .withColumn("_order", F.xxhash64("_id")).orderBy("_order", "_id", "_label").limit(how.max_rows))
     pack = F.arrow_udf(lambda texts: _packed(texts, how.bits), "binary")
-    rows = (docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(chosen, "_id")
+    # At most ``max_rows`` ids go to the texts, so these aren't shuffled.
+    rows = (docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
             .select("_order", "_id", "_label", pack("_text").alias("_slots")))
     kept = sorted((r._order, r._id, r._label, bytes(r._slots)) for r in rows.toLocalIterator())
     return fit([(np.frombuffer(s, np.int32), y) for _, _, y, s in kept], how)
