@@ -21,6 +21,7 @@ from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
+from cartwright.operators.drift import table_drift
 from cartwright.plans.catalog import Catalog
 from cartwright.plans.delivery import credentials
 from cartwright.plans.reports import ReportChain
@@ -220,37 +221,14 @@ def snapshot_drift(spark: SparkSession, root: str,
     """Compare the published document table with a fresh rebuild.
 
     published = backfill at ``published_as_of`` plus the log's items applied by
-    version; fresh = backfill at ``as_of``.  Fields other than version are
-    compared null-safely (nested ones through their JSON text).
+    version, without what is deleted; fresh = backfill at ``as_of``.  Fields
+    other than version are compared.
     """
     c = Catalog(spark, root)
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
     items = _items(c, materialize(ch.change_targets(compacted, c.t("product"))), as_of)
-    published = ch.versioned_index_apply(full_sync_documents(c, published_as_of), items)
-    fresh = full_sync_documents(c, as_of)
-    return drift(published, fresh)
-
-
-def drift(published: DataFrame, fresh: DataFrame) -> DataFrame:
-    fields = [x for x in cat.DOCUMENT_FIELDS if x not in ("shop_id", "id", "version")]
-    nested = {"price", "categories", "variants"}
-
-    def cmp(x):
-        return F.to_json(F.col(x)) if x in nested else F.col(x)
-
-    p = published.select("shop_id", "id", *[cmp(x).alias(f"p_{x}") for x in fields])
-    f = fresh.select("shop_id", "id", *[cmp(x).alias(f"f_{x}") for x in fields])
-    j = p.join(f, ["shop_id", "id"], "full_outer")
-    in_pub = F.col("p_op").isNotNull() & (F.col("p_op") != "delete")
-    in_fresh = F.col("f_op").isNotNull()
-    diffs = F.filter(F.array(*[F.when(~F.col(f"p_{x}").eqNullSafe(F.col(f"f_{x}")), F.lit(x))
-                               for x in fields]), lambda e: e.isNotNull())
-    state = (F.when(in_fresh & ~in_pub, "missing")
-             .when(in_fresh & in_pub & (F.size(diffs) > 0), "changed")
-             .when(~in_fresh & in_pub, "gone"))
-    return (j.select("shop_id", "id", state.alias("state"),
-                     F.when(state == "changed", diffs).alias("changed_fields"))
-            .filter(F.col("state").isNotNull()))
+    published = ch.versioned_index_apply(full_sync_documents(c, published_as_of), items).where("op != 'delete'")
+    return table_drift(materialize(published), materialize(full_sync_documents(c, as_of)), ["shop_id", "id"], ignore=["version"])
 
 
 # --- conversion reports -------------------------------------------------------------------
