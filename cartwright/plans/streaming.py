@@ -1,7 +1,8 @@
 """Streaming queries over a folder of shop tables: ``fn(spark, root, **params)``."""
 
 from cartwright.streaming.catalog_sync import stream_catalog_sync
+from cartwright.streaming.conversions import stream_conversion_dedup
 from cartwright.streaming.report_lifecycle import stream_report_lifecycle
 from cartwright.streaming.session_attribution import stream_session_attribution
 
-__all__ = ["stream_catalog_sync", "stream_report_lifecycle", "stream_session_attribution"]
+__all__ = ["stream_catalog_sync", "stream_conversion_dedup", "stream_report_lifecycle", "stream_session_attribution"]
