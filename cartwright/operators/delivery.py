@@ -280,7 +280,7 @@ def accept_all(request: dict) -> tuple[int, str]:
     return 202, ""
 
 
-_SENT_SCHEMA = ("shop_id long, batch_id string, ts_sec long, nonce string, key_id string, "
+SENT_SCHEMA = ("shop_id long, batch_id string, ts_sec long, nonce string, key_id string, "
                 "method string, path string, body_sha256 string, signature string, "
                 "status int, response string, attempt int")
 
@@ -305,7 +305,7 @@ def _send_partition(transport: Callable[[dict], tuple[int, str]], max_tries: int
                                  body_sha, sig, int(status), response, attempt))
                     if not (status == 0 or status >= 500 or status in RETRY_STATUSES):
                         break
-            yield pd.DataFrame(rows, columns=[f.split()[0] for f in _SENT_SCHEMA.split(", ")])
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in SENT_SCHEMA.split(", ")])
     return send
 
 
@@ -320,4 +320,4 @@ def signed_batch_delivery(batches: DataFrame, credentials: DataFrame,
     """
     j = batches.join(credentials, "shop_id")
     return j.select("shop_id", "batch_id", "body", "key_id", "secret", "install_id", "site_url") \
-        .mapInPandas(_send_partition(transport, max_tries), _SENT_SCHEMA)
+        .mapInPandas(_send_partition(transport, max_tries), SENT_SCHEMA)

@@ -229,7 +229,7 @@ def run_to_end(spark: SparkSession, source: str, store: str, root: str,
     Run it again with the same ``store`` once the log has grown.
     """
     attribution, lifecycle = f"{store}/attribution", f"{store}/lifecycle"
-    x2._run(x2.start(spark, source, attribution, root, max_delay))
+    x2.advance(spark, source, attribution, root, max_delay)
     x2._run(start(spark, source, attribution, lifecycle, root, max_delay))
     changes = changelog(spark, lifecycle).unionByName(pending_changes(spark, attribution, lifecycle, root))
     return alive_reports(changes, _last_instant(spark, source) or DEFAULT_AS_OF)

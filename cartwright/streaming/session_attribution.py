@@ -9,9 +9,12 @@ applied.  Events are applied in (whole second, seq) order once the watermark
 marker left by the last add before it.  When every entry has expired the state
 is dropped.
 
-The ``foreachBatch`` sink numbers each order's writes, joins the attributed
-lines and values them exactly as the batch job does; every write goes to a
-folder named after the batch id, so a replayed batch changes nothing.
+A second stream reads these writes and numbers them per order: an order may be
+edited from another session, so its counter can't lie in a session's state.  It
+keeps one small counter per order, and no batch rereads earlier writes.  Its
+``foreachBatch`` sink joins the attributed lines and values them exactly as the
+batch job does.  Each batch writes to folders named after its id, so a replayed
+one changes nothing.
 
 When the log ends, or at any time between runs, ``pending_writes`` reads the
 events that the watermark has not passed yet from the stream's saved state and
@@ -109,16 +112,30 @@ def _stateful(window_s: int, cap: int):
     return step
 
 
-def number_writes(writes: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Number each order's writes, going on from its ``earlier`` ones.
+NUMBERED_SCHEMA = WRITE_SCHEMA + ", revision int"
 
-    Writes leave the state in event-time order, so all earlier ones come first.
+
+def _count_writes(key, pdfs, state):
+    """Number an order's writes, going on from its counter.
+
+    Writes arrive in event-time order, batch by batch.  One that isn't later
+    than the last one counted was counted before, and is left out.
     """
+    n, last_us, last_seq = state.get if state.exists else (0, -1, -1)
+    writes = pd.concat(list(pdfs)).drop_duplicates("seq").sort_values(["us", "seq"])
+    writes = writes[(writes["us"] > last_us) | ((writes["us"] == last_us) & (writes["seq"] > last_seq))]
+    if len(writes):
+        last = writes.iloc[-1]
+        state.update((n + len(writes), int(last["us"]), int(last["seq"])))
+        yield writes.assign(revision=range(n + 1, n + len(writes) + 1))[[*WRITE_COLUMNS, "revision"]]
+
+
+def number_writes(writes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Number writes that follow those in ``counts`` (shop_id, order_id, n)."""
     key = ["shop_id", "order_id"]
-    before = earlier.join(writes.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(F.count("*").alias("_n"))
     here = F.row_number().over(Window.partitionBy(*key).orderBy("ts", "seq"))
-    return (writes.withColumn("_here", here).join(before, key, "left")
-            .withColumn("revision", (F.col("_here") + F.coalesce("_n", F.lit(0))).cast("int")).drop("_here", "_n"))
+    return (writes.withColumn("_here", here).join(counts, key, "left")
+            .withColumn("revision", (F.col("_here") + F.coalesce("n", F.lit(0))).cast("int")).drop("_here", "n"))
 
 
 def order_values(spark: SparkSession, root: str, numbered: DataFrame) -> DataFrame:
@@ -148,22 +165,15 @@ def report_revisions(spark: SparkSession, root: str, numbered: DataFrame, values
                     "value_cents", "currency", "item_ids", "q"))
 
 
-def _stored_writes(spark: SparkSession, store: str) -> DataFrame:
-    schema = spark.createDataFrame([], WRITE_SCHEMA).schema.add("batch", "long")
-    return read_or_empty(spark, f"{store}/writes", schema)
-
-
-def value_writes(spark: SparkSession, root: str, store: str, writes: DataFrame, batch_id: int,
+def value_writes(spark: SparkSession, root: str, store: str, numbered: DataFrame, batch_id: int,
                  value_cap: int = REPORT_VALUE_CAP) -> None:
-    """Sink of one micro-batch: store its writes, number them per order, value them.
+    """Sink of one micro-batch of numbered writes: value them.
 
     Also writes each write's effect on the pending report (``revisions``),
     the input of the report lifecycle stream.
     """
-    writes.write.mode("overwrite").parquet(f"{store}/writes/batch={batch_id}")
-    stored = _stored_writes(spark, store)
-    numbered = number_writes(stored.filter(F.col("batch") == batch_id).drop("batch"),
-                             stored.filter(F.col("batch") < batch_id))
+    numbered.write.mode("overwrite").parquet(f"{store}/numbered/batch={batch_id}")
+    numbered = spark.read.schema(numbered.schema).parquet(f"{store}/numbered/batch={batch_id}")
     result = order_values(spark, root, numbered)
     result.write.mode("overwrite").parquet(f"{store}/results/batch={batch_id}")
     result = spark.read.schema(result.schema).parquet(f"{store}/results/batch={batch_id}")
@@ -177,9 +187,8 @@ def pending_writes(spark: SparkSession, store: str, window_s: int = ATTRIBUTION_
 
     Call it while the stream is stopped; it leaves the state as it is.
     """
-    stored = _stored_writes(spark, store)
     if not exists(spark, f"{store}/writes"):  # no batch has run, so there is no state either
-        return number_writes(stored.drop("batch"), stored)
+        return spark.createDataFrame([], NUMBERED_SCHEMA)
 
     def replay(pdfs):
         for pdf in pdfs:
@@ -191,13 +200,15 @@ def pending_writes(spark: SparkSession, store: str, window_s: int = ATTRIBUTION_
 
     state = spark.read.format("statestore").load(f"{store}/checkpoint")
     buffered = state.select("key.shop_id", "key.key", "value.groupState.blob").mapInPandas(replay, WRITE_SCHEMA)
-    return materialize(number_writes(materialize(buffered), stored))
+    counters = spark.read.format("statestore").load(f"{store}/numbering")
+    counts = counters.select("key.shop_id", "key.order_id", "value.groupState.n")
+    return materialize(number_writes(materialize(buffered), counts))
 
 
-def start(spark: SparkSession, source: str, store: str, root: str, max_delay: str = DEFAULT_MAX_DELAY,
+def start(spark: SparkSession, source: str, store: str, max_delay: str = DEFAULT_MAX_DELAY,
           window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP,
           max_files_per_trigger: int | None = None):
-    """Start the attribution stream over the hook log at ``source``."""
+    """Start the stream that finds what each order write saw in its session's marker."""
     reader = spark.readStream.schema(SCHEMAS["hook_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -206,12 +217,25 @@ def start(spark: SparkSession, source: str, store: str, root: str, max_delay: st
         _stateful(window_s, cap), WRITE_SCHEMA, "blob string", "append", GroupStateTimeout.EventTimeTimeout)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        value_writes(spark, root, store, batch_df, batch_id)
+        batch_df.write.mode("overwrite").parquet(f"{store}/writes/batch={batch_id}")
 
     return (emitted.writeStream.foreachBatch(each).option("checkpointLocation", f"{store}/checkpoint")
             .trigger(availableNow=True).start())
 
 
+def start_valuing(spark: SparkSession, store: str, root: str):
+    """Start the stream that numbers and values the writes found so far; run it while ``start`` rests."""
+    writes = spark.readStream.schema(WRITE_SCHEMA).parquet(f"{store}/writes").withColumn("us", F.unix_micros("ts"))
+    numbered = writes.groupBy("shop_id", "order_id").applyInPandasWithState(
+        _count_writes, NUMBERED_SCHEMA, "n int, us long, seq long", "append", GroupStateTimeout.NoTimeout)
+
+    def each(batch_df: DataFrame, batch_id: int) -> None:
+        value_writes(spark, root, store, batch_df, batch_id)
+
+    return (numbered.writeStream.foreachBatch(each).option("checkpointLocation", f"{store}/numbering")
+            .trigger(availableNow=True).start())
+
+
 def results(spark: SparkSession, store: str) -> DataFrame:
     """The valued writes that the watermark has passed."""
     schema = ("shop_id long, order_id long, event_seq long, revision int, value_cents long, "
@@ -225,6 +249,14 @@ def _run(q) -> None:
         raise q.exception()
 
 
+def advance(spark: SparkSession, source: str, store: str, root: str, max_delay: str = DEFAULT_MAX_DELAY,
+            window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP, max_files_per_trigger: int | None = None) -> None:
+    """Consume what the log holds now: find the order writes, then number and value them."""
+    _run(start(spark, source, store, max_delay, window_s, cap, max_files_per_trigger))
+    if exists(spark, f"{store}/writes"):
+        _run(start_valuing(spark, store, root))
+
+
 def run_to_end(spark: SparkSession, source: str, store: str, root: str, max_delay: str = DEFAULT_MAX_DELAY,
                max_files_per_trigger: int | None = None, window_s: int = ATTRIBUTION_WINDOW_S,
                cap: int = MARKER_CAP) -> DataFrame:
@@ -232,7 +264,7 @@ def run_to_end(spark: SparkSession, source: str, store: str, root: str, max_dela
 
     Run it again with the same ``store`` once the log has grown.
     """
-    _run(start(spark, source, store, root, max_delay, window_s, cap, max_files_per_trigger))
+    advance(spark, source, store, root, max_delay, window_s, cap, max_files_per_trigger)
     pending = order_values(spark, root, pending_writes(spark, store, window_s, cap))
     return results(spark, store).unionByName(pending)
 
