@@ -3,6 +3,7 @@
 from cartwright.sources.tables import (
     SCHEMAS,
     SchemaMismatch,
+    calls_to,
     check_files,
     conform,
     delivery_rows,
@@ -12,5 +13,5 @@ from cartwright.sources.tables import (
     table_path,
 )
 
-__all__ = ["SCHEMAS", "SchemaMismatch", "check_files", "conform", "delivery_rows", "hook_calls",
-           "hook_rows", "read_table", "table_path"]
+__all__ = ["SCHEMAS", "SchemaMismatch", "calls_to", "check_files", "conform", "delivery_rows",
+           "hook_calls", "hook_rows", "read_table", "table_path"]

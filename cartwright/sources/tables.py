@@ -152,15 +152,18 @@ def hook_rows(spark: SparkSession, root: str, *path_suffixes: str, until=None) -
         from cartwright.config import ts_lit
 
         log = log.filter(F.col("ts") <= ts_lit(until))
-    if path_suffixes:
-        from cartwright.functions.text import route_path
-
-        path = route_path("route")
-        keep = path.endswith(path_suffixes[0])
-        for suffix in path_suffixes[1:]:
-            keep = keep | path.endswith(suffix)
-        log = log.filter(keep)
-    return log
+    return calls_to(log, *path_suffixes) if path_suffixes else log
+
+
+def calls_to(log: DataFrame, *path_suffixes: str) -> DataFrame:
+    """The calls of a (streaming) hook log whose route path ends with one of ``path_suffixes``."""
+    from cartwright.functions.text import route_path
+
+    path = route_path("route")
+    keep = path.endswith(path_suffixes[0])
+    for suffix in path_suffixes[1:]:
+        keep = keep | path.endswith(suffix)
+    return log.filter(keep)
 
 
 def delivery_rows(spark: SparkSession, root: str) -> DataFrame:

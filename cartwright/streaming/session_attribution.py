@@ -4,14 +4,16 @@ Search adds and order writes are keyed by ``(shop_id, session)`` (a write
 without a session gets a key of its own order, so it never shares a group)
 and fed to ``applyInPandasWithState`` with event-time timeouts.  The state of
 a session is its marker (at most ``cap`` entries) plus the events not yet
-applied.  Events are applied in (whole second, seq) order once the watermark
+applied.  Sessions are spread over ``STATE_BUCKETS`` groups, whose members lie
+in one state row: Spark hands each group over as pandas frames of its own, which
+takes far longer than the few events of a session.  Events are applied in (whole second, seq) order once the watermark
 (largest ts seen less ``max_delay``) has passed their second; a write reads the
 marker left by the last add before it.  When every entry has expired the state
 is dropped.
 
 A second stream reads these writes and numbers them per order: an order may be
 edited from another session, so its counter can't lie in a session's state.  It
-keeps one small counter per order, and no batch rereads earlier writes.  Its
+keeps one small counter per order, in such groups too, and no batch rereads earlier writes.  Its
 ``foreachBatch`` sink joins the attributed lines and values them exactly as the
 batch job does.  Each batch writes to folders named after its id, so a replayed
 one changes nothing.
@@ -27,23 +29,29 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartwright.config import ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, materialize, new_run_dir
+from cartwright.config import ATTRIBUTION_ROUTES, ATTRIBUTION_WINDOW_S, MARKER_CAP, REPORT_VALUE_CAP, materialize, new_run_dir
 from cartwright.functions.text import parse_calls
 from cartwright.operators import attribution as attr
 from cartwright.operators import shops
-from cartwright.sources import SCHEMAS, read_table, table_path
+from cartwright.sources import SCHEMAS, calls_to, read_table, table_path
 from cartwright.sources.store import exists, read_or_empty
 from cartwright.streaming.catalog_sync import stream_path
 
 DEFAULT_MAX_DELAY = "6 hours"
+STATE_BUCKETS = 1024  # fixed for a stream by its first run
 WRITE_SCHEMA = ("shop_id long, key string, seq long, ts timestamp, order_id long, "
                 "product_id array<long>, q array<string>, t array<long>")
 
 
+def state_bucket(*key: str) -> Column:
+    """The group in whose state row a session or order lies."""
+    return F.pmod(F.xxhash64(*key), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
+
+
 def session_events(hooks: DataFrame) -> DataFrame:
     """Search adds and order writes of a (streaming) hook log, keyed for the marker state.
 
@@ -56,7 +64,7 @@ def session_events(hooks: DataFrame) -> DataFrame:
     kind = F.when(a["keep"], "add").when(is_write, "write")
     key = (F.when(a["keep"] | has_session, F.col("session_id"))
            .otherwise(F.concat(F.lit("#order:"), o["order_id"].cast("string"))))
-    return (parse_calls(hooks).select("shop_id", key.alias("key"), "seq", "ts", F.unix_seconds("ts").alias("t"),
+    return (parse_calls(calls_to(hooks, *ATTRIBUTION_ROUTES)).select("shop_id", key.alias("key"), "seq", "ts", F.unix_seconds("ts").alias("t"),
                          kind.alias("kind"),
                          F.when(a["keep"], a["product_id"]).alias("product_id"),
                          F.when(a["keep"], a["q"]).alias("q"),
@@ -80,34 +88,44 @@ def _replay(marker: list, events: list, window_s: int, cap: int) -> tuple[list,
 WRITE_COLUMNS = [f.split()[0] for f in WRITE_SCHEMA.split(", ")]
 
 
+def _sessions(blob: str | None) -> dict:
+    """Saved sessions of a bucket: (shop_id, key) to the marker and the buffered events by ``seq``."""
+    return {(shop_id, key): [marker, {e[0]: e for e in events}]
+            for shop_id, key, marker, events in json.loads(blob or "[]")}
+
+
 def _stateful(window_s: int, cap: int):
-    def step(key, pdfs, state):
-        shop_id, gkey = key
-        st = json.loads(state.get[0]) if state.exists else {"m": [], "b": []}
+    def step(_, pdfs, state):
+        sessions = _sessions(state.get[0] if state.exists else None)
         wm = state.getCurrentWatermarkMs()
-        buf = {e[0]: e for e in st["b"]}
         for pdf in pdfs:
-            for r in pdf.itertuples(index=False):
-                ts_us = int(pd.Timestamp(r.ts).value // 1000)
-                if ts_us // 1000 < wm or int(r.seq) in buf:
-                    continue  # later than allowed (a redelivery), or already buffered
-                buf[int(r.seq)] = [int(r.seq), ts_us, int(r.t), r.kind,
-                                   None if pd.isna(r.product_id) else int(r.product_id),
-                                   r.q, None if pd.isna(r.order_id) else int(r.order_id)]
+            for shop_id, key, seq, us, kind, ref, q in zip(*[pdf[c].tolist() for c in ("shop_id", "key", "seq", "us", "kind", "ref", "q")]):
+                if us // 1000 < wm:
+                    continue  # later than allowed: a redelivery
+                buffered = sessions.setdefault((shop_id, key), [[], {}])[1]
+                product_id, order_id = (ref, None) if kind == "add" else (None, ref)
+                buffered.setdefault(seq, [seq, us, us // 1_000_000, kind, product_id, q, order_id])
         limit = wm // 1000  # whole seconds before this one are complete
-        marker, seen = _replay(st["m"], [e for e in buf.values() if e[2] < limit], window_s, cap)
-        rest = [e for e in buf.values() if e[2] >= limit]
-        marker = [x for x in marker if x[2] >= limit - window_s]
-        if rest:
-            state.update((json.dumps({"m": marker, "b": rest}),))
-            state.setTimeoutTimestamp(max((min(e[2] for e in rest) + 1) * 1000 - 1, wm + 1))
-        elif marker:
-            state.update((json.dumps({"m": marker, "b": []}),))
-            state.setTimeoutTimestamp(max((max(x[2] for x in marker) + window_s + 1) * 1000, wm + 1))
+        writes, kept, due = [], [], []
+        for (shop_id, key), (marker, buffered) in sessions.items():
+            marker, seen = _replay(marker, [e for e in buffered.values() if e[2] < limit], window_s, cap)
+            writes += [(shop_id, key, *w) for w in seen]
+            rest = [e for e in buffered.values() if e[2] >= limit]
+            marker = [x for x in marker if x[2] >= limit - window_s]
+            if rest:
+                due.append((min(e[2] for e in rest) + 1) * 1000 - 1)
+            elif marker:
+                due.append((max(x[2] for x in marker) + window_s + 1) * 1000)
+            else:
+                continue
+            kept.append([shop_id, key, marker, rest])
+        if kept:
+            state.update((json.dumps(kept),))
+            state.setTimeoutTimestamp(max(min(due), wm + 1))
         elif state.exists:
             state.remove()
-        if seen:
-            yield pd.DataFrame([(shop_id, gkey, *w) for w in seen], columns=WRITE_COLUMNS)
+        if writes:
+            yield pd.DataFrame(writes, columns=WRITE_COLUMNS)
 
     return step
 
@@ -115,19 +133,25 @@ def _stateful(window_s: int, cap: int):
 NUMBERED_SCHEMA = WRITE_SCHEMA + ", revision int"
 
 
-def _count_writes(key, pdfs, state):
-    """Number an order's writes, going on from its counter.
+def _count_writes(_, pdfs, state):
+    """Number the writes of a bucket's orders, going on from each order's counter.
 
     Writes arrive in event-time order, batch by batch.  One that isn't later
     than the last one counted was counted before, and is left out.
     """
-    n, last_us, last_seq = state.get if state.exists else (0, -1, -1)
-    writes = pd.concat(list(pdfs)).drop_duplicates("seq").sort_values(["us", "seq"])
-    writes = writes[(writes["us"] > last_us) | ((writes["us"] == last_us) & (writes["seq"] > last_seq))]
+    counters = {(shop_id, order_id): last for shop_id, order_id, *last in json.loads(state.get[0] if state.exists else "[]")}
+    writes = pd.concat(list(pdfs)).drop_duplicates(["shop_id", "seq"]).sort_values(["us", "seq"])
+    revisions = []
+    for shop_id, order_id, us, seq in zip(*[writes[c].tolist() for c in ("shop_id", "order_id", "us", "seq")]):
+        n, *last = counters.get((shop_id, order_id), [0, -1, -1])
+        is_new = [us, seq] > last
+        if is_new:
+            counters[shop_id, order_id] = [n + 1, us, seq]
+        revisions.append(n + 1 if is_new else 0)
+    writes = writes.assign(revision=revisions).query("revision > 0")
     if len(writes):
-        last = writes.iloc[-1]
-        state.update((n + len(writes), int(last["us"]), int(last["seq"])))
-        yield writes.assign(revision=range(n + 1, n + len(writes) + 1))[[*WRITE_COLUMNS, "revision"]]
+        state.update((json.dumps([[*order, *last] for order, last in counters.items()]),))
+        yield writes[[*WRITE_COLUMNS, "revision"]]
 
 
 def number_writes(writes: DataFrame, counts: DataFrame) -> DataFrame:
@@ -194,14 +218,15 @@ def pending_writes(spark: SparkSession, store: str, window_s: int = ATTRIBUTION_
         for pdf in pdfs:
             rows = []
             for r in pdf.itertuples(index=False):
-                st = json.loads(r.blob)
-                rows += [(r.shop_id, r.key, *w) for w in _replay(st["m"], st["b"], window_s, cap)[1]]
+                for session, (marker, buffered) in _sessions(r.blob).items():
+                    rows += [(*session, *w) for w in _replay(marker, list(buffered.values()), window_s, cap)[1]]
             yield pd.DataFrame(rows, columns=WRITE_COLUMNS)
 
     state = spark.read.format("statestore").load(f"{store}/checkpoint")
-    buffered = state.select("key.shop_id", "key.key", "value.groupState.blob").mapInPandas(replay, WRITE_SCHEMA)
+    buffered = state.select("value.groupState.blob").mapInPandas(replay, WRITE_SCHEMA)
     counters = spark.read.format("statestore").load(f"{store}/numbering")
-    counts = counters.select("key.shop_id", "key.order_id", "value.groupState.n")
+    counts = (counters.select(F.explode(F.from_json("value.groupState.blob", "array<array<long>>")).alias("c"))
+              .select(*[F.col("c")[i].alias(name) for i, name in enumerate(("shop_id", "order_id", "n"))]))
     return materialize(number_writes(materialize(buffered), counts))
 
 
@@ -213,7 +238,9 @@ def start(spark: SparkSession, source: str, store: str, max_delay: str = DEFAULT
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = session_events(reader.parquet(stream_path(source)).withWatermark("ts", max_delay))
-    emitted = events.groupBy("shop_id", "key").applyInPandasWithState(
+    events = events.select(state_bucket("shop_id", "key"), "shop_id", "key", "seq", "ts", F.unix_micros("ts").alias("us"), "kind",
+                           F.coalesce("product_id", "order_id").alias("ref"), "q")
+    emitted = events.groupBy("bucket").applyInPandasWithState(
         _stateful(window_s, cap), WRITE_SCHEMA, "blob string", "append", GroupStateTimeout.EventTimeTimeout)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
@@ -225,9 +252,10 @@ def start(spark: SparkSession, source: str, store: str, max_delay: str = DEFAULT
 
 def start_valuing(spark: SparkSession, store: str, root: str):
     """Start the stream that numbers and values the writes found so far; run it while ``start`` rests."""
-    writes = spark.readStream.schema(WRITE_SCHEMA).parquet(f"{store}/writes").withColumn("us", F.unix_micros("ts"))
-    numbered = writes.groupBy("shop_id", "order_id").applyInPandasWithState(
-        _count_writes, NUMBERED_SCHEMA, "n int, us long, seq long", "append", GroupStateTimeout.NoTimeout)
+    writes = (spark.readStream.schema(WRITE_SCHEMA).parquet(f"{store}/writes")
+              .select("*", F.unix_micros("ts").alias("us"), state_bucket("shop_id", "order_id")))
+    numbered = writes.groupBy("bucket").applyInPandasWithState(
+        _count_writes, NUMBERED_SCHEMA, "blob string", "append", GroupStateTimeout.NoTimeout)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
         value_writes(spark, root, store, batch_df, batch_id)
