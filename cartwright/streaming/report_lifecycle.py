@@ -9,7 +9,8 @@ watermark is the lower one, so the slower input holds the state back):
   the shop's confirmed set, for shops that allow confirmation.
 
 Per ``(shop_id, order_id)`` an ``applyInPandasWithState`` step applies the
-events in (ts, seq) order once the watermark has passed them.  The first
+events in (ts, seq) order once the watermark has passed them (many orders share
+a state row, as sessions do in the attribution stream).  The first
 confirmation that finds a live pending report (at most seven days old)
 promotes it; a promoted order is remembered so it never converts twice.
 Event-time timers drop a report's state seven days after its write
@@ -34,7 +35,7 @@ from cartwright.functions.text import parse_calls
 from cartwright.operators import attribution as attr
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
-from cartwright.sources import SCHEMAS, read_table, table_path
+from cartwright.sources import SCHEMAS, calls_to, read_table, table_path
 from cartwright.sources.store import exists, read_or_empty
 from cartwright.streaming import session_attribution as x2
 from cartwright.streaming.catalog_sync import stream_path
@@ -48,20 +49,22 @@ EVENT_SCHEMA = ("shop_id long, order_id long, seq long, ts timestamp, kind strin
                 "value_cents long, currency string, item_ids array<string>, q string")
 
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 def _iso(us: int) -> str:
     return dt.datetime.fromtimestamp(us // 1_000_000, tz=dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+00:00")
 
 
-def _buffer(pdf: pd.DataFrame, buf: dict) -> None:
-    """Add events to a buffer keyed by ``seq``; a redelivered one is there already."""
+def _orders(blob: str | None) -> dict:
+    """Saved orders of a bucket by (shop_id, order_id); what a saved order lacks is empty."""
+    return {(shop_id, order_id): _new_state() | st for shop_id, order_id, st in json.loads(blob or "[]")}
+
+
+def _buffer(pdf: pd.DataFrame, orders: dict) -> None:
+    """Add events to their orders' buffers; a redelivered one is there already."""
     for r in pdf.itertuples(index=False):
         items = None if r.item_ids is None else [str(x) for x in r.item_ids]
-        buf.setdefault(int(r.seq), [_us(r.ts), int(r.seq), r.kind, r.action,
-                                    None if pd.isna(r.value_cents) else int(r.value_cents), r.currency, items, r.q])
+        buf = orders.setdefault((int(r.shop_id), int(r.order_id)), _new_state())["b"]
+        buf.setdefault(str(int(r.seq)), [int(r.us), int(r.seq), r.kind, r.action,
+                                         None if pd.isna(r.value_cents) else int(r.value_cents), r.currency, items, r.q])
 
 
 def _apply(st: dict, events: list, life_us: int) -> list:
@@ -82,49 +85,51 @@ def _apply(st: dict, events: list, life_us: int) -> list:
     return out
 
 
-def _changes(key: tuple, out: list) -> pd.DataFrame:
-    df = pd.DataFrame([(*key, *row) for row in out],
-                      columns=["shop_id", "order_id", "event_ts", "event_seq", "status", "value_cents",
-                               "currency", "item_ids", "q", "created_at", "occurred_at"])
+def _changes(out: list) -> pd.DataFrame:
+    df = pd.DataFrame(out, columns=["shop_id", "order_id", "event_ts", "event_seq", "status", "value_cents",
+                                    "currency", "item_ids", "q", "created_at", "occurred_at"])
     df["event_ts"] = pd.to_datetime(df["event_ts"], unit="us", utc=True)
     df["created_at"] = pd.to_datetime(df["created_at"], unit="us", utc=True)
     return df
 
 
 def _new_state() -> dict:
-    return {"b": [], "p": None, "r": None, "done": False}
+    """An order's buffered events by ``seq``, its pending and its ready report, and whether one was promoted."""
+    return {"b": {}, "p": None, "r": None, "done": False}
 
 
 def _lifecycle(lifetime_s: int):
     life_us = lifetime_s * 1_000_000
 
-    def step(key, pdfs, state):
-        st = json.loads(state.get[0]) if state.exists else _new_state()
+    def step(_, pdfs, state):
+        orders = _orders(state.get[0] if state.exists else None)
         wm_us = state.getCurrentWatermarkMs() * 1000
-        buf = {e[1]: e for e in st["b"]}
         for pdf in pdfs:
-            _buffer(pdf, buf)
-        out = _apply(st, [e for e in buf.values() if e[0] < wm_us], life_us)
-        rest = [e for e in buf.values() if e[0] >= wm_us]
-        # A report whose time is up is dropped from state; a promotion is kept as a flag.
-        if st["p"] is not None and st["p"][4] + life_us < wm_us:
-            st["p"] = None
-        if st["r"] is not None and (st["r"][5] // 1_000_000) * 1_000_000 + life_us < wm_us:
-            st["r"] = None
-        st["b"] = rest
-        if rest or st["p"] is not None or st["r"] is not None or st["done"]:
-            state.update((json.dumps(st),))
-            times = [e[0] for e in rest]
-            if st["p"] is not None:
-                times.append(st["p"][4] + life_us)
-            if st["r"] is not None:
-                times.append((st["r"][5] // 1_000_000) * 1_000_000 + life_us)
-            if times:
-                state.setTimeoutTimestamp(max(min(times) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+            _buffer(pdf, orders)
+        out, kept, due = [], [], []
+        for order, st in orders.items():
+            out += [(*order, *row) for row in _apply(st, [e for e in st["b"].values() if e[0] < wm_us], life_us)]
+            st["b"] = {seq: e for seq, e in st["b"].items() if e[0] >= wm_us}
+            due += [e[0] for e in st["b"].values()]
+            # A report whose time is up is dropped from state; a promotion is kept as a flag.
+            for report, since in (("p", 4), ("r", 5)):
+                if st[report] is not None:
+                    start_us = st[report][since]
+                    ends = (start_us if report == "p" else start_us // 1_000_000 * 1_000_000) + life_us
+                    if ends < wm_us:
+                        st[report] = None
+                    else:
+                        due.append(ends)
+            if any(st.values()):
+                kept.append([*order, {k: v for k, v in st.items() if v}])
+        if kept:
+            state.update((json.dumps(kept),))
+            if due:
+                state.setTimeoutTimestamp(max(min(due) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if out:
-            yield _changes(key, out)
+            yield _changes(out)
 
     return step
 
@@ -142,34 +147,35 @@ def pending_changes(spark: SparkSession, attribution_store: str, store: str, roo
     rows = _revision_events(revisions).withColumn("blob", F.lit(None).cast("string"))
     if exists(spark, f"{store}/changes"):
         state = spark.read.format("statestore").load(f"{store}/checkpoint")
-        rows = rows.unionByName(state.select("key.shop_id", "key.order_id", "value.groupState.blob"),
+        rows = rows.unionByName(state.select("key.bucket", "value.groupState.blob"),
                                 allowMissingColumns=True)
 
-    def finish(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         saved = pdf["blob"].dropna()
-        st = json.loads(saved.iloc[0]) if len(saved) else _new_state()
-        buf = {e[1]: e for e in st["b"]}
-        _buffer(pdf[pdf["blob"].isna()], buf)
-        return _changes(key, _apply(st, list(buf.values()), life_us))
+        orders = _orders(saved.iloc[0] if len(saved) else None)
+        _buffer(pdf[pdf["blob"].isna()], orders)
+        return _changes([(*order, *row) for order, st in orders.items() for row in _apply(st, list(st["b"].values()), life_us)])
 
-    return rows.groupBy("shop_id", "order_id").applyInPandas(finish, CHANGE_SCHEMA)
+    # A set number of tasks: the rows are few and small, but each group takes a while.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "bucket").groupBy("bucket").applyInPandas(finish, CHANGE_SCHEMA)
 
 
 def _revision_events(revisions: DataFrame) -> DataFrame:
-    return revisions.select("shop_id", "order_id", F.col("event_seq").alias("seq"), "ts",
+    return revisions.select(x2.state_bucket("shop_id", "order_id"), "shop_id", "order_id", F.col("event_seq").alias("seq"), "ts", F.unix_micros("ts").alias("us"),
                             F.lit("rev").alias("kind"), "action", "value_cents", "currency", "item_ids", "q")
 
 
 def confirmation_events(hooks: DataFrame, setting: DataFrame) -> DataFrame:
     """Status calls of a (streaming) hook log whose stored status counts as confirmed."""
     o = attr.order_columns()
-    calls = parse_calls(hooks).select("shop_id", o["order_id"].alias("order_id"), "seq", "ts",
+    calls = parse_calls(calls_to(hooks, "checkout/order")).select("shop_id", o["order_id"].alias("order_id"), "seq", "ts",
                          o["kind"].alias("_kind"), o["status_arg"].alias("status_id")) \
         .filter((F.col("_kind") == "status") & F.col("order_id").isNotNull() & (F.col("status_id") > 0))
     statuses = rep.confirmed_status_set(setting)
     allowed = shops.consent_gate(setting).filter("confirm_allowed").select("shop_id")
     return (calls.join(statuses, ["shop_id", "status_id"], "left_semi").join(allowed, "shop_id", "left_semi")
-            .select("shop_id", "order_id", "seq", "ts", F.lit("confirm").alias("kind"),
+            .select(x2.state_bucket("shop_id", "order_id"), "shop_id", "order_id", "seq", "ts", F.unix_micros("ts").alias("us"), F.lit("confirm").alias("kind"),
                     F.lit(None).cast("string").alias("action"), F.lit(None).cast("long").alias("value_cents"),
                     F.lit(None).cast("string").alias("currency"),
                     F.lit(None).cast("array<string>").alias("item_ids"), F.lit(None).cast("string").alias("q")))
@@ -186,7 +192,7 @@ def start(spark: SparkSession, source: str, attribution_store: str, store: str,
     hooks = spark.readStream.schema(SCHEMAS["hook_events"]).parquet(stream_path(source))
     confirmations = confirmation_events(hooks, setting).withWatermark("ts", max_delay)
     events = revs.unionByName(confirmations)
-    changes = events.groupBy("shop_id", "order_id").applyInPandasWithState(
+    changes = events.groupBy("bucket").applyInPandasWithState(
         _lifecycle(lifetime_s), CHANGE_SCHEMA, "blob string", "append", GroupStateTimeout.EventTimeTimeout)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:

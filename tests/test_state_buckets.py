@@ -1,10 +1,10 @@
-"""Sessions that share a state row keep apart (made-up calls)."""
+"""Sessions and orders that share a state row keep apart (made-up calls)."""
 
 from __future__ import annotations
 
 import pandas as pd
 
-from cartwright.streaming import session_attribution
+from cartwright.streaming import report_lifecycle, session_attribution
 
 HOUR = 3_600_000_000
 
@@ -43,3 +43,17 @@ def test_sessions_in_one_state_row_see_their_own_adds():
     assert [s[:2] for s in session_attribution.json.loads(state.get[0])] == [[1, "a"], [1, "b"]]
     state.watermark = (700_000 * 1_000_000) // 1000
     assert list(step((0,), iter([]), state)) == [] and not state.exists
+
+
+def test_orders_in_one_state_row_are_promoted_apart():
+    state, step = State(), report_lifecycle._lifecycle(604_800)
+    events = [(1, 7, 1, HOUR, "rev", "set", 500, "EUR", ["10"], "lamp"), (1, 8, 2, HOUR, "rev", "set", 900, "EUR", ["20"], "sofa"),
+              (1, 8, 3, 2 * HOUR, "confirm", None, None, None, None, None), (1, 8, 4, 3 * HOUR, "rev", "set", 1, "EUR", ["20"], "sofa")]
+    frame = pd.DataFrame(events, columns=["shop_id", "order_id", "seq", "us", "kind", "action", "value_cents", "currency", "item_ids", "q"])
+    assert list(step((0,), iter([frame]), state)) == []
+    state.watermark = 4 * HOUR // 1000
+    [changes] = step((0,), iter([]), state)
+    assert [(r.order_id, r.status, r.value_cents) for r in changes.itertuples()] == [(7, "pending", 500), (8, "pending", 900), (8, "ready", 900)]
+    state.watermark = (700_000 * 1_000_000) // 1000
+    assert list(step((0,), iter([]), state)) == []
+    assert [o[:2] for o in report_lifecycle.json.loads(state.get[0])] == [[1, 8]]  # promoted once, so it is remembered
