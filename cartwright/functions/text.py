@@ -231,7 +231,9 @@ def parse_calls(hooks):
     ``_path`` / ``_method`` split the route; for each field of ``CALL_FIELDS``
     and the return value (``o``) there is a variant type name ``_t<k>`` and a
     text form ``_s<k>``.  Later expressions read these columns instead of
-    re-parsing the JSON in every branch.
+    re-parsing the JSON in every branch.  They come out of a generator, as
+    Spark would move a filter on plain columns below the parsing, and parse
+    the JSON again for every mention in it.
     """
     h = hooks.select("*", route_path("route").alias("_path"), route_method("route").alias("_method"),
                      F.try_parse_json(F.col("args")).alias("_v"), F.try_parse_json(F.col("output")).alias("_jo"))
@@ -241,7 +243,7 @@ def parse_calls(hooks):
     for k in [*CALL_FIELDS, "o"]:
         src = F.col(f"_j{k}")
         typed += [F.schema_of_variant(src).alias(f"_t{k}"), F.try_variant_get(src, "$", "string").alias(f"_s{k}")]
-    return h.select("*", *typed)
+    return h.select(*hooks.columns, "_path", "_method", F.inline(F.array(F.struct(*typed))))
 
 
 def call_text(k: str) -> Column:

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from builders import Hooks
 from pyspark.sql import functions as F
 
 from cartwright.functions import (
@@ -19,6 +20,7 @@ from cartwright.functions import (
     route_path,
     to_minor_units,
 )
+from cartwright.operators.attribution import shopper_calls
 
 
 def one_col(spark, values, typ="string"):
@@ -89,3 +91,10 @@ def test_rfc3986(spark):
     df = one_col(spark, ["en-gb", "a b*~é/"])
     assert [r.e for r in df.select(rfc3986_encode("v").alias("e")).collect()] == \
         ["en-gb", "a%20b%2A~%C3%A9%2F"]
+
+
+def test_a_call_is_parsed_once(spark):
+    calls = shopper_calls(Hooks().add(1, "lamp").create(7).df(spark))
+    plan = calls._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # what was posted, and what was returned
+    assert calls.count() == 2
