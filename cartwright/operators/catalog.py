@@ -240,7 +240,7 @@ def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers
     ``keys`` (shop_id, product_id) limits the documents built: every child
     table is first cut to those products and their direct variants.
     """
-    rows = product
+    rows, descriptions = product, descriptions_in_shop_language(descriptions, shop_lang)
     if keys is not None:
         # Late materialisation: every child table is cut to the requested
         # products (and their direct variants) before it is aggregated.
@@ -252,9 +252,7 @@ def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers
         descriptions = descriptions.join(wanted, ["shop_id", "product_id"], "left_semi")
         links = links.join(k, ["shop_id", "product_id"], "left_semi")
         specials = specials.join(k, ["shop_id", "product_id"], "left_semi")
-    desc = descriptions_in_shop_language(descriptions, shop_lang) \
-        .select("shop_id", "product_id", F.col("name").alias("_name"),
-                F.col("description").alias("_desc"))
+    desc = descriptions.select("shop_id", "product_id", F.col("name").alias("_name"), F.col("description").alias("_desc"))
     brands = manufacturers.select("shop_id", "manufacturer_id", F.col("name").alias("_brand"))
     cats = product_categories(links, category_names, shop_lang)
     sale = products_on_sale(specials, as_of).withColumn("_on_sale", F.lit(True))

@@ -10,6 +10,7 @@ storage, which also cuts their lineage.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ CHANGE_SCHEMA = T.StructType([T.StructField("shop_id", T.LongType()),
                               T.StructField("queue_pos", T.LongType()),
                               T.StructField("last_seq", T.LongType()),
                               T.StructField("acked_seq", T.LongType())])
+WAVE_STEPS, MOST_WAVES = 20, 4  # a backfill's wave takes that many steps, or more where the walk would need more waves
 FILE_IDS = 10_000  # a file of the backfilled table covers products of one shop within this range of ids
 
 
@@ -79,14 +81,16 @@ def published_documents(spark: SparkSession, store: str) -> DataFrame:
 
 
 def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None,
-                      steps_per_wave: int = 20, max_waves: int | None = None,
+                      steps_per_wave: int | None = None, max_waves: int | None = None,
                       step: int = 500, shops: DataFrame | None = None) -> DataFrame:
     """Backfill every connected shop's document table, resumable after a stop.
 
     The walk visits top-level products in ascending id, ``step`` per step.
     One Spark job, a wave, takes the next ``steps_per_wave`` steps of every
     shop, writes their documents, those in quarantine too, and stores each
-    shop's cursor; a run that stops resumes from the stored cursors.  Once the
+    shop's cursor; a run that stops resumes from the stored cursors.  Each
+    wave reads the whole catalogue, so by default a large one takes more steps
+    per wave instead of more than ``MOST_WAVES`` waves.  Once the
     walk is complete its files become the shops' tables; until then the tables
     of the walk before it stay.  A run after a finished walk starts a new one.
     ``shops`` (a frame of shop_id) limits the walk to those shops.
@@ -101,14 +105,16 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     walk = (published.latest_version() or 0) + 1
     base = f"{store}/walks/walk={walk}"
     wave, ran, complete = (versions(spark, f"{base}/cursor", "wave=") or [0])[-1], 0, False
+    cursors = read_or_empty(spark, f"{base}/cursor", CURSOR_SCHEMA).groupBy("shop_id").agg(F.max("cursor").alias("cursor"))
+    ahead = products.join(cursors, "shop_id", "left").where(F.col("product_id") > F.coalesce("cursor", F.lit(0)))
+    steps = materialize(ch.catalog_backfill(ahead, step))
+    last_step = steps.agg(F.max("step")).first()[0] or 0
+    steps_per_wave = steps_per_wave or max(WAVE_STEPS, math.ceil(last_step / MOST_WAVES))
     while not complete and (max_waves is None or ran < max_waves):
-        cursors = (read_or_empty(spark, f"{base}/cursor", CURSOR_SCHEMA)
-                   .groupBy("shop_id").agg(F.max("cursor").alias("cursor")))
-        ahead = products.join(cursors, "shop_id", "left").where(F.col("product_id") > F.coalesce("cursor", F.lit(0)))
-        steps = materialize(ch.catalog_backfill(ahead, step))
-        complete = steps.where(F.col("step") > steps_per_wave).isEmpty()
-        keys = steps.where(F.col("step") <= steps_per_wave).select("shop_id", F.col("object_id").alias("product_id"))
+        keys = (steps.where(F.col("step").between(ran * steps_per_wave + 1, (ran + 1) * steps_per_wave))
+                .select("shop_id", F.col("object_id").alias("product_id")))
         wave, ran = wave + 1, ran + 1
+        complete = last_step <= ran * steps_per_wave
         # A range of ids goes to one task, so a shop's files follow its size, not the number of tasks.
         (c.quarantine(as_of, keys).repartition("shop_id", F.floor(F.col("id") / FILE_IDS))
          .write.mode("overwrite").partitionBy("shop_id").parquet(f"{base}/built/wave={wave}"))

@@ -128,3 +128,12 @@ def test_a_merge_writes_only_touched_buckets(spark, scratch):
     assert len(folders(spark, f"{scratch}/t/data/v=1", "_bucket=")) <= 2
     assert table.read(0).count() == 1000 and table.read(0).where("n = 1").isEmpty()
     assert table.merge(new.where("id < 0"), replaced).count() == 1001
+
+
+def test_a_large_backfill_takes_few_waves(spark, sf01, scratch):
+    from cartwright.sources.store import versions
+
+    synced = jobs.catalog_full_sync(spark, sf01, store=f"{scratch}/w", step=1)
+    assert synced.groupBy("shop_id").count().agg(F.max("count")).first()[0] > 100
+    assert len(versions(spark, f"{scratch}/w/walks/walk=1/cursor", "wave=")) <= 4
+    assert _keyset(synced) == _keyset(jobs.full_sync_documents(Catalog(spark, sf01)))
