@@ -10,8 +10,8 @@ from cartwright.config import DEFAULT_AS_OF, MAX_ATTEMPTS, PRODUCT_ROUTES, mater
 from cartwright.operators import changes as ch
 from cartwright.operators import delivery as dl
 from cartwright.operators import repairs, shops
+from cartwright.operators import reports as rep
 from cartwright.operators import translations as tr
-from cartwright.operators.reports import confirmed_status_set
 from cartwright.plans.catalog import Catalog
 from cartwright.plans.reports import ReportChain
 from cartwright.sources import delivery_rows, hook_calls, read_table
@@ -158,7 +158,7 @@ def sold_out_requeue(spark: SparkSession, root: str) -> DataFrame:
     deliveries = repairs.delivered_products(delivery_rows(spark, root), read_table(spark, root, "delivery_item"))
     return repairs.sold_out_requeue(
         read_table(spark, root, "product"), read_table(spark, root, "order_product"), read_table(spark, root, "shop_order"),
-        confirmed_status_set(read_table(spark, root, "shop_setting")), deliveries, _sending_shops(spark, root))
+        rep.confirmed_status_set(read_table(spark, root, "shop_setting")), deliveries, _sending_shops(spark, root))
 
 
 def _sending_shops(spark: SparkSession, root: str) -> DataFrame:
