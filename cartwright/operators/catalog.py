@@ -197,13 +197,14 @@ def description_cleaning(descriptions: DataFrame) -> DataFrame:
 
 # --- variants ------------------------------------------------------------------------------
 
-def variant_rollup(product: DataFrame, ctx: DataFrame, names: DataFrame) -> DataFrame:
+def variant_rollup(product: DataFrame, ctx: DataFrame, names: DataFrame, parents: DataFrame | None = None) -> DataFrame:
     """Direct variants of each existing parent, sorted by id.
 
     ``names`` is (shop_id, product_id, name) in the shop language, as stored.
+    ``parents`` are the products that may be parents, by default all of ``product``.
     """
     children = product.filter(~is_top_level())
-    parents = product.select("shop_id", F.col("product_id").alias("master_id"))
+    parents = (product if parents is None else parents).select("shop_id", F.col("product_id").alias("master_id"))
     kids = (children.join(parents, ["shop_id", "master_id"], "left_semi")
             .join(ctx.select("shop_id", "currency"), "shop_id", "left")
             .join(names.select("shop_id", "product_id", F.col("name").alias("_name")),
@@ -234,21 +235,22 @@ def variant_rollup(product: DataFrame, ctx: DataFrame, names: DataFrame) -> Data
 def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers: DataFrame,
                       links: DataFrame, category_names: DataFrame, specials: DataFrame,
                       shop_lang: DataFrame, ctx: DataFrame, base_urls: DataFrame,
-                      as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
+                      as_of=DEFAULT_AS_OF, keys: DataFrame | None = None, variants: DataFrame | None = None) -> DataFrame:
     """One upsert document per product row, variants included.
 
     ``keys`` (shop_id, product_id) limits the documents built: every child
     table is first cut to those products and their direct variants.
+    ``variants`` is the products' ``variant_rollup`` where it is known already.
     """
-    rows, descriptions = product, descriptions_in_shop_language(descriptions, shop_lang)
+    rows, kids, descriptions = product, product, descriptions_in_shop_language(descriptions, shop_lang)
     if keys is not None:
         # Late materialisation: every child table is cut to the requested
         # products (and their direct variants) before it is aggregated.
         k = keys.select("shop_id", "product_id").distinct()
         rows = product.join(k, ["shop_id", "product_id"], "left_semi")
-        kids = product.join(k.withColumnRenamed("product_id", "master_id"), ["shop_id", "master_id"], "left_semi")
-        product = rows.unionByName(kids).distinct()
-        wanted = product.select("shop_id", "product_id")
+        kids = (product.filter(~is_top_level())
+                .join(k.withColumnRenamed("product_id", "master_id"), ["shop_id", "master_id"], "left_semi").distinct())
+        wanted = k.unionByName(kids.select("shop_id", "product_id"))
         descriptions = descriptions.join(wanted, ["shop_id", "product_id"], "left_semi")
         links = links.join(k, ["shop_id", "product_id"], "left_semi")
         specials = specials.join(k, ["shop_id", "product_id"], "left_semi")
@@ -256,8 +258,8 @@ def product_documents(product: DataFrame, descriptions: DataFrame, manufacturers
     brands = manufacturers.select("shop_id", "manufacturer_id", F.col("name").alias("_brand"))
     cats = product_categories(links, category_names, shop_lang)
     sale = products_on_sale(specials, as_of).withColumn("_on_sale", F.lit(True))
-    variants = variant_rollup(product, ctx, desc.select("shop_id", "product_id",
-                                                        F.col("_name").alias("name")))
+    if variants is None:
+        variants = variant_rollup(kids, ctx, desc.select("shop_id", "product_id", F.col("_name").alias("name")), rows)
     shop = (ctx.select("shop_id", "currency", "language_code")
             .join(base_urls, "shop_id", "full_outer"))
     doc = (rows.join(shop, "shop_id", "left")

@@ -16,6 +16,8 @@ from cartwright.sources import check_files, read_table
 class Catalog:
     """The shop tables of one folder, read once with their declared schemas."""
 
+    known_variants: DataFrame | None = None  # the variant_rollup of the products, where it is stored already
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
@@ -42,7 +44,11 @@ class Catalog:
         return cat.product_documents(
             self.t("product"), self.t("product_description"), self.t("manufacturer"),
             self.t("product_to_category"), self.t("category_description"),
-            self.t("product_special"), self.shop_lang, self.ctx, self.base_urls, as_of, keys)
+            self.t("product_special"), self.shop_lang, self.ctx, self.base_urls, as_of, keys, self.known_variants)
+
+    def variants(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        names = cat.descriptions_in_shop_language(self.t("product_description"), self.shop_lang)
+        return cat.variant_rollup(children, self.ctx, names.select("shop_id", "product_id", "name"), parents)
 
     def quarantine(self, as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
         """The documents with the reason why one cannot be sent."""
@@ -51,6 +57,30 @@ class Catalog:
         return cat.document_quarantine(self.documents(as_of, keys), invalid)
 
 
+class CatalogPart(Catalog):
+    """The top-level products within ``spans``: shop_id, first_id and last_id, one span per shop.
+
+    The tables are cut to the spans as they are read, so parts of a catalogue
+    shuffle together what the whole would.  ``variants`` holds those of all
+    products, as a variant's own id can lie outside its parent's span.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spans: DataFrame, variants: DataFrame):
+        super().__init__(spark, root)
+        self.spans, self.known_variants = spans, self._within(variants, spans)
+
+    @staticmethod
+    def _within(table: DataFrame, spans: DataFrame) -> DataFrame:
+        return (table.join(spans, "shop_id").where(F.col("product_id").between(F.col("first_id"), F.col("last_id")))
+                .select(*table.columns))
+
+    def t(self, name: str) -> DataFrame:
+        table = super().t(name)
+        if name == "product":
+            table = table.where(cat.is_top_level())
+        return self._within(table, self.spans) if "product_id" in table.columns else table
+
+
 # --- shops -------------------------------------------------------------------------------
 
 def consent_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +174,7 @@ def description_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 def variant_rollup(spark: SparkSession, root: str) -> DataFrame:
     c = Catalog(spark, root)
-    names = cat.descriptions_in_shop_language(c.t("product_description"), c.shop_lang) \
-        .select("shop_id", "product_id", "name")
-    return cat.variant_rollup(c.t("product"), c.ctx, names)
+    return c.variants(c.t("product"), c.t("product"))
 
 
 def product_documents(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -23,7 +23,7 @@ from cartwright.operators import delivery as dl
 from cartwright.operators import reports as rep
 from cartwright.operators import shops
 from cartwright.operators.drift import table_drift
-from cartwright.plans.catalog import Catalog
+from cartwright.plans.catalog import Catalog, CatalogPart
 from cartwright.plans.delivery import credentials
 from cartwright.plans.reports import ReportChain
 from cartwright.sources import hook_calls
@@ -88,9 +88,10 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     The walk visits top-level products in ascending id, ``step`` per step.
     One Spark job, a wave, takes the next ``steps_per_wave`` steps of every
     shop, writes their documents, those in quarantine too, and stores each
-    shop's cursor; a run that stops resumes from the stored cursors.  Each
-    wave reads the whole catalogue, so by default a large one takes more steps
-    per wave instead of more than ``MOST_WAVES`` waves.  Once the
+    shop's cursor; a run that stops resumes from the stored cursors.  A wave
+    joins only its own products, but scans the whole catalogue for them, so by
+    default a large one takes more steps per wave instead of more than
+    ``MOST_WAVES`` waves.  Once the
     walk is complete its files become the shops' tables; until then the tables
     of the walk before it stay.  A run after a finished walk starts a new one.
     ``shops`` (a frame of shop_id) limits the walk to those shops.
@@ -107,18 +108,20 @@ def catalog_full_sync(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store
     wave, ran, complete = (versions(spark, f"{base}/cursor", "wave=") or [0])[-1], 0, False
     cursors = read_or_empty(spark, f"{base}/cursor", CURSOR_SCHEMA).groupBy("shop_id").agg(F.max("cursor").alias("cursor"))
     ahead = products.join(cursors, "shop_id", "left").where(F.col("product_id") > F.coalesce("cursor", F.lit(0)))
-    steps = materialize(ch.catalog_backfill(ahead, step))
+    steps = materialize(ch.catalog_backfill(ahead, step).groupBy("shop_id", "step")
+                        .agg(F.min("object_id").alias("first_id"), F.max("object_id").alias("last_id")))
     last_step = steps.agg(F.max("step")).first()[0] or 0
     steps_per_wave = steps_per_wave or max(WAVE_STEPS, math.ceil(last_step / MOST_WAVES))
+    variants = materialize(c.variants(products.where(~cat.is_top_level()).distinct(), products))
     while not complete and (max_waves is None or ran < max_waves):
-        keys = (steps.where(F.col("step").between(ran * steps_per_wave + 1, (ran + 1) * steps_per_wave))
-                .select("shop_id", F.col("object_id").alias("product_id")))
+        spans = (steps.where(F.col("step").between(ran * steps_per_wave + 1, (ran + 1) * steps_per_wave))
+                 .groupBy("shop_id").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")))
         wave, ran = wave + 1, ran + 1
         complete = last_step <= ran * steps_per_wave
         # A range of ids goes to one task, so a shop's files follow its size, not the number of tasks.
-        (c.quarantine(as_of, keys).repartition("shop_id", F.floor(F.col("id") / FILE_IDS))
+        (CatalogPart(spark, root, spans, variants).quarantine(as_of).repartition("shop_id", F.floor(F.col("id") / FILE_IDS))
          .write.mode("overwrite").partitionBy("shop_id").parquet(f"{base}/built/wave={wave}"))
-        keys.groupBy("shop_id").agg(F.max("product_id").alias("cursor")).write.mode("overwrite").parquet(f"{base}/cursor/wave={wave}")
+        spans.select("shop_id", F.col("last_id").alias("cursor")).write.mode("overwrite").parquet(f"{base}/cursor/wave={wave}")
     if complete:
         others = published.read().join(walking, "shop_id", "left_anti")
         published.write(others.unionByName(walking.select("shop_id", F.lit(walk).alias("walk"))).coalesce(1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators import catalog as cat
 from cartwright.plans import jobs
-from cartwright.plans.catalog import Catalog
+from cartwright.plans.catalog import Catalog, CatalogPart
 
 
 def _keyset(df):
@@ -137,3 +137,21 @@ def test_a_large_backfill_takes_few_waves(spark, sf01, scratch):
     assert synced.groupBy("shop_id").count().agg(F.max("count")).first()[0] > 100
     assert len(versions(spark, f"{scratch}/w/walks/walk=1/cursor", "wave=")) <= 4
     assert _keyset(synced) == _keyset(jobs.full_sync_documents(Catalog(spark, sf01)))
+
+
+def test_a_part_of_the_catalogue_joins_only_its_own_rows(spark, sf001):
+    c = Catalog(spark, sf001)
+    product = c.t("product")
+    parents = product.where("master_id > 0").selectExpr("shop_id", "master_id as product_id").distinct()
+    parents = parents.join(product.where(cat.is_top_level()), ["shop_id", "product_id"], "left_semi")
+    # One product per shop, so that its variants' ids lie outside the span.
+    spans = parents.groupBy("shop_id").agg(F.min("product_id").alias("first_id")).withColumn("last_id", F.col("first_id"))
+    part = CatalogPart(spark, sf001, spans, c.variants(product, product))
+    wanted = spans.selectExpr("shop_id", "first_id as id")
+    assert part.t("product").count() == wanted.count() > 0
+    assert part.t("product_description").select("shop_id", "product_id").exceptAll(c.t("product_description").join(
+        wanted.withColumnRenamed("id", "product_id"), ["shop_id", "product_id"], "left_semi").select("shop_id", "product_id")).isEmpty()
+    docs = sorted(part.documents().select(F.to_json(F.struct(*cat.DOCUMENT_FIELDS)).alias("j")).collect())
+    whole = c.documents().join(wanted, ["shop_id", "id"], "left_semi")
+    assert docs == sorted(whole.select(F.to_json(F.struct(*cat.DOCUMENT_FIELDS)).alias("j")).collect())
+    assert all('"variants":[{' in d.j for d in docs)
