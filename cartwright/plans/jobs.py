@@ -144,15 +144,22 @@ def _items(c: Catalog, targets: DataFrame, as_of) -> DataFrame:
 
 def versioned_index_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           store: str | None = None) -> DataFrame:
-    """Apply the log's items to the backfilled document table, as a new version."""
+    """Apply the log's items to the document table, as a new version.
+
+    The first version is made from the backfill, whose files stay readable
+    under ``store/backfill``.
+    """
     store = store or new_run_dir(spark, "versioned_index_apply")
     c = Catalog(spark, root)
     table = BucketTable(spark, f"{store}/documents", document_schema(spark), ("shop_id", "id"))
-    if table.latest_version() is None:
-        table.merge(catalog_full_sync(spark, root, as_of, store=f"{store}/backfill"), lambda stored, backfill: backfill)
+    first = table.latest_version() is None
+    backfill = catalog_full_sync(spark, root, as_of, store=f"{store}/backfill") if first else None
     compacted = ch.change_compaction(ch.all_changes(hook_calls(spark, root, *PRODUCT_ROUTES), c.t("product")))
-    items = _items(c, materialize(ch.change_targets(compacted, c.t("product"))), as_of)
-    return table.merge(materialize(items), ch.versioned_index_apply)
+    items = materialize(_items(c, materialize(ch.change_targets(compacted, c.t("product"))), as_of))
+    if not first:
+        return table.merge(items, ch.versioned_index_apply)
+    ids = [df.select("shop_id", "id") for df in (backfill, items)]
+    return table.merge(ids[0].unionByName(ids[1]), lambda *_: ch.versioned_index_apply(backfill, items))
 
 
 def _applied(stored: DataFrame, items: DataFrame) -> DataFrame:

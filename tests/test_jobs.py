@@ -155,3 +155,15 @@ def test_a_part_of_the_catalogue_joins_only_its_own_rows(spark, sf001):
     whole = c.documents().join(wanted, ["shop_id", "id"], "left_semi")
     assert docs == sorted(whole.select(F.to_json(F.struct(*cat.DOCUMENT_FIELDS)).alias("j")).collect())
     assert all('"variants":[{' in d.j for d in docs)
+
+
+def test_the_first_index_holds_backfill_and_items_without_a_copy_of_the_backfill(spark, sf001, scratch):
+    from cartwright.sources.store import versions
+
+    store = f"{scratch}/index"
+    first = jobs.versioned_index_apply(spark, sf001, store=store)
+    assert versions(spark, f"{store}/documents/versions") == [0]
+    assert _keyset(jobs.published_documents(spark, f"{store}/backfill")) < _keyset(first)
+    rows = [df.select(F.to_json(F.struct(*cat.DOCUMENT_FIELDS)).alias("j")) for df in (first, jobs.versioned_index_apply(spark, sf001, store=store))]
+    assert versions(spark, f"{store}/documents/versions") == [0, 1]
+    assert rows[0].exceptAll(rows[1]).isEmpty() and rows[1].exceptAll(rows[0]).isEmpty()
