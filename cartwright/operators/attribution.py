@@ -323,19 +323,18 @@ def attributed_line_values(adds_with_ts: DataFrame, events: DataFrame, lines: Da
 
     ``adds_with_ts`` are search adds carrying their call time as ``_ts``.
     """
+    key = ["shop_id", "session_id"]
     writes = order_writes(events).filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
-    anchored = _anchor_adds(adds_with_ts, writes)
-
-    sizes = (adds_with_ts.groupBy("shop_id", "session_id")
-             .agg(F.countDistinct("product_id").alias("_n")))
-    capped = sizes.filter(F.col("_n") > cap).select("shop_id", "session_id")
+    sizes = adds_with_ts.groupBy(*key).agg(F.countDistinct("product_id").alias("_n"))
+    capped = sizes.filter(F.col("_n") > cap).select(*key)
 
     # Sessions that never hold more than ``cap`` products: the marker is just
-    # each product's latest touch up to the anchor add.
-    plain_writes = anchored.join(capped, ["shop_id", "session_id"], "left_anti")
+    # each product's latest touch before the write.
+    plain_writes = (writes.join(sizes.filter(F.col("_n") <= cap), key, "left_semi")
+                    .select(*key, "order_id", "revision", F.col("seq").alias("event_seq"), "ts"))
     wl = _write_lines(plain_writes, lines)
     probe = wl.select("shop_id", "session_id", "product_id",
-                      F.col("anchor_t").alias("_kt"), F.col("anchor_seq").alias("_ks"),
+                      F.unix_seconds("ts").alias("_kt"), F.col("event_seq").alias("_ks"),
                       F.lit(1).alias("_side"), "order_id", "revision", "event_seq", "ts",
                       "order_product_id", "quantity", "total", "tax",
                       F.lit(None).cast("string").alias("q"), F.lit(None).cast("long").alias("t"))
@@ -360,20 +359,17 @@ def attributed_line_values(adds_with_ts: DataFrame, events: DataFrame, lines: Da
                      "product_id", F.col("_touch.q").alias("q"), F.col("_touch.t").alias("touch_t"),
                      "quantity", "total", "tax"))
 
-    # Sessions that can exceed the cap: replay the marker and read it at the anchor.
-    capped_adds = adds_with_ts.join(capped, ["shop_id", "session_id"], "left_semi")
+    # Sessions that can exceed the cap: replay the marker and read it at the
+    # last add before the write.
+    capped_adds = adds_with_ts.join(capped, key, "left_semi")
     markers = capped_session_markers(capped_adds, window_s, cap)
-    capped_writes = anchored.join(capped, ["shop_id", "session_id"], "left_semi")
-    entries = (capped_writes.join(markers.select("shop_id", F.col("seq").alias("anchor_seq"), "marker"),
-                                  ["shop_id", "anchor_seq"])
-               .select("shop_id", "order_id", "revision", "event_seq", "ts",
-                       F.inline("marker"))
-               .withColumnRenamed("t", "touch_t"))
-    folded = (entries.join(lines.select("shop_id", "order_id", "revision", "order_product_id",
-                                        "product_id", "quantity", "total", "tax"),
-                           ["shop_id", "order_id", "revision", "product_id"])
+    anchored = _anchor_adds(capped_adds, writes.join(capped, key, "left_semi"))
+    held = F.filter("marker", lambda e: e["product_id"] == F.col("_product"))
+    folded = (_write_lines(anchored, lines).withColumnRenamed("product_id", "_product")
+              .join(markers.select("shop_id", F.col("seq").alias("anchor_seq"), "marker"), ["shop_id", "anchor_seq"])
               .select("shop_id", "order_id", "revision", "event_seq", "ts", "order_product_id",
-                      "product_id", "q", "touch_t", "quantity", "total", "tax"))
+                      "quantity", "total", "tax", F.inline(held))
+              .withColumnRenamed("t", "touch_t"))
 
     both = plain.unionByName(folded)
     return both.filter(F.col("touch_t") >= F.unix_seconds("ts") - F.lit(window_s))

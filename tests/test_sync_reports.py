@@ -146,3 +146,10 @@ def test_only_carried_changes_are_settled(spark):
     left = dl.unacknowledged_from_log(pending, log, items).collect()
     # 1 was sent; 2 changed after its call, 3's call failed, 4 was not built and 5 never sent.
     assert sorted(r.object_id for r in left) == [2, 3, 4, 5]
+
+
+def test_credited_lines_are_matched_once(spark, sf001):
+    values = reports.ReportChain(spark, sf001).values
+    # Every reader of the lines gets the stored ones, not the orders and adds to match again.
+    assert not [f for f in values.inputFiles() if "order_product" in f]
+    assert values.count() > 0
