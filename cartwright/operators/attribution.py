@@ -83,13 +83,19 @@ def adds_with_time(hooks: DataFrame) -> DataFrame:
 def shopper_calls(hook_rows: DataFrame) -> DataFrame:
     """Search adds and order calls of a raw hook log, parsed once.
 
-    Only their narrow columns are compared to drop calls delivered twice, so
-    the posted JSON isn't shuffled.
+    Cart adds that don't name the search flag are left out before their JSON is
+    parsed (a JSON key can hide its letters behind ``\\u`` escapes only).  Only
+    the narrow columns are compared to drop calls delivered twice, so the posted
+    JSON isn't shuffled.  They come out of a generator, as Spark would compute
+    them again for a filter on plain columns.
     """
     a, o = add_columns(), order_columns()
-    return (parse_calls(hook_rows)
-            .select("shop_id", "seq", "ts", "session_id", a["keep"].alias("is_add"), F.when(a["keep"], a["product_id"]).alias("product_id"),
-                    F.when(a["keep"], a["q"]).alias("q"), o["kind"].alias("kind"), o["order_id"].alias("order_id"), o["status_arg"].alias("_status_arg"))
+    flagged = F.col("args").contains("ns_search") | F.col("args").contains("\\u")
+    call = F.struct(a["keep"].alias("is_add"), F.when(a["keep"], a["product_id"]).alias("product_id"), F.when(a["keep"], a["q"]).alias("q"),
+                    o["kind"].alias("kind"), o["order_id"].alias("order_id"), o["status_arg"].alias("_status_arg"))
+    key = ["shop_id", "seq", "ts", "session_id"]
+    return (parse_calls(hook_rows.where(flagged | F.col("route").contains("checkout/order")))
+            .select(*key, call.alias("_call")).select(*key, F.inline(F.array("_call")))
             .where("is_add or (kind is not null and order_id is not null)").distinct())
 
 

@@ -98,3 +98,13 @@ def test_a_call_is_parsed_once(spark):
     plan = calls._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 2  # what was posted, and what was returned
     assert calls.count() == 2
+
+
+def test_only_flagged_adds_are_parsed(spark):
+    # Made-up calls: a plain add, one from a search, and one whose flag is spelled with an escape.
+    hooks = (Hooks().add(1, search=None).add(2, "lamp")
+             .call("checkout/cart.add", r'{"product_id":"3","ns\u005fsearch":"1"}', session="s1").create(7))
+    calls = shopper_calls(hooks.df(spark))
+    plan = calls._jdf.queryExecution().optimizedPlan().toString()
+    assert "ns_search)" in plan[plan.index("parseJson"):]  # the filter lies below the parsing
+    assert sorted((r.seq, r.product_id, r.kind) for r in calls.collect()) == [(2, 2, None), (3, 3, None), (4, None, "created")]
