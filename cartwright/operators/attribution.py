@@ -323,11 +323,18 @@ def _write_lines(anchored: DataFrame, lines: DataFrame) -> DataFrame:
         ["shop_id", "order_id", "revision"])
 
 
+def buyers_adds(adds_with_ts: DataFrame, events: DataFrame) -> DataFrame:
+    """The search adds of sessions that wrote an order; no others can earn credit."""
+    key = ["shop_id", "session_id"]
+    return adds_with_ts.join(order_writes(events).select(*key).distinct(), key, "left_semi")
+
+
 def attributed_line_values(adds_with_ts: DataFrame, events: DataFrame, lines: DataFrame,
                            window_s: int = ATTRIBUTION_WINDOW_S, cap: int = MARKER_CAP) -> DataFrame:
     """Attributed order lines with their money columns.
 
-    ``adds_with_ts`` are search adds carrying their call time as ``_ts``.
+    ``adds_with_ts`` are search adds carrying their call time as ``_ts``; those
+    of ``buyers_adds`` are enough.
     """
     key = ["shop_id", "session_id"]
     writes = order_writes(events).filter(F.col("session_id").isNotNull() & (F.col("session_id") != ""))

@@ -38,8 +38,8 @@ def order_currency_check(spark: SparkSession, root: str) -> DataFrame:
 def _line_values(spark: SparkSession, root: str, window_s: int, cap: int) -> DataFrame:
     calls = materialize(attr.shopper_calls(hook_rows(spark, root, *ATTRIBUTION_ROUTES)))
     events = materialize(attr.order_events_of(calls))
-    return attr.attributed_line_values(attr.search_adds_of(calls), events, read_table(spark, root, "order_product"),
-                                       window_s, cap)
+    adds = materialize(attr.buyers_adds(attr.search_adds_of(calls), events))
+    return attr.attributed_line_values(adds, events, read_table(spark, root, "order_product"), window_s, cap)
 
 
 def attributed_lines(spark: SparkSession, root: str, window_s: int = ATTRIBUTION_WINDOW_S,

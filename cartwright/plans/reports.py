@@ -43,7 +43,8 @@ class ReportChain:
             adds = adds.join(self.gate.filter("capture_allowed").select("shop_id"), "shop_id", "left_semi")
         self.adds = materialize(adds) if capture_consent else adds
         self.events = materialize(attr.order_events_of(calls))
-        self.values = materialize(attr.attributed_line_values(self.adds, self.events, self.lines, window_s, cap))
+        bought = materialize(attr.buyers_adds(self.adds, self.events))
+        self.values = materialize(attr.attributed_line_values(bought, self.events, self.lines, window_s, cap))
         self.attribution = materialize(attr.order_attribution(self.values, self.orders))
         self.capped = attr.report_value_cap(self.attribution, value_cap)
 

@@ -309,3 +309,13 @@ def test_consistent_with_order_attribution_columns(spark, sf001):
     assert df.columns == ["shop_id", "order_id", "event_seq", "revision", "value_cents", "currency",
                           "item_ids", "q"]
     assert df.filter(F.size("item_ids") > 100).count() == 0
+
+
+def test_only_buyers_adds_are_matched(spark):
+    h = Hooks().add(1, "lamp", ts=0).add(2, "rug", ts=1, session="s2").create(5, ts=2).add(3, ts=3).status(5, 2, ts=4, session="s2")
+    adds, events = attr.adds_with_time(h.df(spark)), attr.order_event_feed(h.df(spark))
+    bought = attr.buyers_adds(adds, events)
+    assert sorted(r.product_id for r in bought.collect()) == [1, 3]
+    lines = lines_frame(spark, [line(1, 5, 1, 1, 1, "4", "0"), line(2, 5, 1, 2, 1, "4", "0"), line(3, 5, 1, 3, 1, "4", "0")])
+    got = [attr.attributed_line_values(a, events, lines).collect() for a in (adds, bought)]
+    assert got[0] == got[1] and [r.product_id for r in got[0]] == [1]
